@@ -18,16 +18,17 @@ MISSING_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# One field per match: a complete quoted field followed by a comma or the end,
-# else any run of non-comma characters. Group 1 is the field's text.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One field per match, each preceded by its comma (the line gets a leading
+# comma, so no match is ever empty): a complete quoted field followed by a
+# comma or the end, else any run of non-comma characters. Group 1 is the text.
+_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 _QUOTED = r'^"(?:[^"]|"")*"$'
 
 
 def split_fields(line: Column | str) -> Column:
     """The raw (still quoted) fields of a CSV line, as an array of strings."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract_all(c, F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:

@@ -66,45 +66,53 @@ def explode_elements(gated: DataFrame, only_accepted: bool = True, keep_empty: b
     return gated.select(*cols, gen.alias("pos", "el"))
 
 
+# Reasons in the order they are tested; a record gets the first that fits.
+REASONS = ("malformed", "missing_key", "empty_value", "null_value", "bad_type")
+
+
 def _value_columns(df: DataFrame) -> DataFrame:
-    """Per declared key: whether present, its JSON type and string text."""
+    """Per declared key: presence, JSON type, string text and a status code.
+
+    The status is 0 for a good value, else the index in :data:`REASONS` of the
+    first reason the value alone gives. It does not depend on the entity,
+    because every key name has one type across all entities.
+    """
     out = df.withColumn("obj", as_object(F.col("el")))
+    kinds = dict(_ALL_COLUMNS)
     for col, _ in _ALL_COLUMNS:
         v = F.try_element_at(F.col("obj"), F.lit(col))
-        out = (
-            out.withColumn(f"has_{col}", F.map_contains_key("obj", F.lit(col)))
-            .withColumn(f"v_{col}", v)
-        )
+        out = out.withColumn(f"has_{col}", F.map_contains_key("obj", F.lit(col))).withColumn(f"v_{col}", v)
         out = out.withColumn(f"t_{col}", json_type(F.col(f"v_{col}"))).withColumn(
             f"s_{col}", F.when(F.col(f"t_{col}") == "STRING", json_string(F.col(f"v_{col}")))
         )
-    return out
+    statuses = []
+    for col, kind in kinds.items():
+        good = _id_ok(col) if kind == "bigint" else (F.col(f"t_{col}") == "STRING")
+        status = (
+            F.when(~F.col(f"has_{col}"), 1)
+            .when(F.col(f"s_{col}") == "", 2)
+            .when(F.col(f"t_{col}") == "VOID", 3)
+            .when(~good, 4)
+            .otherwise(0)
+        )
+        statuses.append(status.alias(f"st_{col}"))
+    return out.select("*", *statuses)
 
 
 def _id_ok(col: str) -> Column:
     t, s = F.col(f"t_{col}"), F.col(f"s_{col}")
     digits = s.rlike(r"^[+-]?[0-9]+$") & s.try_cast("bigint").isNotNull()
-    return (t == "BIGINT") | ((t == "STRING") & digits)
+    return (t == "BIGINT") | ((t == "STRING") & F.coalesce(digits, F.lit(False)))
 
 
 def _any_of(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds)
 
 
-def _reason_for(ent: Entity) -> Column:
-    missing = _any_of([~F.col(f"has_{c}") for c in ent.column_names])
-    empty = _any_of([F.col(f"s_{c}") == "" for c in ent.column_names])
-    null = _any_of([F.col(f"t_{c}") == "VOID" for c in ent.column_names])
-    bad = _any_of(
-        [~_id_ok(c) for c in ent.id_columns] + [F.col(f"t_{c}") != "STRING" for c in ent.text_columns]
-    )
-    return (
-        F.when(F.col("obj").isNull(), "malformed")
-        .when(missing, "missing_key")
-        .when(F.coalesce(empty, F.lit(False)), "empty_value")
-        .when(null, "null_value")
-        .when(bad, "bad_type")
-    )
+def _reason_code(ent: Entity) -> Column:
+    """Index in :data:`REASONS` of the element's first reason, NULL when accepted."""
+    worst = F.least(*[F.nullif(F.col(f"st_{c}"), F.lit(0)) for c in ent.column_names])
+    return F.when(F.col("obj").isNull(), 0).otherwise(worst)
 
 
 def classify_elements(elements: DataFrame) -> DataFrame:
@@ -114,14 +122,18 @@ def classify_elements(elements: DataFrame) -> DataFrame:
     reason and are neither accepted nor rejected.
     """
     df = _value_columns(elements)
-    reason = None
+    code = None
     for name, ent in ENTITIES.items():
         cond = F.col("entity") == name
-        reason = F.when(cond, _reason_for(ent)) if reason is None else reason.when(cond, _reason_for(ent))
+        code = F.when(cond, _reason_code(ent)) if code is None else code.when(cond, _reason_code(ent))
+    df = df.withColumn("reason_code", code)
+    reason = None
+    for i, name in enumerate(REASONS):
+        hit = F.col("reason_code") == i
+        reason = F.when(hit, F.lit(name)) if reason is None else reason.when(hit, F.lit(name))
     reason = F.when(F.col("pos").isNull(), F.lit(None)).otherwise(
         F.when(F.col("entity").isin(list(ENTITIES)), reason).otherwise(F.lit("unknown_entity"))
     )
-    df = df.withColumn("reason", reason)
     typed = []
     for col, kind in _ALL_COLUMNS:
         if kind == "bigint":
@@ -132,7 +144,7 @@ def classify_elements(elements: DataFrame) -> DataFrame:
             value = F.col(f"s_{col}")
         typed.append(value.alias(col))
     keep = [c for c in elements.columns if c != "el"]
-    return df.select(*keep, "reason", *typed, F.col("el"))
+    return df.select(*keep, reason.alias("reason"), *typed, F.col("el"))
 
 
 def accepted_records(classified: DataFrame, ent: Entity, extra: tuple[str, ...] = ("batch_id", "pos")) -> DataFrame:
@@ -192,3 +204,85 @@ def classify_batches(batches: DataFrame, max_records: int = MAX_RECORDS) -> Data
     """
     gated = gate_batches(unique_batches(batches), max_records)
     return classify_elements(explode_elements(gated, only_accepted=True, keep_empty=True))
+
+
+def json_batch_scan(batches: DataFrame) -> DataFrame:
+    """One row per element of every payload that is a JSON array, with no size limit or record check."""
+    gated = gate_batches(unique_batches(batches))
+    el = explode_elements(gated, only_accepted=False)
+    return el.select(
+        "batch_id",
+        "entity",
+        F.col("pos").cast("int").alias("pos"),
+        F.col("n").cast("int").alias("n"),
+        as_object(F.col("el")).isNotNull().alias("is_object"),
+        json_text(F.col("el")).alias("element"),
+    )
+
+
+def batch_size_gate(batches: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
+    """Per batch: its element count when the payload is a JSON array, and whether it may be processed."""
+    gated = gate_batches(unique_batches(batches), max_records)
+    return gated.select("batch_id", "entity", F.col("n").cast("int").alias("n"), "accepted")
+
+
+def _accepted_elements(batches: DataFrame, max_records: int) -> DataFrame:
+    gated = gate_batches(unique_batches(batches), max_records)
+    return _value_columns(explode_elements(gated, only_accepted=True))
+
+
+def required_keys_filter(batches: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
+    """Object elements of accepted batches lacking declared keys, with the missing keys listed."""
+    df = _accepted_elements(batches, max_records)
+    missing = None
+    for name, ent in ENTITIES.items():
+        listed = F.concat_ws(",", *[F.when(~F.col(f"has_{c}"), F.lit(c)) for c in ent.column_names])
+        cond = F.col("entity") == name
+        missing = F.when(cond, listed) if missing is None else missing.when(cond, listed)
+    out = df.where(F.col("obj").isNotNull()).select(
+        "batch_id", F.col("pos").cast("int").alias("pos"), "entity", missing.alias("missing")
+    )
+    return out.where(F.col("missing") != "")
+
+
+def empty_value_filter(batches: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
+    """Object elements with every declared key where some declared value is exactly the empty string."""
+    df = _accepted_elements(batches, max_records)
+    cond = None
+    for name, ent in ENTITIES.items():
+        complete = reduce(lambda a, b: a & b, [F.col(f"has_{c}") for c in ent.column_names])
+        empty = _any_of([F.coalesce(F.col(f"s_{c}") == "", F.lit(False)) for c in ent.column_names])
+        this = (F.col("entity") == name) & complete & empty
+        cond = this if cond is None else cond | this
+    return df.where(F.col("obj").isNotNull() & cond).select(
+        "batch_id", F.col("pos").cast("int").alias("pos"), "entity"
+    )
+
+
+def project_entity_columns(batches: DataFrame, ent: Entity | None = None, max_records: int = MAX_RECORDS) -> DataFrame:
+    """Complete object elements (every key present, none ``""`` or null) as typed rows.
+
+    Ids come from a JSON integer or a string of optional sign and digits, else
+    NULL; text columns keep a JSON string, else NULL. Extra keys are dropped.
+    """
+    ent = ent or ENTITIES["hired_employees"]
+    df = _accepted_elements(batches.where(F.col("entity") == ent.name), max_records)
+    complete = reduce(
+        lambda a, b: a & b,
+        [
+            F.col(f"has_{c}") & (F.col(f"t_{c}") != "VOID") & F.coalesce(F.col(f"s_{c}") != "", F.lit(True))
+            for c in ent.column_names
+        ],
+    )
+    typed = []
+    for c in ent.column_names:
+        if c in ent.id_columns:
+            typed.append(
+                F.when(_id_ok(c), F.coalesce(F.try_variant_get(F.col(f"v_{c}"), "$", "bigint"), F.col(f"s_{c}").try_cast("bigint")))
+                .alias(c)
+            )
+        else:
+            typed.append(F.col(f"s_{c}").alias(c))
+    return df.where(F.col("obj").isNotNull() & complete).select(
+        "batch_id", F.col("pos").cast("int").alias("pos"), *typed
+    )

@@ -37,6 +37,7 @@ _POSITIONS: dict[str, dict[str, int]] = {
 _ALL_COLUMNS: list[tuple[str, str]] = list(
     dict.fromkeys(col for e in ENTITIES.values() for col in e.columns)
 )
+_WIDEST = max(len(e.columns) for e in ENTITIES.values())
 
 
 def _by_entity(per_entity: dict[str, Column]) -> Column:
@@ -48,21 +49,26 @@ def _by_entity(per_entity: dict[str, Column]) -> Column:
 
 
 def split_lines(lines: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
-    """Non-blank lines with their fields: ``raw_<col>`` (text after NA handling) and ``n_fields``.
+    """Non-blank lines with ``n_fields`` and ``raw_<col>``: each declared field's text after NA handling.
 
-    Only the entity columns needed downstream are produced; ``fields`` is the
-    array of unquoted fields.
+    The line is split once; each position is unquoted and checked for missing
+    tokens once, and the entity only decides which position feeds which column.
     """
-    out = lines.where(~is_blank_line("line")).withColumn("fields", split_fields("line"))
-    out = out.withColumn("n_fields", F.size("fields"))
+    split = lines.where(~is_blank_line("line")).withColumn("fields", split_fields("line"))
+    positional = split.select(
+        *lines.columns,
+        F.size("fields").alias("n_fields"),
+        *[null_if_missing(field_at(F.col("fields"), i), tokens).alias(f"f{i}") for i in range(_WIDEST)],
+    )
+    raw = []
     for col, _ in _ALL_COLUMNS:
-        per_entity = {
-            name: null_if_missing(field_at(F.col("fields"), pos[col]), tokens)
-            for name, pos in _POSITIONS.items()
-            if col in pos
-        }
-        out = out.withColumn(f"raw_{col}", _by_entity(per_entity))
-    return out
+        owners = {name: pos[col] for name, pos in _POSITIONS.items() if col in pos}
+        if len(owners) == len(_POSITIONS) and len(set(owners.values())) == 1:
+            value = F.col(f"f{next(iter(owners.values()))}")
+        else:
+            value = _by_entity({name: F.col(f"f{i}") for name, i in owners.items()})
+        raw.append(value.alias(f"raw_{col}"))
+    return positional.select(*lines.columns, "n_fields", *raw)
 
 
 def classify_lines(lines: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
@@ -72,10 +78,14 @@ def classify_lines(lines: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     every declared column of every entity (NULL where the entity lacks it).
     """
     split = split_lines(lines, tokens)
-    typed = split
-    for col, kind in _ALL_COLUMNS:
-        raw = F.col(f"raw_{col}")
-        typed = typed.withColumn(col, integer_from_text(raw) if kind == "bigint" else raw)
+    typed = split.select(
+        "entity", "file_name", "line_no", "line", "n_fields",
+        *[F.col(f"raw_{c}") for c, _ in _ALL_COLUMNS],
+        *[
+            (integer_from_text(F.col(f"raw_{c}")) if kind == "bigint" else F.col(f"raw_{c}")).alias(c)
+            for c, kind in _ALL_COLUMNS
+        ],
+    )
 
     def reason_for(ent: Entity) -> Column:
         nulls = reduce(lambda a, b: a | b, [F.col(f"raw_{c}").isNull() for c in ent.column_names])
@@ -125,3 +135,54 @@ def load_summary(classified: DataFrame) -> DataFrame:
         F.count_if(F.col("reason").isNull()).alias("loaded"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
     )
+
+
+def _hire_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("entity") == "hired_employees")
+
+
+def normalize_na_tokens(lines: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
+    """Hire lines as five text fields with empty fields and missing tokens turned into NULL."""
+    split = split_lines(_hire_lines(lines), tokens)
+    return split.select(
+        "file_name", "line_no", *[F.col(f"raw_{c}").alias(c) for c in ENTITIES["hired_employees"].column_names]
+    )
+
+
+def _null_count(cols: list[str]) -> Column:
+    return reduce(lambda a, b: a + b, [F.col(f"raw_{c}").isNull().cast("int") for c in cols])
+
+
+def rows_with_nulls(lines: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
+    """Hire lines with a missing value in any declared field, and how many are missing."""
+    cols = ENTITIES["hired_employees"].column_names
+    split = split_lines(_hire_lines(lines), tokens).withColumn("nulls", _null_count(cols))
+    return split.where(F.col("nulls") > 0).select("file_name", "line_no", "nulls", "line")
+
+
+def drop_null_rows(lines: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
+    """Hire lines with every declared field present: the complement of :func:`rows_with_nulls`."""
+    cols = ENTITIES["hired_employees"].column_names
+    split = split_lines(_hire_lines(lines), tokens).withColumn("nulls", _null_count(cols))
+    return split.where(F.col("nulls") == 0).select("file_name", "line_no", "line")
+
+
+def csv_typed_scan(lines: DataFrame, ent: Entity | None = None, tokens=MISSING_TOKENS) -> DataFrame:
+    """Every non-blank line of the entity's files read by position into typed columns.
+
+    Nothing is dropped: missing fields and integers that do not parse are NULL,
+    extra fields are ignored.
+    """
+    ent = ent or ENTITIES["hired_employees"]
+    classified = classify_lines(lines.where(F.col("entity") == ent.name), tokens)
+    return classified.select("file_name", "line_no", *ent.column_names)
+
+
+def duplicate_landing_lines(lines: DataFrame) -> DataFrame:
+    """Lines whose exact text occurs two or more times within one landing file."""
+    return (
+        lines.where(~is_blank_line("line"))
+        .groupBy("file_name", "line")
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("first_line_no"))
+        .where(F.col("copies") >= 2)
+    )
