@@ -155,8 +155,9 @@ def accepted_orphan_records(spark: SparkSession, source_dir: str) -> DataFrame:
 # Request ingest: writing jobs.
 
 def _ingest_one(spark: SparkSession, source_dir: str, ent: Entity, warehouse_root: str | None) -> DataFrame:
-    result = ingest.ingest_batches(spark, _batches(spark, source_dir), _warehouse(spark, warehouse_root), [ent])
-    return result.accepted(ent)
+    wh = _warehouse(spark, warehouse_root)
+    ingest.ingest_batches(spark, _batches(spark, source_dir), wh, [ent])
+    return wh.read_ingested(ent)
 
 
 def ingest_hired_employees(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:

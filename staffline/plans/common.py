@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 REJECTS = "rejects"
+# Columns kept beside an entity's own columns on rows ingested from requests;
+# entity readers never see them.
+LINEAGE = ("batch_id", "pos")
 RECEIPTS = "receipts"
 
 REJECTS_DDL = (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from staffline.entities import ENTITIES, HIRED_EMPLOYEES, Entity
 from staffline.operators.batches import MAX_RECORDS, accepted_records, classify_batches, receipts, rejected_records
-from staffline.plans.common import RECEIPTS, REJECTS, content_token
+from staffline.plans.common import LINEAGE, RECEIPTS, REJECTS, content_token
 from staffline.sources.tables import Warehouse
 
 
@@ -44,7 +44,7 @@ def write_ingest_outputs(
 ) -> None:
     """Appends accepted rows, rejects and receipts of a classified frame as load ``load_id``."""
     for ent in entities:
-        warehouse.append(ent.name, accepted_records(classified, ent, extra=()), load_id)
+        warehouse.append(ent.name, accepted_records(classified, ent, extra=LINEAGE), load_id)
     warehouse.append(REJECTS, rejected_records(classified), load_id)
     warehouse.append(RECEIPTS, receipts(classified, max_records), load_id)
 

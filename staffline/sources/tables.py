@@ -77,4 +77,10 @@ class Warehouse:
         )
 
     def read_entity(self, ent: Entity) -> DataFrame:
+        """The entity's declared columns only."""
         return self.read(ent.name, ent.schema)
+
+    def read_ingested(self, ent: Entity) -> DataFrame:
+        """Rows that came from requests, with their ``batch_id`` and ``pos``."""
+        schema = StructType.fromDDL(f"batch_id BIGINT, pos INT, {ent.ddl}")
+        return self.read(ent.name, schema).where(F.col("batch_id").isNotNull())
