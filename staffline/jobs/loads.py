@@ -211,3 +211,42 @@ def dedup_hired_employees(spark: SparkSession, source_dir: str, warehouse_root:
     distinct = dedup_rows(wh.read_entity(HIRED_EMPLOYEES)).checkpoint(eager=True)
     wh.replace(HIRED_EMPLOYEES.name, distinct, "dedup")
     return wh.read_entity(HIRED_EMPLOYEES)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their own
+# names) stating what the request audits and line audits above return.
+
+REDELIVERED_BATCHES_SQL = """
+SELECT batch_id, count(*) AS copies, count(DISTINCT (entity, sent_at, received_at, payload)) = 1 AS identical
+FROM api_batches GROUP BY batch_id HAVING count(*) >= 2
+"""
+
+LATE_BATCHES_SQL = """
+SELECT DISTINCT batch_id, entity, sent_at, received_at,
+       CAST(floor((epoch_us(received_at) - epoch_us(sent_at)) / 1000000) AS BIGINT) AS lag_seconds
+FROM api_batches
+WHERE floor((epoch_us(received_at) - epoch_us(sent_at)) / 1000000) > 3600
+"""
+
+REPLAYED_BATCHES_SQL = """
+WITH b AS (SELECT DISTINCT batch_id, entity, received_at, payload FROM api_batches),
+f AS (
+  SELECT *, first_value(batch_id) OVER w AS first_batch_id, first_value(received_at) OVER w AS first_received
+  FROM b WINDOW w AS (PARTITION BY entity, payload ORDER BY received_at, batch_id))
+SELECT batch_id, entity, first_batch_id,
+       CAST(floor((epoch_us(received_at) - epoch_us(first_received)) / 1000000) AS BIGINT) AS lag_seconds
+FROM f WHERE batch_id <> first_batch_id
+"""
+
+BATCH_SIZE_GATE_SQL = """
+WITH b AS (SELECT DISTINCT batch_id, entity, payload FROM api_batches),
+j AS (SELECT batch_id, entity, CASE WHEN json_valid(payload) AND json_type(payload) = 'ARRAY'
+                                    THEN CAST(json_array_length(payload) AS INT) END AS n FROM b)
+SELECT batch_id, entity, n, coalesce(n BETWEEN 1 AND 1000, false) AS accepted FROM j
+"""
+
+DUPLICATE_LANDING_LINES_SQL = """
+SELECT file_name, line, count(*) AS copies, min(line_no) AS first_line_no
+FROM landing_lines WHERE NOT regexp_matches(line, '^[ \\t]*$')
+GROUP BY file_name, line HAVING count(*) >= 2
+"""
