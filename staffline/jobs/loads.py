@@ -15,7 +15,7 @@ from staffline.operators import landing
 from staffline.operators import requests as request_ops
 from staffline.plans import ingest, loads
 from staffline.plans.common import RECEIPTS, RECEIPTS_DDL, REJECTS, REJECTS_DDL
-from staffline.session import fresh_folder
+from staffline.session import fresh_folder, stage
 from staffline.sources.tables import Warehouse, read_entity, read_source
 from pyspark.sql.types import StructType
 
@@ -208,7 +208,7 @@ def dedup_hired_employees(spark: SparkSession, source_dir: str, warehouse_root:
 
     wh = _warehouse(spark, warehouse_root)
     wh.replace(HIRED_EMPLOYEES.name, read_entity(spark, source_dir, HIRED_EMPLOYEES), "initial")
-    distinct = dedup_rows(wh.read_entity(HIRED_EMPLOYEES)).checkpoint(eager=True)
+    distinct = stage(dedup_rows(wh.read_entity(HIRED_EMPLOYEES)), "dedup")
     wh.replace(HIRED_EMPLOYEES.name, distinct, "dedup")
     return wh.read_entity(HIRED_EMPLOYEES)
 

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffline.entities import ENTITIES, Entity
+from staffline.functions.planning import evaluate_once
 from staffline.functions.json_values import as_array, as_object, json_string, json_text, json_type, parse_json_text
 
 MAX_RECORDS = 1000
@@ -143,8 +144,8 @@ def classify_elements(elements: DataFrame) -> DataFrame:
         else:
             value = F.col(f"s_{col}")
         typed.append(value.alias(col))
-    keep = [c for c in elements.columns if c != "el"]
-    return df.select(*keep, reason.alias("reason"), *typed, F.col("el"))
+    keep = [c for c in elements.columns if c != "el"] + ["el"]
+    return evaluate_once(df, keep, [reason.alias("reason"), *typed])
 
 
 def accepted_records(classified: DataFrame, ent: Entity, extra: tuple[str, ...] = ("batch_id", "pos")) -> DataFrame:

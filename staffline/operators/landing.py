@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffline.entities import ENTITIES, Entity
+from staffline.functions.planning import evaluate_once
 from staffline.functions.csv_fields import (
     MISSING_TOKENS,
     field_at,
@@ -102,8 +103,8 @@ def classify_lines(lines: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     reason = _by_entity({name: reason_for(e) for name, e in ENTITIES.items()})
     reason = F.when(F.col("entity").isin(list(ENTITIES)), reason).otherwise(F.lit("unknown_entity"))
     cols = [c for c, _ in _ALL_COLUMNS]
-    return typed.select(
-        "entity", "file_name", "line_no", "line", "n_fields", reason.alias("reason"), *cols
+    return evaluate_once(
+        typed, ["entity", "file_name", "line_no", "line", "n_fields"], [reason.alias("reason"), *[F.col(c) for c in cols]]
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from staffline.entities import ENTITIES, HIRED_EMPLOYEES, Entity
 from staffline.operators.batches import MAX_RECORDS, accepted_records, classify_batches, receipts, rejected_records
 from staffline.plans.common import LINEAGE, RECEIPTS, REJECTS, content_token
+from staffline.session import stage
 from staffline.sources.tables import Warehouse
 
 
@@ -93,13 +94,13 @@ def upsert_table(
 ) -> DataFrame:
     """Merges accepted request records into the managed ``ent`` table by id, in place.
 
-    The merged rows are checkpointed to the session's checkpoint folder before
-    the table is replaced, since a table cannot be overwritten while it is
-    being read.
+    The merged rows are staged as Parquet under the session's checkpoint
+    folder before the table is replaced, since a table cannot be overwritten
+    while it is being read.
     """
     scoped = batches.where(F.col("entity") == ent.name)
     classified = classify_batches(scoped, max_records)
     updates = accepted_records(classified, ent, extra=("batch_id", "pos", "received_at"))
-    merged = upsert_by_id(warehouse.read_entity(ent), updates, ent).checkpoint(eager=True)
+    merged = stage(upsert_by_id(warehouse.read_entity(ent), updates, ent), "upsert")
     warehouse.replace(ent.name, merged, content_token(scoped, ["batch_id"], "upsert"))
     return warehouse.read_entity(ent)

@@ -38,3 +38,16 @@ def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
+
+
+def stage(df, purpose: str):
+    """Writes ``df`` as Parquet to a fresh folder under the checkpoint root and reads it back.
+
+    This cuts the lineage before a table is rewritten from its own contents
+    (Spark cannot overwrite a path it is reading) and keeps the staged copy on
+    the shared checkpoint storage, so a lost executor does not lose it.
+    """
+    spark = df.sparkSession
+    folder = fresh_folder(spark, purpose)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
