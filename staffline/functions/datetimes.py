@@ -24,8 +24,18 @@ def hire_time(text: Column | str) -> Column:
     second 60) and keeps a fraction to microseconds.
     """
     c = F.col(text) if isinstance(text, str) else text
-    local = F.regexp_extract(c, DATETIME_PATTERN, 1)
-    return F.when(local != "", local.try_cast("timestamp_ntz"))
+    # A text that does not match extracts as "", which try_cast turns into NULL.
+    return F.regexp_extract(c, DATETIME_PATTERN, 1).try_cast("timestamp_ntz")
+
+
+def in_year_prefix(text: Column | str, year: int) -> Column:
+    """Cheap necessary condition for a valid time in ``year``: the text starts with ``YYYY-``.
+
+    Parquet can use it to skip row groups, and it spares the regular
+    expression on rows of other years.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    return c.startswith(f"{year:04d}-")
 
 
 def with_hire_time(df, column: str = "datetime", out: str = "ts"):

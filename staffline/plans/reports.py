@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.entities import HIRED_EMPLOYEES
-from staffline.functions.datetimes import hire_time
+from staffline.functions.datetimes import hire_time, in_year_prefix
+from staffline.functions.planning import evaluate_once
 from staffline.functions.labels import DEFAULT_COLLATION, label_key, shown_label
 
 DEFAULT_YEAR = 2021
@@ -28,19 +29,23 @@ DEFAULT_YEAR = 2021
 HLL_LG_K = 14
 
 
-def timed_hires(hires: DataFrame, *cols: str) -> DataFrame:
-    """Hires with a valid time, with ``year``, ``month`` and ``quarter`` added to ``cols``."""
-    ts = hire_time("datetime")
-    return (
-        hires.select(*cols, ts.alias("ts"))
-        .where(F.col("ts").isNotNull())
-        .select(*cols, F.year("ts").alias("year"), F.month("ts").alias("month"), F.quarter("ts").alias("quarter"))
-    )
+def timed_hires(hires: DataFrame, *cols: str, year: int | None = None) -> DataFrame:
+    """Hires with a valid time, with ``year``, ``month`` and ``quarter`` added to ``cols``.
+
+    The time is parsed once per row (see :func:`evaluate_once`). With ``year``
+    only that year's hires are kept, after a prefix test that skips the
+    parsing for other years and can be pushed to the Parquet scan.
+    """
+    source = hires if year is None else hires.where(in_year_prefix("datetime", year))
+    timed = evaluate_once(source, list(cols), [hire_time("datetime").alias("ts")]).where(F.col("ts").isNotNull())
+    out = timed.select(*cols, F.year("ts").alias("year"), F.month("ts").alias("month"), F.quarter("ts").alias("quarter"))
+    return out if year is None else out.where(F.col("year") == year)
 
 
 def filter_year(hires: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Hire rows whose date-time is valid and falls in ``year``, columns unchanged."""
-    return hires.where(F.year(hire_time("datetime")) == F.lit(year)).select(*HIRED_EMPLOYEES.column_names)
+    cols = HIRED_EMPLOYEES.column_names
+    return timed_hires(hires, *cols, year=year).select(*cols)
 
 
 def text_date_parts(hires: DataFrame) -> DataFrame:
@@ -57,17 +62,23 @@ def text_date_parts(hires: DataFrame) -> DataFrame:
 
 
 def _dimension(dim: DataFrame, key: str, label: str) -> DataFrame:
-    return dim.select(F.col("id").alias(key), F.col(label))
+    return dim.where(F.col("id").isNotNull()).select(F.col("id").alias(key), F.col(label))
+
+
+def _join_counts(counts: DataFrame, dim: DataFrame, key: str, label: str) -> DataFrame:
+    """Per-id counts paired with every dimension row of equal id.
+
+    The null-safe comparison (the dimension side has no NULL ids) keeps the
+    optimizer from adding a NOT NULL filter under the count, so the count's
+    shuffle is one plan node shared with the mean threshold's subquery.
+    """
+    d = _dimension(dim, f"{key}_dim", label)
+    return counts.join(d, counts[key].eqNullSafe(d[f"{key}_dim"])).drop(f"{key}_dim")
 
 
 def count_by_foreign_key(hires: DataFrame, year: int = DEFAULT_YEAR, key: str = "department_id") -> DataFrame:
     """Hire rows per foreign-key value in ``year``, with no join: orphans and NULL form groups."""
-    return (
-        timed_hires(hires, key)
-        .where(F.col("year") == year)
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    return timed_hires(hires, key, year=year).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
 
 
 def hiring_mean_threshold(hires: DataFrame, year: int = DEFAULT_YEAR, key: str = "department_id") -> DataFrame:
@@ -87,7 +98,7 @@ def _count_by_label(
 ) -> DataFrame:
     """(id, label_key, label, hired) for one year: per-id counts joined to the dimension."""
     counts = count_by_foreign_key(hires, year, key)
-    pairs = counts.join(_dimension(dim, key, label), key)
+    pairs = _join_counts(counts, dim, key, label)
     return pairs.groupBy(F.col(key).alias("id"), label_key(label, collation).alias("label_key")).agg(
         shown_label(label).alias(label), F.sum("n").alias("hired")
     )
@@ -171,9 +182,7 @@ def hires_by_quarter_all_years(
     year: int | None = None,
 ) -> DataFrame:
     """Per year, department label and job label: pair counts in each calendar quarter."""
-    timed = timed_hires(hires, "department_id", "job_id")
-    if year is not None:
-        timed = timed.where(F.col("year") == year)
+    timed = timed_hires(hires, "department_id", "job_id", year=year)
     by_ids = timed.groupBy("year", "department_id", "job_id").agg(*_quarter_counts(timed))
     pairs = by_ids.join(_dimension(departments, "department_id", "department"), "department_id").join(
         _dimension(jobs, "job_id", "job"), "job_id"
