@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffline.entities import ENTITIES, Entity
-from staffline.functions.planning import evaluate_once
+from staffline.functions.planning import by_key, evaluate_once
 from staffline.functions.json_values import as_array, as_object, json_string, json_text, json_type, parse_json_text
 
 MAX_RECORDS = 1000
@@ -41,8 +41,12 @@ _ALL_COLUMNS: list[tuple[str, str]] = list(
 
 
 def unique_batches(batches: DataFrame) -> DataFrame:
-    """One row per batch_id; redelivered copies are identical rows."""
-    return batches.dropDuplicates(["batch_id"])
+    """One row per batch_id; redelivered copies are identical rows.
+
+    The one shuffle on batch_id both brings copies together and spreads the
+    requests over every core for the parsing that follows.
+    """
+    return by_key(batches, "batch_id").dropDuplicates(["batch_id"])
 
 
 def gate_batches(batches: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
@@ -117,7 +121,8 @@ def _reason_code(ent: Entity) -> Column:
 
 
 def classify_elements(elements: DataFrame) -> DataFrame:
-    """Adds ``reason`` (NULL when accepted), the typed declared columns and ``record``.
+    """Replaces the element with ``reason`` (NULL when accepted), the typed declared
+    columns and ``record``, the element's JSON text when it is rejected.
 
     Rows with a NULL ``pos`` (batches contributing no element) keep a NULL
     reason and are neither accepted nor rejected.
@@ -144,8 +149,9 @@ def classify_elements(elements: DataFrame) -> DataFrame:
         else:
             value = F.col(f"s_{col}")
         typed.append(value.alias(col))
-    keep = [c for c in elements.columns if c != "el"] + ["el"]
-    return evaluate_once(df, keep, [reason.alias("reason"), *typed])
+    keep = [c for c in elements.columns if c != "el"]
+    record = F.when(reason.isNotNull(), json_text(F.col("el")))
+    return evaluate_once(df, keep, [reason.alias("reason"), *typed, record.alias("record")])
 
 
 def accepted_records(classified: DataFrame, ent: Entity, extra: tuple[str, ...] = ("batch_id", "pos")) -> DataFrame:
@@ -166,7 +172,7 @@ def rejected_records(classified: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("line_no"),
         "batch_id",
         F.col("pos").cast("int").alias("pos"),
-        json_text(F.col("el")).alias("record"),
+        "record",
     )
 
 

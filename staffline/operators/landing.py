@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffline.entities import ENTITIES, Entity
-from staffline.functions.planning import evaluate_once
+from staffline.functions.planning import evaluate_once, spread
 from staffline.functions.csv_fields import (
     MISSING_TOKENS,
     field_at,
@@ -55,7 +55,7 @@ def split_lines(lines: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     The line is split once; each position is unquoted and checked for missing
     tokens once, and the entity only decides which position feeds which column.
     """
-    split = lines.where(~is_blank_line("line")).withColumn("fields", split_fields("line"))
+    split = spread(lines).where(~is_blank_line("line")).withColumn("fields", split_fields("line"))
     positional = split.select(
         *lines.columns,
         F.size("fields").alias("n_fields"),
