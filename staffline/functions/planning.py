@@ -29,8 +29,11 @@ def spread(df: DataFrame) -> DataFrame:
     Parsing and classifying text costs far more CPU per byte than reading it,
     so input that arrives in fewer splits than cores (small files, single row
     groups) is redistributed first. Large inputs already have more splits than
-    cores and are left alone, so this never adds a shuffle at scale.
+    cores and are left alone, so this never adds a shuffle at scale. Streams
+    keep the partitioning of their micro-batches.
     """
+    if df.isStreaming:
+        return df
     n = cores(df)
     return df.repartition(n) if df.rdd.getNumPartitions() < n else df
 
@@ -42,5 +45,7 @@ def by_key(df: DataFrame, key: str) -> DataFrame:
     and adaptive execution does not merge these partitions, so per-row work
     after the grouping keeps every core busy.
     """
+    if df.isStreaming:
+        return df
     n = max(cores(df), df.rdd.getNumPartitions())
     return df.repartition(n, key)
