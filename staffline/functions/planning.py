@@ -37,15 +37,3 @@ def spread(df: DataFrame) -> DataFrame:
     n = cores(df)
     return df.repartition(n) if df.rdd.getNumPartitions() < n else df
 
-
-def by_key(df: DataFrame, key: str) -> DataFrame:
-    """``df`` hash-partitioned on ``key`` into at least as many partitions as cores.
-
-    A grouping or deduplication on ``key`` afterwards needs no further shuffle,
-    and adaptive execution does not merge these partitions, so per-row work
-    after the grouping keeps every core busy.
-    """
-    if df.isStreaming:
-        return df
-    n = max(cores(df), df.rdd.getNumPartitions())
-    return df.repartition(n, key)

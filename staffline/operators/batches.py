@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffline.entities import ENTITIES, Entity
-from staffline.functions.planning import by_key, evaluate_once
+from staffline.functions.planning import cores, evaluate_once
 from staffline.functions.json_values import as_array, as_object, json_string, json_text, json_type, parse_json_text
 
 MAX_RECORDS = 1000
@@ -43,10 +43,19 @@ _ALL_COLUMNS: list[tuple[str, str]] = list(
 def unique_batches(batches: DataFrame) -> DataFrame:
     """One row per batch_id; redelivered copies are identical rows.
 
-    The one shuffle on batch_id both brings copies together and spreads the
-    requests over every core for the parsing that follows.
+    Large inputs deduplicate with a map-side partial aggregation before the
+    shuffle, so even a request redelivered a huge number of times sends one
+    copy per task. Inputs arriving in fewer splits than there are cores are
+    small; they deduplicate inside one task without a shuffle and are then
+    dealt round-robin over all cores, because parsing payloads costs far more
+    per byte than moving them (and adaptive execution would otherwise merge a
+    small shuffle's output into one partition).
     """
-    return by_key(batches, "batch_id").dropDuplicates(["batch_id"])
+    if not batches.isStreaming:
+        n = cores(batches)
+        if batches.rdd.getNumPartitions() < n:
+            return batches.coalesce(1).dropDuplicates(["batch_id"]).repartition(n)
+    return batches.dropDuplicates(["batch_id"])
 
 
 def gate_batches(batches: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
