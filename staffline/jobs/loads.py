@@ -250,3 +250,14 @@ SELECT file_name, line, count(*) AS copies, min(line_no) AS first_line_no
 FROM landing_lines WHERE NOT regexp_matches(line, '^[ \\t]*$')
 GROUP BY file_name, line HAVING count(*) >= 2
 """
+
+
+def inserted_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records each request batch would add: accepted elements per batch (0 when refused)."""
+    classified = batch_ops.classify_batches(_batches(spark, source_dir))
+    return batch_ops.receipts(classified).select("batch_id", "added")
+
+
+def reject_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected landing lines per entity."""
+    return landing.reject_count(landing.classify_lines(_lines(spark, source_dir)))

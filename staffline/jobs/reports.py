@@ -295,3 +295,31 @@ UNION ALL
 SELECT id, 'datetime', datetime FROM hired_employees
 WHERE lower(trim(datetime, ' ')) IN ('', 'none', 'null', 'na', 'n/a', 'nan')
 """
+
+
+def join_departments(spark: SparkSession, source_dir: str) -> DataFrame:
+    h, d, _ = _tables(spark, source_dir)
+    return reports.join_departments(h, d)
+
+
+def quarter_flags(spark: SparkSession, source_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    return reports.quarter_flags(read_entity(spark, source_dir, HIRED_EMPLOYEES), year)
+
+
+def having_above_scalar(spark: SparkSession, source_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """Department groups of ``year`` whose hires exceed the rounded mean, kept by a scalar subquery."""
+    h, d, _ = _tables(spark, source_dir)
+    threshold = reports.hiring_mean_threshold(h, year).select("threshold")
+    return reports.above_scalar(reports.count_by_department(h, d, year), "hired", threshold)
+
+
+JOIN_DEPARTMENTS_SQL = """
+SELECT h.id, h.name, h.datetime, h.department_id, h.job_id, d.department
+FROM hired_employees h JOIN departments d ON h.department_id = d.id
+"""
+
+QUARTER_FLAGS_SQL = f"""
+SELECT id, CAST(month(ts) BETWEEN 1 AND 3 AS INT) AS q1, CAST(month(ts) BETWEEN 4 AND 6 AS INT) AS q2,
+       CAST(month(ts) BETWEEN 7 AND 9 AS INT) AS q3, CAST(month(ts) BETWEEN 10 AND 12 AS INT) AS q4
+FROM ({TIMED_HIRES_SQL}) WHERE year(ts) = 2021
+"""

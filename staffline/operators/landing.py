@@ -187,3 +187,8 @@ def duplicate_landing_lines(lines: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("first_line_no"))
         .where(F.col("copies") >= 2)
     )
+
+
+def reject_count(classified: DataFrame) -> DataFrame:
+    """Per entity: how many lines were rejected, so a load can tell whether it had bad input."""
+    return classified.groupBy("entity").agg(F.count_if(F.col("reason").isNotNull()).alias("rejected"))

@@ -296,3 +296,28 @@ def hires_with_labels(hires: DataFrame, departments: DataFrame, jobs: DataFrame)
         .join(_dimension(jobs, "job_id", "job"), "job_id")
         .select(*HIRED_EMPLOYEES.column_names, "department", "job")
     )
+
+
+def join_departments(hires: DataFrame, departments: DataFrame) -> DataFrame:
+    """Every hire paired with every department row of equal id; orphans drop, repeated ids multiply."""
+    return hires.join(_dimension(departments, "department_id", "department"), "department_id").select(
+        *HIRED_EMPLOYEES.column_names, "department"
+    )
+
+
+def above_scalar(groups: DataFrame, column: str, scalar: DataFrame) -> DataFrame:
+    """Rows of ``groups`` whose ``column`` is strictly above the one-value frame ``scalar``.
+
+    ``scalar`` runs once as an uncorrelated scalar subquery; no join is built.
+    """
+    return groups.where(F.col(column) > scalar.scalar())
+
+
+def quarter_flags(hires: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per hire of ``year``: one 0/1 flag per calendar quarter (inclusive month ranges)."""
+    timed = timed_hires(hires, "id", year=year)
+    bounds = {1: (1, 3), 2: (4, 6), 3: (7, 9), 4: (10, 12)}
+    return timed.select(
+        "id",
+        *[F.when(F.col("month").between(lo, hi), 1).otherwise(0).alias(f"q{q}") for q, (lo, hi) in bounds.items()],
+    )
