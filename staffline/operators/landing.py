@@ -129,12 +129,13 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     )
 
 
-def load_summary(classified: DataFrame) -> DataFrame:
-    """Per entity: non-blank lines, loaded lines and rejected lines."""
+def load_summary(classified: DataFrame, *extra: Column) -> DataFrame:
+    """Per entity: non-blank lines, loaded lines and rejected lines (plus any ``extra`` aggregates)."""
     return classified.groupBy("entity").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("reason").isNull()).alias("loaded"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+        *extra,
     )
 
 

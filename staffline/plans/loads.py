@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from staffline.entities import ENTITIES, Entity
 from staffline.functions.csv_fields import MISSING_TOKENS
 from staffline.operators.landing import accepted_rows, classify_lines, load_summary, rejected_lines
-from staffline.plans.common import REJECTS, content_token
+from staffline.plans.common import REJECTS
 from staffline.sources.tables import Warehouse
 
 SUMMARY_DDL = "entity STRING, lines BIGINT, loaded BIGINT, rejected BIGINT"
@@ -35,13 +35,19 @@ def load_historical(
     scoped = lines.where(F.col("entity").isin(names))
     classified = classify_lines(scoped, tokens).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        summary = load_summary(classified).collect()
-        token = content_token(classified, ["file_name", "line_no"], "csv")
-        present = {r["entity"] for r in summary}
+        # One pass materialises the classification, counts it and derives the load id.
+        stats = (
+            load_summary(classified, F.sum(F.xxhash64("file_name", "line_no").cast("decimal(38,0)")).alias("h"))
+            .collect()
+        )
+        summary = [(r["entity"], r["lines"], r["loaded"], r["rejected"]) for r in stats]
+        lines_seen = sum(r["lines"] for r in stats)
+        token = f"csv-{lines_seen}-{int(sum(r['h'] or 0 for r in stats)) % (1 << 48):012x}"
+        present = {r[0] for r in summary}
         for ent in entities:
             if ent.name in present:
                 warehouse.replace(ent.name, accepted_rows(classified, ent, keep_position=False), token)
         warehouse.append(REJECTS, rejected_lines(classified), token)
     finally:
         classified.unpersist()
-    return spark.createDataFrame([tuple(r) for r in summary], SUMMARY_DDL)
+    return spark.createDataFrame(summary, SUMMARY_DDL)
