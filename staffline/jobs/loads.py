@@ -261,3 +261,10 @@ def inserted_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
 def reject_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected landing lines per entity."""
     return landing.reject_count(landing.classify_lines(_lines(spark, source_dir)))
+
+
+def load_historical_files(spark: SparkSession, landing_root: str, warehouse_root: str) -> DataFrame:
+    """Loads CSV landing files laid out as ``<landing_root>/<entity>/*.csv``; returns the per-entity summary."""
+    from staffline.sources.landing_files import read_landing_files
+
+    return loads.load_historical(spark, read_landing_files(spark, landing_root), Warehouse(spark, warehouse_root))
