@@ -43,19 +43,20 @@ _ALL_COLUMNS: list[tuple[str, str]] = list(
 def unique_batches(batches: DataFrame) -> DataFrame:
     """One row per batch_id; redelivered copies are identical rows.
 
-    Large inputs deduplicate with a map-side partial aggregation before the
-    shuffle, so even a request redelivered a huge number of times sends one
-    copy per task. Inputs arriving in fewer splits than there are cores are
-    small; they deduplicate inside one task without a shuffle and are then
-    dealt round-robin over all cores, because parsing payloads costs far more
-    per byte than moving them (and adaptive execution would otherwise merge a
-    small shuffle's output into one partition).
+    Deduplication aggregates map-side before its shuffle, so even a request
+    redelivered a huge number of times sends one copy per task. An input that
+    arrives in fewer splits than there are cores is small, and adaptive
+    execution would merge its deduplicated output into one partition; it is
+    then dealt round-robin over all cores, because parsing payloads costs far
+    more per byte than moving them. Large inputs keep the shuffle's own
+    partitions.
     """
+    unique = batches.dropDuplicates(["batch_id"])
     if not batches.isStreaming:
         n = cores(batches)
         if batches.rdd.getNumPartitions() < n:
-            return batches.coalesce(1).dropDuplicates(["batch_id"]).repartition(n)
-    return batches.dropDuplicates(["batch_id"])
+            return unique.repartition(n)
+    return unique
 
 
 def gate_batches(batches: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
