@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from staffline.entities import DEPARTMENTS, ENTITIES, HIRED_EMPLOYEES, JOBS, Entity
+from staffline.entities import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, Entity
 from staffline.operators import batches as batch_ops
 from staffline.operators import landing
 from staffline.operators import requests as request_ops
@@ -17,7 +18,6 @@ from staffline.plans import ingest, loads
 from staffline.plans.common import RECEIPTS, RECEIPTS_DDL, REJECTS, REJECTS_DDL
 from staffline.session import fresh_folder, stage
 from staffline.sources.tables import Warehouse, read_entity, read_source
-from pyspark.sql.types import StructType
 
 
 def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:

@@ -1,10 +1,11 @@
 """A hand-checked case where each likely misreading of the reports changes the answer."""
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staffline.entities import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
 from staffline.plans import loads, reports
+from staffline.plans.common import REJECTS, REJECTS_DDL
 from staffline.sources.tables import Warehouse
 
 # Made-up landing files: ids 1 and 3 share a label; 4 and 5 hire nobody in 2021.
@@ -51,9 +52,7 @@ def test_load_rejects_incomplete_rows(loaded):
     assert summary["hired_employees"] == (21, 18, 3)
     ids = {r["id"] for r in wh.read_entity(HIRED_EMPLOYEES).collect()}
     assert ids == set(range(1, 19))
-    rejects = {r["record"].split(",")[0] for r in wh.read("rejects", __import__("pyspark").sql.types.StructType.fromDDL(
-        "entity STRING, source STRING, reason STRING, file_name STRING, line_no BIGINT, batch_id BIGINT, pos INT, record STRING"
-    )).collect()}
+    rejects = {r["record"].split(",")[0] for r in wh.read(REJECTS, StructType.fromDDL(REJECTS_DDL)).collect()}
     assert rejects == {"19", "20", "21"}
 
 
