@@ -71,3 +71,19 @@ def test_streaming_report_equals_batch_report(spark, tmp_path, small):
     ingest.ingest_batches(spark, spark.read.parquet(f"{small}/api_batches.parquet"), wh, [HIRED_EMPLOYEES])
     want = [tuple(r) for r in reports.hires_by_quarter(wh.read_entity(HIRED_EMPLOYEES), deps, jobs).collect()]
     assert [tuple(r) for r in read_report(spark, str(tmp_path / "report")).collect()] == want
+
+
+def test_bounded_redelivery_window_gives_the_same_rows_here(spark, tmp_path, small):
+    staging, inbox = tmp_path / "staging", tmp_path / "inbox"
+    files = _inbox_files(spark, small, str(staging))
+    inbox.mkdir()
+    for f in files:
+        shutil.copy(staging / f, inbox / f)
+    start_ingest_stream(
+        spark, str(inbox), str(tmp_path / "wh"), str(tmp_path / "cp"), [HIRED_EMPLOYEES],
+        max_files_per_trigger=1, redelivery_window="3650 days",
+    ).awaitTermination()
+    batch = Warehouse(spark, str(tmp_path / "batch"))
+    ingest.ingest_batches(spark, spark.read.parquet(f"{small}/api_batches.parquet"), batch, [HIRED_EMPLOYEES])
+    got = sorted(map(tuple, Warehouse(spark, str(tmp_path / "wh")).read_ingested(HIRED_EMPLOYEES).collect()))
+    assert got == sorted(map(tuple, batch.read_ingested(HIRED_EMPLOYEES).collect()))
