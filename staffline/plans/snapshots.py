@@ -28,6 +28,28 @@ def backup_entities(spark: SparkSession, tables: dict[str, DataFrame], snapshot_
     return spark.createDataFrame(counts, BACKUP_DDL)
 
 
+def backup_from_jdbc(
+    spark: SparkSession,
+    url: str,
+    snapshot_root: str,
+    tables: dict[str, str] | None = None,
+    num_partitions: int = 8,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Snapshots database tables (entity name to table name, upper-case names by default).
+
+    Each table is read in parallel id ranges and cast to its entity's declared
+    columns, so the snapshot schema does not depend on the database's types.
+    """
+    tables = tables or {name: name.upper() for name in ENTITIES}
+    frames = {}
+    for name, table in tables.items():
+        ent = ENTITIES[name]
+        raw = jdbc.read_table(spark, url, table, partition_column="id", num_partitions=num_partitions, options=options)
+        frames[name] = raw.select([raw[c].cast(t).alias(c) for c, t in ent.columns])
+    return backup_entities(spark, frames, snapshot_root)
+
+
 def read_snapshot(spark: SparkSession, snapshot_root: str, ent: Entity) -> DataFrame:
     """The entity's latest snapshot, checked against the entity's declared columns."""
     snap = avro.avro_scan(spark, avro.snapshot_folder(snapshot_root, ent.name))

@@ -59,3 +59,14 @@ def test_restore_to_jdbc(spark, tmp_path):
     back = jdbc.read_table(spark, url, "DEPARTMENTS", options=DERBY)
     back = back.select(F.col("id").cast("bigint").alias("id"), F.col("department").cast("string").alias("department"))
     assert snapshots.same_rows(back, deps)
+
+
+def test_backup_from_jdbc_round_trips(spark, tmp_path, small):
+    url = f"jdbc:derby:{tmp_path}/db2;create=true"
+    source = {name: spark.read.parquet(f"{small}/{name}.parquet") for name in ("departments", "jobs", "hired_employees")}
+    for name, df in source.items():
+        jdbc.overwrite_table(df, url, name.upper(), options=DERBY)
+    counts = {r["entity"]: r["row_count"] for r in snapshots.backup_from_jdbc(spark, url, str(tmp_path / "snap"), options=DERBY).collect()}
+    assert counts == {name: df.count() for name, df in source.items()}
+    restored = snapshots.read_snapshot(spark, str(tmp_path / "snap"), HIRED_EMPLOYEES)
+    assert snapshots.same_rows(restored, source["hired_employees"].select(*HIRED_EMPLOYEES.column_names))
