@@ -159,9 +159,10 @@ def classify_elements(elements: DataFrame) -> DataFrame:
         else:
             value = F.col(f"s_{col}")
         typed.append(value.alias(col))
+    df = df.withColumn("reason", reason)
     keep = [c for c in elements.columns if c != "el"]
-    record = F.when(reason.isNotNull(), json_text(F.col("el")))
-    return evaluate_once(df, keep, [reason.alias("reason"), *typed, record.alias("record")])
+    record = F.when(F.col("reason").isNotNull(), json_text(F.col("el")))
+    return evaluate_once(df, keep, [F.col("reason").alias("reason"), *typed, record.alias("record")])
 
 
 def accepted_records(classified: DataFrame, ent: Entity, extra: tuple[str, ...] = ("batch_id", "pos")) -> DataFrame:
