@@ -89,6 +89,11 @@ def department_hiring_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.department_hiring_rank(h, d)
 
 
+def job_hiring_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    h, _, j = _tables(spark, source_dir)
+    return reports.job_hiring_rank(h, j)
+
+
 def approx_distinct_hires_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
     h, d, _ = _tables(spark, source_dir)
     return reports.approx_distinct_hires_by_department(h, d)
@@ -323,3 +328,13 @@ SELECT id, CAST(month(ts) BETWEEN 1 AND 3 AS INT) AS q1, CAST(month(ts) BETWEEN
        CAST(month(ts) BETWEEN 7 AND 9 AS INT) AS q3, CAST(month(ts) BETWEEN 10 AND 12 AS INT) AS q4
 FROM ({TIMED_HIRES_SQL}) WHERE year(ts) = 2021
 """
+
+JOB_HIRING_RANK_SQL = f"""
+WITH y AS (
+  SELECT year(h.ts) AS year, min(j.job) AS job, count(*) AS hired
+  FROM ({TIMED_HIRES_SQL}) h JOIN jobs j ON h.job_id = j.id
+  WHERE h.ts IS NOT NULL GROUP BY 1, lower(strip_accents(j.job)))
+SELECT CAST(year AS INT) AS year, job, hired,
+       CAST(dense_rank() OVER (PARTITION BY year ORDER BY hired DESC) AS INT) AS rank
+FROM y
+"""

@@ -242,22 +242,27 @@ def running_hires_by_department(
     )
 
 
+def _hiring_rank(hires: DataFrame, dim: DataFrame, key: str, label: str, collation: str) -> DataFrame:
+    by_ids = timed_hires(hires, key).groupBy("year", key).agg(F.count(F.lit(1)).alias("n"))
+    yearly = (
+        _join_counts(by_ids, dim, key, label)
+        .groupBy("year", label_key(label, collation).alias("k"))
+        .agg(shown_label(label).alias(label), F.sum("n").alias("hired"))
+    )
+    w = Window.partitionBy("year").orderBy(F.desc("hired"))
+    return yearly.select("year", label, "hired", F.dense_rank().over(w).cast("int").alias("rank"))
+
+
 def department_hiring_rank(
     hires: DataFrame, departments: DataFrame, collation: str = DEFAULT_COLLATION
 ) -> DataFrame:
     """Department labels ranked by hires within each year; ties share a rank, ranks have no gaps."""
-    by_ids = (
-        timed_hires(hires, "department_id")
-        .groupBy("year", "department_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    yearly = (
-        by_ids.join(_dimension(departments, "department_id", "department"), "department_id")
-        .groupBy("year", label_key("department", collation).alias("dk"))
-        .agg(shown_label("department").alias("department"), F.sum("n").alias("hired"))
-    )
-    w = Window.partitionBy("year").orderBy(F.desc("hired"))
-    return yearly.select("year", "department", "hired", F.dense_rank().over(w).cast("int").alias("rank"))
+    return _hiring_rank(hires, departments, "department_id", "department", collation)
+
+
+def job_hiring_rank(hires: DataFrame, jobs: DataFrame, collation: str = DEFAULT_COLLATION) -> DataFrame:
+    """Job titles ranked by hires within each year; ties share a rank, ranks have no gaps."""
+    return _hiring_rank(hires, jobs, "job_id", "job", collation)
 
 
 def approx_distinct_hires_by_department(
