@@ -87,3 +87,21 @@ def test_bounded_redelivery_window_gives_the_same_rows_here(spark, tmp_path, sma
     ingest.ingest_batches(spark, spark.read.parquet(f"{small}/api_batches.parquet"), batch, [HIRED_EMPLOYEES])
     got = sorted(map(tuple, Warehouse(spark, str(tmp_path / "wh")).read_ingested(HIRED_EMPLOYEES).collect()))
     assert got == sorted(map(tuple, batch.read_ingested(HIRED_EMPLOYEES).collect()))
+
+
+def test_two_streams_share_a_warehouse(spark, tmp_path, small):
+    from staffline.entities import DEPARTMENTS
+
+    staging, inbox = tmp_path / "staging", tmp_path / "inbox"
+    files = _inbox_files(spark, small, str(staging))
+    inbox.mkdir()
+    for f in files:
+        shutil.copy(staging / f, inbox / f)
+    wh_root = str(tmp_path / "wh")
+    for ent, cp in ((HIRED_EMPLOYEES, "cp-hires"), (DEPARTMENTS, "cp-deps")):
+        start_ingest_stream(spark, str(inbox), wh_root, str(tmp_path / cp), [ent], max_files_per_trigger=2).awaitTermination()
+    batch = Warehouse(spark, str(tmp_path / "batch"))
+    ingest.ingest_batches(spark, spark.read.parquet(f"{small}/api_batches.parquet"), batch, [HIRED_EMPLOYEES, DEPARTMENTS])
+    schema = StructType.fromDDL(RECEIPTS_DDL)
+    got = sorted(tuple(r)[:5] for r in Warehouse(spark, wh_root).read(RECEIPTS, schema).collect())
+    assert got == sorted(tuple(r)[:5] for r in batch.read(RECEIPTS, schema).collect())
