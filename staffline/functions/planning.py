@@ -30,7 +30,8 @@ def spread(df: DataFrame) -> DataFrame:
     so input that arrives in fewer splits than cores (small files, single row
     groups) is redistributed first. Large inputs already have more splits than
     cores and are left alone, so this never adds a shuffle at scale. Streams
-    keep the partitioning of their micro-batches.
+    keep the partitioning of their micro-batches. Meant for frames read
+    straight from files, whose split count is known without running anything.
     """
     if df.isStreaming:
         return df
