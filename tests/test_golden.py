@@ -1,6 +1,7 @@
 """A hand-checked case where each likely misreading of the reports changes the answer."""
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staffline.entities import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
@@ -114,3 +115,19 @@ def test_datetime_forms(spark):
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
     assert got == texts
+
+
+def test_failed_load_keeps_previous_tables(spark, loaded):
+    wh, _ = loaded
+    before = sorted(map(tuple, wh.read_entity(HIRED_EMPLOYEES).collect()))
+    lines = spark.createDataFrame(
+        [("hired_employees", "hired_employees/h.csv", i, f"{i},X,2021-01-01T00:00:00Z,1,1") for i in range(1, 50)],
+        "entity STRING, file_name STRING, line_no BIGINT, line STRING",
+    )
+    # An input that breaks while it is being read, after part of it was seen.
+    broken = lines.withColumn(
+        "line", F.when(F.col("line_no") == 37, F.raise_error(F.lit("unreadable input"))).otherwise(F.col("line"))
+    )
+    with pytest.raises(Exception, match="unreadable input"):
+        loads.load_historical(spark, broken, wh)
+    assert sorted(map(tuple, wh.read_entity(HIRED_EMPLOYEES).collect())) == before
