@@ -66,3 +66,20 @@ def test_wrong_schema_is_refused_before_writing(spark, tmp_path):
     with pytest.raises(snapshots.SnapshotSchemaError):
         snapshots.restore_to_warehouse(spark, str(tmp_path / "snap"), wh, DEPARTMENTS)
     assert snapshots.same_rows(wh.read_entity(DEPARTMENTS), deps)
+
+
+def test_failed_backup_keeps_previous_snapshot(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    root = str(tmp_path)
+    good = spark.createDataFrame(EDGE_ROWS, HIRED_EMPLOYEES.ddl)
+    avro.write_snapshot(good, root, "hired_employees")
+    # A table whose read breaks part-way through the backup.
+    broken = spark.range(0, 1000, numPartitions=4).select(
+        F.when(F.col("id") == 900, F.raise_error(F.lit("lost table"))).otherwise(F.col("id")).alias("id"),
+        F.lit("n").alias("name"), F.lit("t").alias("datetime"), F.lit(1).cast("bigint").alias("department_id"),
+        F.lit(1).cast("bigint").alias("job_id"),
+    )
+    with pytest.raises(Exception, match="lost table"):
+        avro.write_snapshot(broken, root, "hired_employees")
+    assert snapshots.same_rows(avro.avro_scan(spark, avro.snapshot_folder(root, "hired_employees")), good)
