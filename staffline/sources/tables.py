@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staffline.entities import Entity
-from staffline.session import hadoop_path_exists
+from staffline.session import hadoop_path_exists, stage
 
 API_BATCHES_DDL = "batch_id BIGINT, entity STRING, sent_at TIMESTAMP, received_at TIMESTAMP, payload STRING"
 LANDING_LINES_DDL = "entity STRING, file_name STRING, line_no BIGINT, line STRING"
@@ -76,6 +76,17 @@ class Warehouse:
             .parquet(self.path(table))
         )
 
+    def compact(self, table: str, schema: StructType, load_id: str, files: int | None = None) -> None:
+        """Rewrites every load of ``table`` as the single load ``load_id``.
+
+        Frequent small appends leave many small files; compaction stages the
+        rows under the checkpoint folder first, because a table cannot be
+        overwritten while it is read. Lineage columns written beside the
+        entity's columns are kept only if ``schema`` names them.
+        """
+        rows = stage(self.read(table, schema), f"compact-{table}")
+        self.replace(table, rows.coalesce(files) if files else rows, load_id)
+
     def read_entity(self, ent: Entity) -> DataFrame:
         """The entity's declared columns only."""
         return self.read(ent.name, ent.schema)
