@@ -198,7 +198,8 @@ def rebuild_hired_employees(spark: SparkSession, source_dir: str, warehouse_root
     """Rebuilds the hires table: historical CSV load, then every accepted hire request appended."""
     wh = _warehouse(spark, warehouse_root)
     loads.load_historical(spark, _lines(spark, source_dir), wh, [HIRED_EMPLOYEES])
-    ingest.ingest_batches(spark, _batches(spark, source_dir), wh, [HIRED_EMPLOYEES])
+    # A rebuild re-appends every request, including those an earlier run already receipted.
+    ingest.ingest_batches(spark, _batches(spark, source_dir), wh, [HIRED_EMPLOYEES], skip_ingested=False)
     return wh.read_entity(HIRED_EMPLOYEES)
 
 

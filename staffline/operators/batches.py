@@ -215,12 +215,16 @@ def receipts(classified_all: DataFrame, max_records: int = MAX_RECORDS) -> DataF
     )
 
 
-def classify_batches(batches: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
+def classify_batches(batches: DataFrame, max_records: int = MAX_RECORDS, exclude: DataFrame | None = None) -> DataFrame:
     """Deduplicated, gated and exploded batches with every element classified.
 
     Every batch keeps at least one row so :func:`receipts` can count it.
+    Batch ids listed in ``exclude`` (a ``batch_id`` column) are left out.
     """
-    gated = gate_batches(unique_batches(batches), max_records)
+    unique = unique_batches(batches)
+    if exclude is not None:
+        unique = unique.join(exclude, "batch_id", "left_anti")
+    gated = gate_batches(unique, max_records)
     return classify_elements(explode_elements(gated, only_accepted=True, keep_empty=True))
 
 

@@ -16,10 +16,11 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staffline.entities import ENTITIES, HIRED_EMPLOYEES, Entity
 from staffline.operators.batches import MAX_RECORDS, accepted_records, classify_batches, receipts, rejected_records
-from staffline.plans.common import LINEAGE, RECEIPTS, REJECTS, content_token
+from staffline.plans.common import LINEAGE, RECEIPTS, RECEIPTS_DDL, REJECTS, content_token
 from staffline.session import stage
 from staffline.sources.tables import Warehouse
 
@@ -57,17 +58,26 @@ def ingest_batches(
     entities: list[Entity] | None = None,
     max_records: int = MAX_RECORDS,
     load_id: str | None = None,
+    skip_ingested: bool = True,
 ) -> IngestResult:
-    """Validates the batches of ``entities`` (all by default) and appends their records."""
+    """Validates the batches of ``entities`` (all by default) and appends their records.
+
+    With ``skip_ingested`` the warehouse's receipts act as a ledger: batch ids
+    that already have a receipt are left out, so ingesting a superset of
+    earlier requests adds only the new ones. The anti-join runs after
+    deduplication, whose output is already partitioned by batch_id, so only
+    the ledger's ids move.
+    """
     entities = entities or list(ENTITIES.values())
     scoped = batches.where(F.col("entity").isin([e.name for e in entities]))
+    done = warehouse.read(RECEIPTS, StructType.fromDDL(RECEIPTS_DDL)).select("batch_id") if skip_ingested else None
     load_id = load_id or content_token(scoped, ["batch_id"], "json")
-    classified = classify_batches(scoped, max_records).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify_batches(scoped, max_records, exclude=done).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_ingest_outputs(classified, warehouse, load_id, entities, max_records)
     finally:
         classified.unpersist()
-    return IngestResult(load_id, classify_batches(scoped, max_records))
+    return IngestResult(load_id, classified)
 
 
 def latest_per_id(updates: DataFrame, ent: Entity = HIRED_EMPLOYEES) -> DataFrame:

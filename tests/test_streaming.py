@@ -3,6 +3,8 @@
 import os
 import shutil
 
+from pyspark.sql import functions as F
+
 from pyspark.sql.types import StructType
 
 from staffline.entities import ENTITIES, HIRED_EMPLOYEES
@@ -105,3 +107,15 @@ def test_two_streams_share_a_warehouse(spark, tmp_path, small):
     schema = StructType.fromDDL(RECEIPTS_DDL)
     got = sorted(tuple(r)[:5] for r in Warehouse(spark, wh_root).read(RECEIPTS, schema).collect())
     assert got == sorted(tuple(r)[:5] for r in batch.read(RECEIPTS, schema).collect())
+
+
+def test_ingesting_a_superset_adds_only_new_batches(spark, tmp_path, small):
+    src = spark.read.parquet(f"{small}/api_batches.parquet")
+    first_half = src.where(F.col("received_at") < src.agg(F.percentile_approx("received_at", 0.5)).first()[0])
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    ingest.ingest_batches(spark, first_half, wh)
+    ingest.ingest_batches(spark, src, wh)
+    once = Warehouse(spark, str(tmp_path / "once"))
+    ingest.ingest_batches(spark, src, once)
+    for ent in ENTITIES.values():
+        assert sorted(map(tuple, wh.read_ingested(ent).collect())) == sorted(map(tuple, once.read_ingested(ent).collect()))
