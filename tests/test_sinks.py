@@ -67,3 +67,19 @@ def test_compaction_keeps_rows_and_leaves_one_load(spark, tmp_path, small):
     assert snapshots.same_rows(wh.read_entity(HIRED_EMPLOYEES), hires.unionAll(hires).unionAll(hires))
     loads = [d for d in os.listdir(tmp_path / "hired_employees") if d.startswith("load_id=")]
     assert loads == ["load_id=compacted"]
+
+
+def test_year_layout_reads_one_year_by_pruning(spark, tmp_path, small):
+    from staffline.jobs import storage
+    from staffline.plans import reports
+
+    folder = str(tmp_path / "by_year")
+    whole = storage.partition_hires_by_year(spark, small, folder)
+    hires = spark.read.parquet(f"{small}/hired_employees.parquet")
+    assert whole.count() == hires.count()
+    one = storage.read_year_layout(spark, folder, 2021)
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan
+    assert snapshots.same_rows(one.drop("year"), reports.filter_year(hires))
+    storage.partition_hires_by_year(spark, small, folder)
+    assert storage.read_year_layout(spark, folder).count() == hires.count()
