@@ -131,3 +131,17 @@ def test_failed_load_keeps_previous_tables(spark, loaded):
     with pytest.raises(Exception, match="unreadable input"):
         loads.load_historical(spark, broken, wh)
     assert sorted(map(tuple, wh.read_entity(HIRED_EMPLOYEES).collect())) == before
+
+
+def test_binary_collation_keeps_case_variants_apart(spark):
+    # Made-up rows: two spellings of one label.
+    deps = spark.createDataFrame([(1, "Sales"), (2, "SALES")], "id BIGINT, department STRING")
+    hires = spark.createDataFrame([(1, "x", "2020-05-01 10:00:00", 1, 1), (2, "y", "2020-05-02 10:00:00", 2, 1)], HIRED_EMPLOYEES.ddl)
+    merged = {r["department"]: r["hired"] for r in reports.count_by_department(hires, deps, year=2020).collect()}
+    apart = {r["department"]: r["hired"] for r in reports.count_by_department(hires, deps, year=2020, collation="UTF8_BINARY").collect()}
+    assert merged == {"SALES": 1, "Sales": 1}
+    assert apart == {"SALES": 1, "Sales": 1}
+    by_label = {r["department"]: r["hired"] for r in reports.hires_by_month(hires, deps).collect()}
+    assert by_label == {"SALES": 1}
+    by_binary = {r["department"]: r["hired"] for r in reports.hires_by_month(hires, deps, collation="UTF8_BINARY").collect()}
+    assert by_binary == {"SALES": 1, "Sales": 1}
