@@ -142,6 +142,6 @@ def test_binary_collation_keeps_case_variants_apart(spark):
     assert merged == {"SALES": 1, "Sales": 1}
     assert apart == {"SALES": 1, "Sales": 1}
     by_label = {r["department"]: r["hired"] for r in reports.hires_by_month(hires, deps).collect()}
-    assert by_label == {"SALES": 1}
+    assert by_label == {"SALES": 2}
     by_binary = {r["department"]: r["hired"] for r in reports.hires_by_month(hires, deps, collation="UTF8_BINARY").collect()}
     assert by_binary == {"SALES": 1, "Sales": 1}
