@@ -11,12 +11,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 200_000
+ROWS_PER_RANGE = 10_000
+# Ranges of a key have boundaries that every task holds, so there are fewer of them.
+ROWS_PER_KEY_RANGE = 500_000
 
 
 def range_count(docs: DataFrame, n_rows: int) -> int:
-    """Ranges of up to about ``ROWS_PER_RANGE`` rows, and enough of them to keep every core busy."""
-    return max(n_rows // ROWS_PER_RANGE + 1, 2 * docs.sparkSession.sparkContext.defaultParallelism)
+    """Ranges of up to about ``ROWS_PER_KEY_RANGE`` rows, and enough of them to keep every core busy."""
+    return max(n_rows // ROWS_PER_KEY_RANGE + 1, 2 * docs.sparkSession.sparkContext.defaultParallelism)
 
 
 def range_starts(docs: DataFrame, key: str) -> list[int]:
