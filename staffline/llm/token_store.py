@@ -142,6 +142,7 @@ class Code:
     """Canonical code words: shorter ones first, equal lengths in order of id."""
 
     def __init__(self, lengths: dict[int, int]):
+        lengths = lengths or {0: 1}  # a store without documents
         order = sorted(lengths, key=lambda i: (lengths[i], i))
         self.ids = np.array(order, np.uint32)
         bits = np.array([lengths[i] for i in order], np.int64)
