@@ -10,9 +10,9 @@ grow with the text, never with the square of a group.
 Sets that share an entry are compared with the entry's first set. Those that are
 alike join its group; only sets of one entry that are still in different groups
 are then compared with each other, so thousands of near copies cost thousands of
-comparisons and no link between groups is missed. A comparison first counts
-differences among the stored prefixes, which rules out most pairs, and then takes
-the whole sets. Documents with equal sets are one node from the start.
+comparisons and no link between groups is missed. A comparison first looks at the
+parities of the sets, a few bytes that tell how much two sets differ at least; it
+takes the whole sets of the few pairs that are left. Documents with equal sets are one node from the start.
 """
 
 from __future__ import annotations
@@ -50,11 +50,6 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield np.unique(hashes[cuts[k] : cuts[k + 1]])
 
 
-def _prefix_length(n: int, percent: int) -> int:
-    """Tokens among which two alike sets have one in common."""
-    return n - -(-percent * n // 100) + 1
-
-
 def _extended_length(n: int, percent: int) -> int:
     """Tokens among which two alike sets have two common neighbours.
 
@@ -64,65 +59,87 @@ def _extended_length(n: int, percent: int) -> int:
     return 2 * (n * (100 - percent) // percent) + 2
 
 
+def parities(tokens: np.ndarray) -> bytes:
+    """For each of a power of two of cells, whether an odd number of tokens fall into it.
+
+    Two sets differ in at least as many tokens as their parities differ in cells.
+    The number of cells, 64 or more, follows the size of the set.
+    """
+    cells = 1 << max(6, (len(tokens) // 2).bit_length())
+    counts = np.bincount((tokens & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.packbits((counts & 1).astype(bool), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """How many tokens are in only one of two sets, at least."""
+    a, b = sorted((a, b), key=len)
+    longer = np.frombuffer(b, np.uint8).reshape(-1, len(a))  # cells of the shorter one, several times
+    return int.from_bytes((np.bitwise_xor.reduce(longer, axis=0) ^ np.frombuffer(a, np.uint8)).tobytes(), "little").bit_count()
+
+
 def _sets_of(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+    """For each row its set's size, hash (``node``), parities, and first tokens; the latter once per batch and set."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, fronts = [], [], []
-            for tokens in shingle_sets(batch.column(1), words):
+            sizes, nodes, odd, fronts, seen = [], [], [], [], set()
+            for tokens in shingle_sets(batch.column("text"), words):
+                node = int.from_bytes(hashlib.blake2b(tokens.tobytes(), digest_size=8).digest(), "little", signed=True)
+                new = len(tokens) and node not in seen
+                seen.add(node)
                 sizes.append(len(tokens))
-                nodes.append(int.from_bytes(hashlib.blake2b(tokens.tobytes(), digest_size=8).digest(), "little", signed=True))
-                fronts.append(tokens[: _extended_length(len(tokens), percent)].view(np.int64) if len(tokens) else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(fronts, pa.list_(pa.int64()))], ["key", "n", "node", "front"])
+                nodes.append(node)
+                odd.append(parities(tokens) if new else None)
+                fronts.append(tokens[: _extended_length(len(tokens), percent)].view(np.int64) if new else None)
+            arrays = [batch.column("key"), batch.column("row"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(odd, pa.binary()), pa.array(fronts, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(arrays, ["key", "row", "n", "node", "odd", "front"])
+
+    return _identified(docs, key, text).mapInArrow(rows, "key BIGINT, row BIGINT, n BIGINT, node BIGINT, odd BINARY, front ARRAY<BIGINT>")
 
-    return docs.select(F.col(key).cast("bigint").alias("key"), text).mapInArrow(rows, "key BIGINT, n BIGINT, node BIGINT, front ARRAY<BIGINT>")
 
+def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return docs.select(F.col(key).cast("bigint").alias("key"), F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
 
-def _entries(nodes: DataFrame, percent: int) -> DataFrame:
+
+def _entries(rows: DataFrame, percent: int) -> DataFrame:
     """Index entries that at least two nodes have: ``entry``, ``node``, its size ``n``, and the entry's first node ``hub``."""
+    fronts = rows.filter("front IS NOT NULL").select("node", "n", "front")
+    # Among so many tokens two alike sets have one in common.
     short = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    singles = nodes.select("node", "n", F.explode(F.slice("front", F.lit(1), short.cast("int"))).alias("entry"))
-    counts = stage(_shared(singles), "shingle-entries")
-    rare = singles.join(counts.filter(F.col("count") <= FREQUENT), "entry")
-    frequent = singles.join(counts.filter(F.col("count") > FREQUENT), "entry", "left_semi").select("node").distinct()
-    extended = nodes.join(stage(frequent, "shingle-extended"), "node", "left_semi").filter(F.size("front") > 1)
+    singles = fronts.select("node", "n", F.explode(F.slice("front", F.lit(1), short.cast("int"))).alias("entry"))
+    singles = stage(singles.join(_shared(singles), "entry"), "shingle-singles")
+    frequent = stage(singles.filter(F.col("count") > FREQUENT).select("node").distinct(), "shingle-extended")
+    extended = fronts.join(frequent, "node", "left_semi").filter(F.size("front") > 1)
     neighbours = F.transform(F.sequence(F.lit(1), F.size("front") - 1), lambda k: F.xxhash64(F.get("front", k - 1), F.get("front", k)))
     pairs = extended.select("node", "n", F.explode(neighbours).alias("entry"))
     columns = ["entry", "node", "n", "hub"]
-    return rare.select(columns).unionByName(pairs.join(_shared(pairs), "entry").select(columns))
+    rare = singles.filter(F.col("count") <= FREQUENT).select(columns)
+    return rare.unionByName(pairs.join(_shared(pairs), "entry").select(columns))
 
 
 def _shared(entries: DataFrame) -> DataFrame:
-    found = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("count"), F.min("node").alias("hub"))
-    return found.filter("count > 1")
+    found = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("count"), F.min("node").alias("hub"), F.max("node").alias("last"))
+    return found.filter("hub < last").drop("last")
 
 
 class _Verifier:
     """Tells which pairs of nodes are alike; reads each document's whole set once."""
 
-    def __init__(self, docs: DataFrame, nodes: DataFrame, key: str, text: str, words: int, percent: int):
-        self.docs = docs.select(F.col(key).cast("bigint").alias("key"), text)
-        self.nodes, self.words, self.percent = nodes, words, percent
+    def __init__(self, docs: DataFrame, nodes: DataFrame, words: int, percent: int):
+        self.docs, self.nodes, self.words, self.percent = docs, nodes, words, percent
         self.sets: DataFrame | None = None
 
     def alike(self, pairs: DataFrame) -> DataFrame:
         """The pairs ``a``, ``b`` whose sets reach the similarity."""
-        fronts = self.nodes.select("node", "n", "front")
-        close = self._joined(pairs, fronts).filter(self._may_be_alike()("left", "right")).select("a", "b")
-        close = stage(close, "shingle-close")
+        close = _joined(pairs, self.nodes.select("node", F.struct("n", "odd").alias("set")))
+        close = stage(close.filter(self._may_be_alike()("left", "right")).select("a", "b"), "shingle-close")
         wanted = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         if self.sets is not None:
             wanted = wanted.join(self.sets.select("node"), "node", "left_anti")
-        wanted = stage(self.nodes.select("node", "key").join(wanted, "node", "left_semi"), "shingle-wanted")
+        wanted = stage(self.nodes.select("node", "row").join(wanted, "node", "left_semi"), "shingle-wanted")
         new = stage(self._whole_sets(wanted), "shingle-sets")
         self.sets = new if self.sets is None else self.sets.unionByName(new)
-        return self._joined(close, self.sets).filter(self._are_alike()("left", "right")).select("a", "b")
-
-    def _joined(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """Both sets of each pair; ``b`` comes first, as many pairs have the same ``a``."""
-        fields = [c for c in sets.columns if c != "node"]
-        right = sets.select(F.col("node").alias("b"), F.struct(*fields).alias("right"))
-        left = sets.select(F.col("node").alias("a"), F.struct(*fields).alias("left"))
-        return pairs.join(right, "b").join(left, "a")
+        return _joined(close, self.sets).filter(self._are_alike()("left", "right")).select("a", "b")
 
     def _whole_sets(self, wanted: DataFrame) -> DataFrame:
         words = self.words
@@ -131,23 +148,16 @@ class _Verifier:
         def whole(texts: pa.Array) -> pa.Array:
             return pa.array([tokens.tobytes() for tokens in shingle_sets(texts, words)], pa.binary())
 
-        return self.docs.join(wanted, "key").select("node", whole("text" if "text" in self.docs.columns else self.docs.columns[1]).alias("tokens"))
+        return self.docs.join(wanted, "row").select("node", whole("text").alias("set"))
 
     def _may_be_alike(self):
-        """Counts differences up to the end of the shorter prefix; more than alike sets can have rule a pair out."""
         percent = self.percent
 
         @F.arrow_udf("BOOLEAN")
         def close(left: pa.Array, right: pa.Array) -> pa.Array:
-            out = []
-            for x, y in _pairs(left, right, "front"):
-                (n, x), (m, y) = x, y
-                x, y = x.view(np.uint64), y.view(np.uint64)
-                last = min(x[-1] if len(x) < n else y[-1], y[-1] if len(y) < m else x[-1]) if len(x) < n or len(y) < m else np.uint64(2**64 - 1)
-                x, y = x[: np.searchsorted(x, last, "right")], y[: np.searchsorted(y, last, "right")]
-                differ = len(x) + len(y) - 2 * len(np.intersect1d(x, y, assume_unique=True))
-                out.append(differ * (100 + percent) <= (100 - percent) * (n + m))
-            return pa.array(out, pa.bool_())
+            sizes = left.field("n").to_numpy() + right.field("n").to_numpy()
+            differ = [least_difference(x.as_py(), y.as_py()) for x, y in zip(left.field("odd"), right.field("odd"))]
+            return pa.array(np.array(differ, np.int64) * (100 + percent) <= (100 - percent) * sizes)
 
         return close
 
@@ -157,8 +167,8 @@ class _Verifier:
         @F.arrow_udf("BOOLEAN")
         def alike(left: pa.Array, right: pa.Array) -> pa.Array:
             out = []
-            for x, y in zip(left.field("tokens"), right.field("tokens")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            for x, y in zip(left, right):
+                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 out.append(100 * common >= percent * (len(x) + len(y) - common))
             return pa.array(out, pa.bool_())
@@ -166,12 +176,11 @@ class _Verifier:
         return alike
 
 
-def _pairs(left: pa.StructArray, right: pa.StructArray, field: str) -> Iterator[tuple]:
-    def rows(side: pa.StructArray) -> Iterator[tuple[int, np.ndarray]]:
-        for n, values in zip(side.field("n"), side.field(field)):
-            yield n.as_py(), values.values.to_numpy()
-
-    return zip(rows(left), rows(right))
+def _joined(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each pair with the sets of both; ``b`` comes first, as many pairs have the same ``a``."""
+    right = sets.select(F.col("node").alias("b"), F.col("set").alias("right"))
+    left = sets.select(F.col("node").alias("a"), F.col("set").alias("left"))
+    return pairs.join(right, "b").join(left, "a")
 
 
 def group_alike(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -183,9 +192,9 @@ def group_alike(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     and has a null component if no other key is in its group.
     """
     rows = stage(_sets_of(docs, key, text, words, percent), "shingle-fronts")
-    nodes = stage(rows.filter("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("front").alias("front")), "shingle-nodes")
-    entries = stage(_entries(nodes, percent), "shingle-entries")
-    verify = _Verifier(docs, nodes, key, text, words, percent)
+    nodes = stage(rows.filter("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.min("row").alias("row"), F.max("n").alias("n"), F.max("odd").alias("odd")), "shingle-nodes")
+    entries = stage(_entries(rows, percent).distinct(), "shingle-entries")
+    verify = _Verifier(_identified(docs, key, text), nodes, words, percent)
 
     sized = nodes.select(F.col("node").alias("a"), F.col("n").alias("m"))
     stars = entries.filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b"), "n").distinct()
@@ -209,7 +218,7 @@ def group_alike(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     least = groups.groupBy("component").agg(F.min("key").alias("least"))
     groups = groups.join(least, "component").select("node", "least")
     firsts = nodes.select("node", F.col("key").alias("first"))
-    found = rows.drop("front").join(firsts, "node", "left").join(groups, "node", "left")
+    found = rows.select("key", "n", "node").join(firsts, "node", "left").join(groups, "node", "left")
     return found.select("key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("least", "first")).otherwise(F.col("key")).alias("component"))
 
 
