@@ -21,8 +21,9 @@ MISSING_TOKENS = (
 # One field per match, each preceded by its comma (the line gets a leading
 # comma, so no match is ever empty): a complete quoted field followed by a
 # comma or the end, else any run of non-comma characters. Group 1 is the text.
-_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
+# The quantifiers never give back what they took, so long fields need no deep stack.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+_QUOTED = r'^"(?:[^"]++|"")*+"\z'
 
 
 def split_fields(line: Column | str) -> Column:
@@ -55,7 +56,7 @@ def integer_from_text(field: Column) -> Column:
     in 64 bits. Fractions, exponents and other text give NULL.
     """
     cleaned = F.regexp_replace(F.trim(field), r"\.0*$", "")
-    return F.when(cleaned.rlike(r"^[+-]?[0-9]+$"), cleaned.try_cast("bigint"))
+    return F.when(cleaned.rlike(r"^[+-]?[0-9]+\z"), cleaned.try_cast("bigint"))
 
 
 def is_blank_line(line: Column | str) -> Column:

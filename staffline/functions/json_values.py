@@ -8,14 +8,38 @@ missing key from a null).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Lets JSON expressions built inside take objects that repeat a key; the last value wins."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def parse_json_text(text: Column | str) -> Column:
-    """VARIANT of the JSON text, NULL when the text is not valid JSON."""
+    """VARIANT of the JSON text, NULL when the text is not one complete JSON value.
+
+    The parser stops at the end of the first value and ignores what follows. The
+    text is therefore parsed as a member of an object, before a second member; it
+    is complete if the object then has exactly these two. Their names come from
+    the text's own hash, so the text cannot name them itself.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(c)
+    first = F.sha2(c, 256)
+    whole = F.try_parse_json(F.concat(F.lit('{"'), first, F.lit('":'), c, F.lit(',"'), first, F.lit('-end":0}')))
+    members = F.try_variant_get(whole, "$", "map<string,variant>")
+    return F.when(F.size(members) == 2, F.try_element_at(members, first))
 
 
 def as_array(doc: Column) -> Column:

@@ -17,24 +17,3 @@ def evaluate_once(df: DataFrame, keep: list[str], computed: list[Column]) -> Dat
     limit of a generated method).
     """
     return df.select(*keep, F.inline(F.array(F.struct(*computed))))
-
-
-def cores(df: DataFrame) -> int:
-    return df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` split over at least as many partitions as the cluster has cores.
-
-    Parsing and classifying text costs far more CPU per byte than reading it,
-    so input that arrives in fewer splits than cores (small files, single row
-    groups) is redistributed first. Large inputs already have more splits than
-    cores and are left alone, so this never adds a shuffle at scale. Streams
-    keep the partitioning of their micro-batches. Meant for frames read
-    straight from files, whose split count is known without running anything.
-    """
-    if df.isStreaming:
-        return df
-    n = cores(df)
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
-

@@ -30,8 +30,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffline.entities import ENTITIES, Entity
-from staffline.functions.planning import cores, evaluate_once
-from staffline.functions.json_values import as_array, as_object, json_string, json_text, json_type, parse_json_text
+from staffline.functions.planning import evaluate_once
+from staffline.functions.json_values import as_array, as_object, json_string, json_text, json_type, parse_json_text, repeated_keys_allowed
 
 MAX_RECORDS = 1000
 
@@ -43,28 +43,18 @@ _ALL_COLUMNS: list[tuple[str, str]] = list(
 def unique_batches(batches: DataFrame) -> DataFrame:
     """One row per batch_id; redelivered copies are identical rows.
 
-    Deduplication aggregates map-side before its shuffle, so even a request
-    redelivered a huge number of times sends one copy per task. An input that
-    arrives in fewer splits than there are cores is small, and adaptive
-    execution would merge its deduplicated output into one partition; it is
-    then dealt round-robin over all cores, because parsing payloads costs far
-    more per byte than moving them. Large inputs keep the shuffle's own
-    partitions.
+    Copies are combined map-side before the shuffle, so a request redelivered a
+    huge number of times sends one copy per task.
     """
-    unique = batches.dropDuplicates(["batch_id"])
-    if not batches.isStreaming:
-        n = cores(batches)
-        if batches.rdd.getNumPartitions() < n:
-            return unique.repartition(n)
-    return unique
+    return batches.dropDuplicates(["batch_id"])
 
 
 def gate_batches(batches: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
     """Adds ``elements`` (the payload's array, NULL if not an array), ``n`` and ``accepted``."""
-    return (
-        batches.withColumn("elements", as_array(parse_json_text("payload")))
-        .withColumn("n", F.array_size("elements"))
-        .withColumn("accepted", F.coalesce(F.col("n").between(1, max_records), F.lit(False)))
+    with repeated_keys_allowed(batches.sparkSession):
+        parsed = batches.withColumn("elements", as_array(parse_json_text("payload")))
+    return parsed.withColumn("n", F.array_size("elements")).withColumn(
+        "accepted", F.coalesce(F.col("n").between(1, max_records), F.lit(False))
     )
 
 
@@ -116,7 +106,7 @@ def _value_columns(df: DataFrame) -> DataFrame:
 
 def _id_ok(col: str) -> Column:
     t, s = F.col(f"t_{col}"), F.col(f"s_{col}")
-    digits = s.rlike(r"^[+-]?[0-9]+$") & s.try_cast("bigint").isNotNull()
+    digits = s.rlike(r"^[+-]?[0-9]+\z") & s.try_cast("bigint").isNotNull()
     return (t == "BIGINT") | ((t == "STRING") & F.coalesce(digits, F.lit(False)))
 
 
@@ -154,7 +144,7 @@ def classify_elements(elements: DataFrame) -> DataFrame:
     for col, kind in _ALL_COLUMNS:
         if kind == "bigint":
             value = F.when(F.col(f"t_{col}") == "BIGINT", F.try_variant_get(F.col(f"v_{col}"), "$", "bigint")).when(
-                F.col(f"s_{col}").rlike(r"^[+-]?[0-9]+$"), F.col(f"s_{col}").try_cast("bigint")
+                F.col(f"s_{col}").rlike(r"^[+-]?[0-9]+\z"), F.col(f"s_{col}").try_cast("bigint")
             )
         else:
             value = F.col(f"s_{col}")

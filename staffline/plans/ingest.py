@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -72,11 +71,10 @@ def ingest_batches(
     scoped = batches.where(F.col("entity").isin([e.name for e in entities]))
     done = warehouse.read(RECEIPTS, StructType.fromDDL(RECEIPTS_DDL)).select("batch_id") if skip_ingested else None
     load_id = load_id or content_token(scoped, ["batch_id"], "json")
-    classified = classify_batches(scoped, max_records, exclude=done).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_ingest_outputs(classified, warehouse, load_id, entities, max_records)
-    finally:
-        classified.unpersist()
+    classified = classify_batches(scoped, max_records, exclude=done)
+    # Stored, not recomputed: the ledger that it was checked against is about to change.
+    classified = stage(classified, "ingest")
+    write_ingest_outputs(classified, warehouse, load_id, entities, max_records)
     return IngestResult(load_id, classified)
 
 
@@ -93,7 +91,8 @@ def latest_per_id(updates: DataFrame, ent: Entity = HIRED_EMPLOYEES) -> DataFram
 
 def upsert_by_id(base: DataFrame, updates: DataFrame, ent: Entity = HIRED_EMPLOYEES) -> DataFrame:
     """``base`` with every id that has an update replaced by its latest update."""
-    latest = latest_per_id(updates, ent)
+    # Read twice below, so the payloads behind it are parsed once only.
+    latest = stage(latest_per_id(updates, ent), "upsert-latest")
     kept = base.join(latest.select("id"), "id", "left_anti")
     return kept.select(*ent.column_names).unionByName(latest.select(*ent.column_names))
 

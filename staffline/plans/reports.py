@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from staffline.entities import HIRED_EMPLOYEES
 from staffline.functions.datetimes import hire_time, in_year_prefix
-from staffline.functions.planning import evaluate_once, spread
+from staffline.functions.planning import evaluate_once
 from staffline.functions.labels import DEFAULT_COLLATION, label_key, shown_label
 
 DEFAULT_YEAR = 2021
@@ -38,8 +38,7 @@ def timed_hires(hires: DataFrame, *cols: str, year: int | None = None) -> DataFr
     """
     narrow = hires.select(*dict.fromkeys([*cols, "datetime"]))
     narrow = narrow if year is None else narrow.where(in_year_prefix("datetime", year))
-    source = spread(narrow)
-    timed = evaluate_once(source, list(cols), [hire_time("datetime").alias("ts")]).where(F.col("ts").isNotNull())
+    timed = evaluate_once(narrow, list(cols), [hire_time("datetime").alias("ts")]).where(F.col("ts").isNotNull())
     out = timed.select(*cols, F.year("ts").alias("year"), F.month("ts").alias("month"), F.quarter("ts").alias("quarter"))
     return out if year is None else out.where(F.col("year") == year)
 

@@ -66,10 +66,11 @@ class Warehouse:
         """Makes ``df`` the whole table, dropping every earlier load.
 
         The static overwrite mode is set on the writer, so a session configured
-        for dynamic partition overwrite cannot keep old loads alive.
+        for dynamic partition overwrite cannot keep old loads alive. The rows
+        are staged first: if they cannot be read, the table keeps its old ones.
         """
         (
-            df.withColumn(self.LOAD_COLUMN, F.lit(load_id))
+            stage(df, f"replace-{table}").withColumn(self.LOAD_COLUMN, F.lit(load_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy(self.LOAD_COLUMN)
@@ -84,7 +85,7 @@ class Warehouse:
         overwritten while it is read. Lineage columns written beside the
         entity's columns are kept only if ``schema`` names them.
         """
-        rows = stage(self.read(table, schema), f"compact-{table}")
+        rows = self.read(table, schema)
         self.replace(table, rows.coalesce(files) if files else rows, load_id)
 
     def read_entity(self, ent: Entity) -> DataFrame:

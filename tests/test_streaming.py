@@ -75,20 +75,16 @@ def test_streaming_report_equals_batch_report(spark, tmp_path, small):
     assert [tuple(r) for r in read_report(spark, str(tmp_path / "report")).collect()] == want
 
 
-def test_bounded_redelivery_window_gives_the_same_rows_here(spark, tmp_path, small):
-    staging, inbox = tmp_path / "staging", tmp_path / "inbox"
-    files = _inbox_files(spark, small, str(staging))
-    inbox.mkdir()
-    for f in files:
-        shutil.copy(staging / f, inbox / f)
-    start_ingest_stream(
-        spark, str(inbox), str(tmp_path / "wh"), str(tmp_path / "cp"), [HIRED_EMPLOYEES],
-        max_files_per_trigger=1, redelivery_window="3650 days",
-    ).awaitTermination()
-    batch = Warehouse(spark, str(tmp_path / "batch"))
-    ingest.ingest_batches(spark, spark.read.parquet(f"{small}/api_batches.parquet"), batch, [HIRED_EMPLOYEES])
-    got = sorted(map(tuple, Warehouse(spark, str(tmp_path / "wh")).read_ingested(HIRED_EMPLOYEES).collect()))
-    assert got == sorted(map(tuple, batch.read_ingested(HIRED_EMPLOYEES).collect()))
+def test_late_first_delivery_is_ingested(spark, tmp_path):
+    # Made-up requests: the second to arrive was received a year before the first.
+    ddl = "batch_id BIGINT, entity STRING, sent_at STRING, received_at STRING, payload STRING"
+    for n, year in ((1, 2023), (2, 2022), (3, 2023)):
+        row = [(n, "jobs", f"{year}-01-0{n}", f"{year}-01-0{n}", f'[{{"id": {n}, "job": "j{n}"}}]')]
+        times = {c: F.col(c).cast("timestamp") for c in ("sent_at", "received_at")}
+        spark.createDataFrame(row, ddl).withColumns(times).coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
+    start_ingest_stream(spark, str(tmp_path / "inbox"), str(tmp_path / "wh"), str(tmp_path / "cp"), max_files_per_trigger=1).awaitTermination()
+    receipts = Warehouse(spark, str(tmp_path / "wh")).read(RECEIPTS, StructType.fromDDL(RECEIPTS_DDL)).collect()
+    assert sorted((r.batch_id, r.added) for r in receipts) == [(1, 1), (2, 1), (3, 1)]
 
 
 def test_two_streams_share_a_warehouse(spark, tmp_path, small):
