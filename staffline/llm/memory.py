@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-REMEMBERED = 750_000
+REMEMBERED = 500_000
 
 
 class Remembered(dict):

@@ -6,7 +6,7 @@ so the suffixes are split by their prefixes:
 
 1. Every window is tied to one suffix that starts inside it, at the window's
    anchor: the run of ``PREFIX`` words with the least hash. Equal windows have
-   equal anchors, so about every fifth suffix is enough.
+   equal anchors, so about every fourth suffix is enough.
 2. Suffixes whose prefix only one document has are dropped.
 3. The others are sent, with the words around them, to a group for their prefix.
    A prefix with more suffixes than a task should hold is extended to the whole
@@ -33,17 +33,19 @@ from staffline.llm.words import Block, blocks, covered, mixed
 from staffline.session import stage
 
 WINDOW = 13
-PREFIX = 5
+PREFIX = 7
 OFFSETS = WINDOW - PREFIX + 1  # places that an anchor can have in its window
 AROUND = OFFSETS - 1 + WINDOW  # words kept for a suffix: those before it, then its own
 # Suffixes of one prefix that a task takes together; from there on the prefix is extended.
-HEAVY = 50_000
+HEAVY = 10_000
 # Prefixes compared in one task, and suffixes sorted in one task.
 PREFIXES_PER_GROUP = 1_000_000
-SUFFIXES_PER_GROUP = 200_000
+SUFFIXES_PER_GROUP = 50_000
 _PLACE = np.uint64((1 << 28) - 1)
+# Stands for the rows of a prefix that several rows of a batch have; they know it already.
+TOLD = np.int64(-(1 << 63))
 
-_SUFFIX = "key BIGINT, digest BIGINT, place INT, offsets INT"
+_SUFFIX = "key BIGINT, row BIGINT, place INT, offsets INT"
 
 
 def anchors(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,7 +80,7 @@ def _shared_prefixes(docs: DataFrame, groups: int) -> DataFrame:
     def collected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, hashes, first = [], [], 0
-            for block in blocks(batch.column(2)):
+            for block in blocks(batch.column("text")):
                 _, at, found = anchors(block)
                 new = np.flatnonzero(np.diff(at, prepend=-1))
                 owners.append(block.text_of_word[at[new]] + first)
@@ -87,7 +89,7 @@ def _shared_prefixes(docs: DataFrame, groups: int) -> DataFrame:
             if not hashes or not sum(map(len, hashes)):
                 continue
             owners, hashes = np.concatenate(owners), np.concatenate(hashes)
-            keys, digests = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            rows = batch.column("row").to_numpy()
             order = np.lexsort((owners, hashes))
             fresh = _first_of_each(order, hashes, owners)
             order = order[fresh]
@@ -96,44 +98,40 @@ def _shared_prefixes(docs: DataFrame, groups: int) -> DataFrame:
             sizes = np.diff(np.append(starts, len(hashes)))
             # Shared within the batch: known for all its rows. One entry tells the other batches.
             own = np.repeat(sizes > 1, sizes)
-            yield _per_row(keys, digests, owners[own], hashes[own])
+            yield _per_row(rows, owners[own], hashes[own])
             part = (hashes[starts] >> np.uint64(32)).astype(np.int64) * groups >> 32
             cuts = np.searchsorted(part, np.arange(groups + 1))
-            entries = np.rec.fromarrays([hashes[starts], keys[owners[starts]], digests[owners[starts]], sizes > 1], names="hash,key,digest,known")
+            entries = np.stack([hashes[starts].view(np.int64), np.where(sizes > 1, TOLD, rows[owners[starts]])], axis=1)
             used = np.flatnonzero(np.diff(cuts))
-            yield _rows(used, np.zeros(len(used), np.int64), np.zeros(len(used), np.int64), [entries[cuts[k] : cuts[k + 1]].tobytes() for k in used])
-
-    kind = np.dtype([("hash", np.uint64), ("key", np.int64), ("digest", np.int64), ("known", bool)])
+            yield _rows(used, np.full(len(used), TOLD), [entries[cuts[k] : cuts[k + 1]].tobytes() for k in used])
 
     def compared(entries: pa.Table) -> pa.Table:
-        found = np.frombuffer(b"".join(x.as_py() for x in entries["data"]), kind)
-        order = np.argsort(found["hash"], kind="stable")
-        starts = np.flatnonzero(_first_of_each(order, found["hash"]))
+        hashes, rows = np.frombuffer(b"".join(x.as_py() for x in entries["data"]), np.int64).reshape(-1, 2).T
+        order = np.argsort(hashes, kind="stable")
+        starts = np.flatnonzero(_first_of_each(order, hashes))
         many = np.repeat(np.diff(np.append(starts, len(order))) > 1, np.diff(np.append(starts, len(order))))
         told = np.zeros(len(order), bool)
         told[order] = many
-        # A prefix that another batch has in several rows is shared by this single one as well.
-        found = found[told & ~found["known"]]
-        rows = np.unique(found[["key", "digest"]], return_inverse=True)
-        return pa.Table.from_batches([_per_row(rows[0]["key"], rows[0]["digest"], rows[1].ravel(), found["hash"])])
+        asked = told & (rows != TOLD)
+        found, owners = np.unique(rows[asked], return_inverse=True)
+        return pa.Table.from_batches([_per_row(found, owners, hashes[asked])])
 
-    schema = "part INT, key BIGINT, digest BIGINT, data BINARY"
+    schema = "part INT, row BIGINT, data BINARY"
     entries = stage(docs.mapInArrow(collected, schema), "repeat-prefixes")
     across = entries.filter("part >= 0").groupBy("part").applyInArrow(compared, schema)
-    return entries.filter("part < 0").unionByName(across).groupBy("key", "digest").agg(F.collect_list("data").alias("prefixes"))
+    return entries.filter("part < 0").unionByName(across).groupBy("row").agg(F.collect_list("data").alias("prefixes"))
 
 
-def _rows(parts, keys, digests, data) -> pa.RecordBatch:
-    arrays = [pa.array(parts, pa.int32()), pa.array(keys, pa.int64()), pa.array(digests, pa.int64()), pa.array(data, pa.binary())]
-    return pa.RecordBatch.from_arrays(arrays, ["part", "key", "digest", "data"])
+def _rows(parts, rows, data) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(rows, pa.int64()), pa.array(data, pa.binary())], ["part", "row", "data"])
 
 
-def _per_row(keys: np.ndarray, digests: np.ndarray, owners: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+def _per_row(rows: np.ndarray, owners: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(owners, kind="stable")
     owners, hashes = owners[order], hashes[order]
     starts = np.flatnonzero(_first_of_each(np.arange(len(owners)), owners))
     data = [x.tobytes() for x in np.split(hashes, starts[1:])] if len(owners) else []
-    return _rows(np.full(len(starts), -1), keys[owners[starts]], digests[owners[starts]], data)
+    return _rows(np.full(len(starts), -1), rows[owners[starts]], data)
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,14 +141,14 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     it comes without words: its windows are repeats for certain.
     """
     for batch in batches:
-        keys, digests = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        for block in blocks(batch.column(2)):
+        keys, rows = batch.column("key").to_numpy(), batch.column("row").to_numpy()
+        for block in blocks(batch.column("text")):
             starts, at, hashes = anchors(block)
             owner = block.text_of_word[at]
             shared = np.zeros(len(at), bool)
             cuts = np.searchsorted(starts, block.word_offsets)
             for k in range(len(block)):
-                known = np.frombuffer(b"".join(x.as_py() for x in batch.column(3)[block.first + k].values), np.uint64)
+                known = np.frombuffer(b"".join(x.as_py() for x in batch.column("prefixes")[block.first + k].values), np.uint64)
                 shared[cuts[k] : cuts[k + 1]] = np.isin(hashes[cuts[k] : cuts[k + 1]], known)
             starts, at, hashes, owner = starts[shared], at[shared], hashes[shared], owner[shared]
             if not len(at):
@@ -172,8 +170,8 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Equal hashes of all words around two suffixes are taken as equal words.
             settled = key > least
             data = [None if done else row.tobytes() for done, row in zip(settled, words)]
-            arrays = [pa.array(key), pa.array(digests[block.first + owner]), pa.array(at - block.word_offsets[owner], pa.int32()), pa.array(offsets, pa.int32()), pa.array(hashes.view(np.int64)), pa.array(data, pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, ["key", "digest", "place", "offsets", "prefix", "words"])
+            arrays = [pa.array(key), pa.array(rows[block.first + owner]), pa.array(at - block.word_offsets[owner], pa.int32()), pa.array(offsets, pa.int32()), pa.array(hashes.view(np.int64)), pa.array(data, pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, ["key", "row", "place", "offsets", "prefix", "words"])
 
 
 def repeated_windows(words: np.ndarray, keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -209,14 +207,14 @@ def repeated_windows(words: np.ndarray, keys: np.ndarray, offsets: np.ndarray) -
 def _marked(group: pa.Table) -> pa.Table:
     words = np.frombuffer(b"".join(x.as_py() for x in group["words"]), np.uint32).reshape(-1, AROUND)
     found = repeated_windows(words, group["key"].to_numpy(), group["offsets"].to_numpy())
-    group = group.select(["key", "digest", "place"]).append_column("offsets", pa.array(found, pa.int32()))
+    group = group.select(["key", "row", "place"]).append_column("offsets", pa.array(found, pa.int32()))
     return group.filter(pa.array(found != 0))
 
 
 def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For rows that repeat a window of a document with a smaller key: where.
 
-    Rows are told apart by ``key`` and ``digest``, a hash of the text. Each entry of
+    Rows are told apart by ``key`` and ``row``, a hash of key and text. Each entry of
     ``marks`` has the place of a suffix, counted in words, and the windows around
     it as in :func:`repeated_windows`. A null key counts as larger than all others.
     """
@@ -224,8 +222,7 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rows = docs.filter("text IS NOT NULL")
     shared = _shared_prefixes(rows, n_bytes // (20 * PREFIXES_PER_GROUP) + 1)
-    shared = shared.select(F.col("key").alias("k"), F.col("digest").alias("d"), "prefixes")
-    joined = rows.join(shared, (F.col("key") == F.col("k")) & (F.col("digest") == F.col("d"))).select("key", "digest", "text", "prefixes")
+    joined = rows.join(shared, "row").select("key", "row", "text", "prefixes")
     suffixes = stage(joined.mapInArrow(_suffixes, f"{_SUFFIX}, prefix BIGINT, words BINARY"), "repeat-suffixes")
 
     open_ones = suffixes.filter("words IS NOT NULL")
@@ -237,14 +234,15 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     longer = open_ones.join(heavy, "prefix").withColumn("k", F.explode(windows))
     window = F.substring("words", 4 * (OFFSETS - 1 - F.col("k")) + 1, F.lit(4 * WINDOW))
     longer = longer.withColumn("prefix", F.xxhash64(window)).withColumn("offsets", F.expr("shiftleft(1, k)")).drop("k")
-    columns = ["key", "digest", "place", "offsets", "words", F.pmod(F.xxhash64("prefix"), F.lit(groups)).alias("group")]
+    columns = ["key", "row", "place", "offsets", "words", F.pmod(F.xxhash64("prefix"), F.lit(groups)).alias("group")]
     grouped = light.select(columns).unionByName(longer.select(columns)).groupBy("group")
-    marks = grouped.applyInArrow(_marked, _SUFFIX).unionByName(suffixes.filter("words IS NULL").select("key", "digest", "place", "offsets"))
-    return marks.groupBy("key", "digest").agg(F.collect_list(F.struct("place", "offsets")).alias("marks"))
+    marks = grouped.applyInArrow(_marked, _SUFFIX).unionByName(suffixes.filter("words IS NULL").select("key", "row", "place", "offsets"))
+    return marks.groupBy("key", "row").agg(F.collect_list(F.struct("place", "offsets")).alias("marks"))
 
 
 def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
-    return docs.select(F.coalesce(F.col(key).cast("bigint"), F.lit((1 << 63) - 1)).alias("key"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
+    rows = docs.select(F.coalesce(F.col(key).cast("bigint"), F.lit((1 << 63) - 1)).alias("key"), F.col(text).alias("text"))
+    return rows.select("key", F.xxhash64("key", "text").alias("row"), "text")
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", keep_text: bool = True) -> DataFrame:
@@ -272,8 +270,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", kee
         kinds = [pa.int64(), pa.int64(), pa.string(), pa.string()]
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["n_words", "n_removed", "kept_sha256", "kept"])
 
-    repeats = find_repeats(docs, key, text).select(F.col("key").alias("k"), F.col("digest").alias("d"), "marks")
+    repeats = find_repeats(docs, key, text)
     rows = _identified(docs, key, text).withColumn("id", F.when(F.col("key") < (1 << 63) - 1, F.col("key")))
-    joined = rows.join(repeats, (F.col("key") == F.col("k")) & (F.col("digest") == F.col("d")), "left")
+    joined = rows.join(repeats, ["key", "row"], "left")
     found = joined.select("id", cut.asNondeterministic()("text", "marks").alias("found")).select(F.col("id").alias("key"), "found.*")
     return found if keep_text else found.drop("kept")

@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 from staffline.llm.memory import Remembered
 from staffline.llm.ordering import range_of, range_starts, running_totals
 from staffline.llm.words import utf8
-from staffline.session import stage
+from staffline.session import fresh_folder, stage
 
 MAX_BITS = 20
 STEP = 128
@@ -191,6 +191,10 @@ def binary(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def write_store(tokens: DataFrame, folder: str, key: str, ids: str) -> None:
     """Writes the ids of every row as a store under ``folder``, in ascending order of an integer key."""
     spark = tokens.sparkSession
+    # The ids are read for the counts and again for the code, but found only once.
+    scratch = fresh_folder(spark, "token-ids")
+    tokens.select(key, ids).write.option("compression", "zstd").parquet(scratch)
+    tokens = spark.read.parquet(scratch)
     lengths = code_lengths(count_ids(tokens, ids))
     spark.createDataFrame([*lengths.items()], "id BIGINT, length INT").coalesce(1).write.parquet(f"{folder}/code")
 
