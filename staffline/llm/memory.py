@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-REMEMBERED = 500_000
+REMEMBERED = 650_000
 
 
 class Remembered(dict):

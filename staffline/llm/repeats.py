@@ -6,7 +6,7 @@ so the suffixes are split by their prefixes:
 
 1. Every window is tied to one suffix that starts inside it, at the window's
    anchor: the run of ``PREFIX`` words with the least hash. Equal windows have
-   equal anchors, so about every fourth suffix is enough.
+   equal anchors, so about every fifth suffix is enough.
 2. Suffixes whose prefix only one document has are dropped.
 3. The others are sent, with the words around them, to a group for their prefix.
    A prefix with more suffixes than a task should hold is extended to the whole
@@ -33,7 +33,7 @@ from staffline.llm.words import Block, blocks, covered, mixed
 from staffline.session import stage
 
 WINDOW = 13
-PREFIX = 7
+PREFIX = 5
 OFFSETS = WINDOW - PREFIX + 1  # places that an anchor can have in its window
 AROUND = OFFSETS - 1 + WINDOW  # words kept for a suffix: those before it, then its own
 # Suffixes of one prefix that a task takes together; from there on the prefix is extended.
@@ -158,6 +158,9 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at, hashes, owner = at[new], hashes[new], owner[new]
             around = at[:, None] + np.arange(1 - OFFSETS, WINDOW)
             inside = (around >= block.word_offsets[owner][:, None]) & (around < block.word_offsets[owner + 1][:, None])
+            # Words that none of the suffix's windows holds are left out.
+            place, last, first = around - at[:, None], np.log2(offsets).astype(np.int64), np.log2(offsets & -offsets).astype(np.int64)
+            inside &= (place >= -last[:, None]) & (place < WINDOW - first[:, None])
             codes = (block.word_hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
             words = np.where(inside, codes[np.clip(around, 0, len(codes) - 1)], np.uint32(0))
 

@@ -18,6 +18,7 @@ of many documents forward together, one id at a time.
 from __future__ import annotations
 
 import hashlib
+import struct
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -62,7 +63,7 @@ class WordTokenizer:
             return self.words[word[:-1]] + self.words[word[-1:]]
         else:
             ids = self.library.encode(word.decode(), add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""
