@@ -1,7 +1,9 @@
 """Links documents whose sets of word shingles are alike, and groups what is linked.
 
-Similar sets share a token near the front of any common order; here the order is
-that of the tokens' hashes. A token that few sets have at their front is an index
+Similar sets share a token near the front of any common order; here rare tokens
+come before common ones, so what many texts have in common, such as a shared
+passage or the body of a much edited text, seldom gets to the front. Counts of
+hashed cells tell how common a token is. A token that few sets have at their front is an index
 entry by itself. For sets that start with a frequent token the prefix is extended
 until two tokens next to each other must be common to both sets with nothing
 between them, and each such pair of neighbours is an entry. Entries therefore
@@ -17,9 +19,9 @@ takes the whole sets of the few pairs that are left. Documents with equal sets a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import hashlib
+import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,42 @@ from staffline.session import stage
 
 # A token is frequent if more than this many documents have it in their prefix.
 FREQUENT = 64
+# Cells in which tokens are counted, and the parts in which the counts are added up. Every task holds a byte per cell.
+CELLS = 1 << 20
+PARTS = 64
+
+
+def commonness(docs: DataFrame, text: str, words: int) -> np.ndarray:
+    """For each cell of tokens, the bits of the number of times that all texts have them."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CELLS, np.uint32)
+        for batch in batches:
+            for block in blocks(batch.column(0), fold_case=True):
+                np.add.at(total, (block.ngrams(words)[1] % np.uint64(CELLS)).astype(np.int64), 1)
+        parts = [zlib.compress(part.tobytes(), 1) for part in np.split(total, PARTS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                total[part] = total.get(part, 0) + np.frombuffer(zlib.decompress(counts), np.uint32).astype(np.int64)
+        bits = [np.frexp(n.astype(float))[1].astype(np.uint8).tobytes() for n in total.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.int32()), pa.array(bits, pa.binary())], ["part", "counts"])
+
+    schema = "part INT, counts BINARY"
+    found = docs.select(text).mapInArrow(counted, schema).repartition(PARTS, "part").mapInArrow(added, schema).collect()
+    bits = np.zeros((PARTS, CELLS // PARTS), np.uint8)
+    for part, counts in found:
+        bits[part] = np.frombuffer(counts, np.uint8)
+    return bits.ravel()
+
+
+def rare_first(tokens: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """The tokens in order of how common they are, each with that in its upper 6 bits."""
+    common = bits[(tokens % np.uint64(CELLS)).astype(np.int64)].astype(np.uint64)
+    return np.sort((common << np.uint64(58)) | (tokens >> np.uint64(6)))
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -79,6 +117,7 @@ def least_difference(a: bytes, b: bytes) -> int:
 
 def _sets_of(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """For each row its set's size, hash (``node``), parities, and first tokens; the latter once per batch and set."""
+    bits = docs.sparkSession.sparkContext.broadcast(commonness(docs, text, words))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +129,7 @@ def _sets_of(docs: DataFrame, key: str, text: str, words: int, percent: int) ->
                 sizes.append(len(tokens))
                 nodes.append(node)
                 odd.append(parities(tokens) if new else None)
-                fronts.append(tokens[: _extended_length(len(tokens), percent)].view(np.int64) if new else None)
+                fronts.append(rare_first(tokens, bits.value)[: _extended_length(len(tokens), percent)].view(np.int64) if new else None)
             arrays = [batch.column("key"), batch.column("row"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(odd, pa.binary()), pa.array(fronts, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(arrays, ["key", "row", "n", "node", "odd", "front"])
 
