@@ -9,12 +9,14 @@ until two tokens next to each other must be common to both sets with nothing
 between them, and each such pair of neighbours is an entry. Entries therefore
 grow with the text, never with the square of a group.
 
-Sets that share an entry are compared with the entry's first set. Those that are
-alike join its group; only sets of one entry that are still in different groups
+Sets that share an entry are compared with the entry's hub: the set with the fewest
+rarer tokens, which among edited copies is the one with the fewest edits of its own,
+and so the one that most of the others are like. Those that are alike join its group; only sets of one entry that are still in different groups
 are then compared with each other, so thousands of near copies cost thousands of
 comparisons and no link between groups is missed. A comparison first looks at the
-parities of the sets, a few bytes that tell how much two sets differ at least; it
-takes the whole sets of the few pairs that are left. Documents with equal sets are one node from the start.
+parities of the sets, a few bytes that tell how much two sets differ at least: at
+``MARKS`` numbers of them while entries are joined, so that pairs too far apart are
+never made, then at all of them. It takes the whole sets of the few pairs that are left. Documents with equal sets are one node from the start.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ FREQUENT = 64
 # Cells in which tokens are counted, and the parts in which the counts are added up. Every task holds a byte per cell.
 CELLS = 1 << 20
 PARTS = 64
+# 64-bit numbers of parities that go with every index entry.
+MARKS = 4
 
 
 def commonness(docs: DataFrame, text: str, words: int) -> np.ndarray:
@@ -115,13 +119,20 @@ def least_difference(a: bytes, b: bytes) -> int:
     return int.from_bytes((np.bitwise_xor.reduce(longer, axis=0) ^ np.frombuffer(a, np.uint8)).tobytes(), "little").bit_count()
 
 
+def mark(tokens: np.ndarray) -> np.ndarray:
+    """The parities of a set over 64 * ``MARKS`` cells, as signed 64-bit numbers."""
+    cells = 64 * MARKS
+    counts = np.bincount((tokens % np.uint64(cells)).astype(np.int64), minlength=cells)
+    return np.packbits((counts & 1).astype(bool), bitorder="little").view(np.int64)
+
+
 def _sets_of(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """For each row its set's size, hash (``node``), parities, and first tokens; the latter once per batch and set."""
     bits = docs.sparkSession.sparkContext.broadcast(commonness(docs, text, words))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, odd, fronts, seen = [], [], [], [], set()
+            sizes, nodes, odd, marks, fronts, seen = [], [], [], [], [], set()
             for tokens in shingle_sets(batch.column("text"), words):
                 node = int.from_bytes(hashlib.blake2b(tokens.tobytes(), digest_size=8).digest(), "little", signed=True)
                 new = len(tokens) and node not in seen
@@ -129,11 +140,12 @@ def _sets_of(docs: DataFrame, key: str, text: str, words: int, percent: int) ->
                 sizes.append(len(tokens))
                 nodes.append(node)
                 odd.append(parities(tokens) if new else None)
+                marks.append(mark(tokens) if new else None)
                 fronts.append(rare_first(tokens, bits.value)[: _extended_length(len(tokens), percent)].view(np.int64) if new else None)
-            arrays = [batch.column("key"), batch.column("row"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(odd, pa.binary()), pa.array(fronts, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(arrays, ["key", "row", "n", "node", "odd", "front"])
+            arrays = [batch.column("key"), batch.column("row"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(odd, pa.binary()), *(pa.array(x, pa.list_(pa.int64())) for x in (marks, fronts))]
+            yield pa.RecordBatch.from_arrays(arrays, ["key", "row", "n", "node", "odd", "mark", "front"])
 
-    return _identified(docs, key, text).mapInArrow(rows, "key BIGINT, row BIGINT, n BIGINT, node BIGINT, odd BINARY, front ARRAY<BIGINT>")
+    return _identified(docs, key, text).mapInArrow(rows, "key BIGINT, row BIGINT, n BIGINT, node BIGINT, odd BINARY, mark ARRAY<BIGINT>, front ARRAY<BIGINT>")
 
 
 def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -141,24 +153,26 @@ def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _entries(rows: DataFrame, percent: int) -> DataFrame:
-    """Index entries that at least two nodes have: ``entry``, ``node``, its size ``n``, and the entry's first node ``hub``."""
-    fronts = rows.filter("front IS NOT NULL").select("node", "n", "front")
+    """Index entries that at least two nodes have: ``entry``, ``node``, its size ``n`` and ``mark``, and the entry's ``hub``."""
+    fronts = rows.filter("front IS NOT NULL").select("node", "n", "mark", "front")
     # Among so many tokens two alike sets have one in common.
     short = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    singles = fronts.select("node", "n", F.explode(F.slice("front", F.lit(1), short.cast("int"))).alias("entry"))
+    singles = fronts.select("node", "n", "mark", F.posexplode(F.slice("front", F.lit(1), short.cast("int"))).alias("at", "entry"))
     singles = stage(singles.join(_shared(singles), "entry"), "shingle-singles")
     frequent = stage(singles.filter(F.col("count") > FREQUENT).select("node").distinct(), "shingle-extended")
     extended = fronts.join(frequent, "node", "left_semi").filter(F.size("front") > 1)
     neighbours = F.transform(F.sequence(F.lit(1), F.size("front") - 1), lambda k: F.xxhash64(F.get("front", k - 1), F.get("front", k)))
-    pairs = extended.select("node", "n", F.explode(neighbours).alias("entry"))
-    columns = ["entry", "node", "n", "hub"]
+    pairs = extended.select("node", "n", "mark", F.posexplode(neighbours).alias("at", "entry"))
+    columns = ["entry", "node", "n", "mark", "hub"]
     rare = singles.filter(F.col("count") <= FREQUENT).select(columns)
     return rare.unionByName(pairs.join(_shared(pairs), "entry").select(columns))
 
 
 def _shared(entries: DataFrame) -> DataFrame:
-    found = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("count"), F.min("node").alias("hub"), F.max("node").alias("last"))
-    return found.filter("hub < last").drop("last")
+    """The entries of at least two nodes, how often each occurs, and its hub: the node that has it nearest to the front."""
+    hub = F.min(F.struct("at", "node"))["node"]
+    found = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("count"), hub.alias("hub"), F.min("node").alias("first"), F.max("node").alias("last"))
+    return found.filter("first < last").drop("first", "last")
 
 
 class _Verifier:
@@ -231,13 +245,13 @@ def group_alike(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     and has a null component if no other key is in its group.
     """
     rows = stage(_sets_of(docs, key, text, words, percent), "shingle-fronts")
-    nodes = stage(rows.filter("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.min("row").alias("row"), F.max("n").alias("n"), F.max("odd").alias("odd")), "shingle-nodes")
+    nodes = stage(rows.filter("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.min("row").alias("row"), F.max("n").alias("n"), F.max("odd").alias("odd"), F.max("mark").alias("mark")), "shingle-nodes")
     entries = stage(_entries(rows, percent).distinct(), "shingle-entries")
     verify = _Verifier(_identified(docs, key, text), nodes, words, percent)
 
-    sized = nodes.select(F.col("node").alias("a"), F.col("n").alias("m"))
-    stars = entries.filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b"), "n").distinct()
-    stars = stars.join(sized, "a").filter(_sizes_allow(percent)).select("a", "b")
+    sized = nodes.select(F.col("node").alias("a"), F.col("n").alias("m"), F.col("mark").alias("other"))
+    stars = entries.filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b"), "n", "mark").distinct()
+    stars = stars.join(sized, "a").filter(_marks_allow(percent)).select("a", "b")
     linked = stage(verify.alike(stars), "shingle-links")
     groups = stage(components(linked), "shingle-groups")
 
@@ -245,10 +259,10 @@ def group_alike(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     apart = stage(apart, "shingle-apart")
     split = apart.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     of_hub = apart.filter("node = hub").select("entry", F.col("component").alias("hub_component"))
-    others = apart.join(of_hub, "entry").filter("component != hub_component").select("entry", F.col("node").alias("a"), F.col("n").alias("m"), F.col("component").alias("own"), "hub_component")
+    others = apart.join(of_hub, "entry").filter("component != hub_component").select("entry", F.col("node").alias("a"), F.col("n").alias("m"), F.col("mark").alias("other"), F.col("component").alias("own"), "hub_component")
     members = apart.join(split.select("entry"), "entry", "left_semi").filter("node != hub")
     cross = others.join(members, "entry").filter("own != component AND (component = hub_component OR a < node)")
-    cross = cross.filter(_sizes_allow(percent)).select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+    cross = cross.filter(_marks_allow(percent)).select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
     linked = linked.unionByName(verify.alike(cross))
 
     same_key = nodes.groupBy("key").agg(F.min("node").alias("a"), F.collect_set("node").alias("all")).filter(F.col("key").isNotNull() & (F.size("all") > 1))
@@ -261,9 +275,11 @@ def group_alike(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     return found.select("key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("least", "first")).otherwise(F.col("key")).alias("component"))
 
 
-def _sizes_allow(percent: int):
-    """Whether sets of ``n`` and ``m`` tokens can be alike at all."""
-    return 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+def _marks_allow(percent: int):
+    """Whether sets of ``n`` and ``m`` tokens with the parities ``mark`` and ``other`` can be alike at all."""
+    differ = sum(F.bit_count(F.get("mark", F.lit(k)).bitwiseXOR(F.get("other", F.lit(k)))) for k in range(MARKS))
+    sizes = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+    return sizes & (differ * (100 + percent) <= (100 - percent) * (F.col("n") + F.col("m")))
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", **alike) -> DataFrame:
