@@ -3,8 +3,8 @@
 One pass classifies every line of every entity; the classified frame is
 persisted and fully materialised before any table is replaced, so a broken or
 missing input fails the job while the previous tables are still intact. Each
-entity table is then replaced with its accepted rows and every rejected line
-is appended to the reject table with its file, line number and reason.
+entity table is then replaced with its accepted rows, and the entity's rejected
+lines, with file, line number and reason, replace those of its load before.
 """
 
 from __future__ import annotations
@@ -47,7 +47,8 @@ def load_historical(
         for ent in entities:
             if ent.name in present:
                 warehouse.replace(ent.name, accepted_rows(classified, ent, keep_position=False), token)
-        warehouse.append(REJECTS, rejected_lines(classified), token)
+                rejects = rejected_lines(classified).where(F.col("entity") == ent.name)
+                warehouse.replace_load(REJECTS, rejects, f"csv-{ent.name}")
     finally:
         classified.unpersist()
     return spark.createDataFrame(summary, SUMMARY_DDL)

@@ -62,6 +62,10 @@ class Warehouse:
             .parquet(self.path(table))
         )
 
+    def replace_load(self, table: str, df: DataFrame, load_id: str) -> None:
+        """Makes ``df`` all that load ``load_id`` holds, also if it is empty; other loads stay."""
+        df.write.mode("overwrite").parquet(f"{self.path(table)}/{self.LOAD_COLUMN}={load_id}")
+
     def replace(self, table: str, df: DataFrame, load_id: str) -> None:
         """Makes ``df`` the whole table, dropping every earlier load.
 
