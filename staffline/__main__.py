@@ -2,9 +2,11 @@
 
     python -m staffline hires_by_quarter /data/hiring
     python -m staffline load_historical /data/hiring --output /reports/load_summary
+    python -m staffline load_historical_files /landing --warehouse /warehouse
     python -m staffline --list
 
-Without ``--output`` the result is printed; with it, the result is written
+Loads and ingests write their tables to the ``--warehouse`` folder, or to a new
+folder under the checkpoint folder if none is given. Without ``--output`` the result is printed; with it, the result is written
 there as Parquet (replacing what the folder held).
 """
 
@@ -35,7 +37,8 @@ def main(argv: list[str] | None = None) -> None:
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="staffline", description="Run a staffline job.")
     parser.add_argument("job", nargs="?", choices=sorted(jobs))
-    parser.add_argument("source_dir", nargs="?", help="folder holding <table>.parquet source tables")
+    parser.add_argument("source_dir", nargs="?", help="folder holding <table>.parquet source tables, or <entity>/*.csv for load_historical_files")
+    parser.add_argument("--warehouse", help="folder of the tables that a load or ingest writes")
     parser.add_argument("--output", help="write the result here as Parquet instead of printing it")
     parser.add_argument("--rows", type=int, default=50, help="rows to print when no output is given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -45,8 +48,13 @@ def main(argv: list[str] | None = None) -> None:
         return
     if not args.source_dir:
         parser.error("source_dir is required")
+    options = {}
+    if args.warehouse:
+        if "warehouse_root" not in inspect.signature(jobs[args.job]).parameters:
+            parser.error(f"{args.job} writes no tables")
+        options["warehouse_root"] = args.warehouse
     spark = SparkSession.builder.appName(f"staffline-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.source_dir)
+    result = jobs[args.job](spark, args.source_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -264,8 +264,8 @@ def reject_count(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.reject_count(landing.classify_lines(_lines(spark, source_dir)))
 
 
-def load_historical_files(spark: SparkSession, landing_root: str, warehouse_root: str) -> DataFrame:
-    """Loads CSV landing files laid out as ``<landing_root>/<entity>/*.csv``; returns the per-entity summary."""
+def load_historical_files(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Loads CSV landing files laid out as ``<source_dir>/<entity>/*.csv``; returns the per-entity summary."""
     from staffline.sources.landing_files import read_landing_files
 
-    return loads.load_historical(spark, read_landing_files(spark, landing_root), Warehouse(spark, warehouse_root))
+    return loads.load_historical(spark, read_landing_files(spark, source_dir), _warehouse(spark, warehouse_root))
