@@ -3,6 +3,7 @@
 A site's template shows up as element subtrees that recur on many of its pages.
 Each page's containers are hashed, Spark counts the hashes per host, and subtrees
 found on a large share of a host's pages are deleted before the text is read.
+Pages with the same text count once, so copies of a page keep theirs.
 Elements that HTML or their class names mark as something other than the article
 are left out as well, which also covers hosts with few pages.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from staffline.llm.words import mixed
 
-# A subtree belongs to the template from this share of a host's pages, and this many of them.
+# A subtree belongs to the template from this share of a host's pages with different texts, and this many of them.
 TEMPLATE_SHARE = 0.05
 TEMPLATE_PAGES = 5
 
@@ -124,6 +125,13 @@ def hash_of(source: str) -> int:
     return int(mixed(mixed(cells ^ at).sum(keepdims=True) + np.uint64(len(source)))[0].astype(np.int64))
 
 
+def of_article(pieces: list[tuple[int, bool, str]]) -> list[tuple[int, bool, str]]:
+    """The pieces inside the article, or all of them if none there has text."""
+    if any(article for _, article, piece in pieces if not piece.isspace()):
+        return [p for p in pieces if p[1]]
+    return pieces
+
+
 def main_text(page: str, template: set[int]) -> str:
     """The article's text; without an ``article`` or ``main`` element, all text that is not beside it.
 
@@ -131,10 +139,8 @@ def main_text(page: str, template: set[int]) -> str:
     """
     containers, pieces = parse(page)
     dropped = sorted((start, end) for start, end, code, _ in containers if code in template)
-    if any(article for _, article, piece in pieces if not piece.isspace()):
-        pieces = [p for p in pieces if p[1]]
     out, k = [], 0
-    for at, _, piece in pieces:
+    for at, _, piece in of_article(pieces):
         while k < len(dropped) and dropped[k][1] <= at:
             k += 1
         if k == len(dropped) or at < dropped[k][0]:
@@ -146,22 +152,25 @@ def host_templates(pages: DataFrame) -> DataFrame:
     """Per host, the hashes of subtrees on at least ``TEMPLATE_SHARE`` of its pages.
 
     A host has at most ``1 / TEMPLATE_SHARE`` times as many as a page has
-    containers. A container that holds the article never belongs to a template:
-    copies of an article on one host are content.
+    containers. Copies of an article on one host are content: pages whose texts
+    are equal count as one, whatever surrounds the text, and a container that
+    holds the article never belongs to a template.
     """
 
-    @F.arrow_udf("ARRAY<BIGINT>")
+    @F.arrow_udf("content BIGINT, codes ARRAY<BIGINT>")
     def hashed(sources: pa.Array) -> pa.Array:
         rows = []
         for source in sources:
             containers, pieces = parse(source.as_py() or "")
             whole = [at for at, article, piece in pieces if article and not piece.isspace()]
             holds = lambda start, end, article: not article and whole and start <= whole[0] < end
-            rows.append(list({code for start, end, code, article in containers if not holds(start, end, article)}))
-        return pa.array(rows, pa.list_(pa.int64()))
+            content = hash_of(" ".join("".join(piece for _, _, piece in of_article(pieces)).split()))
+            rows.append({"content": content, "codes": list({code for start, end, code, article in containers if not holds(start, end, article)})})
+        return pa.array(rows, pa.struct([("content", pa.int64()), ("codes", pa.list_(pa.int64()))]))
 
-    found = pages.select("host", hashed("html").alias("codes"))
-    counted = found.select("host", F.explode(F.array_append("codes", F.lit(None).cast("bigint"))).alias("code")).groupBy("host", "code").agg(F.count(F.lit(1)).alias("n"))
+    found = pages.select("host", hashed("html").alias("found")).select("host", "found.*")
+    found = found.select("host", "content", F.explode(F.array_append("codes", F.lit(None).cast("bigint"))).alias("code")).distinct()
+    counted = found.groupBy("host", "code").agg(F.count(F.lit(1)).alias("n"))
     totals = counted.filter("code IS NULL").select(F.col("host").alias("of"), F.col("n").alias("pages"))
     recurring = counted.filter(F.col("code").isNotNull() & (F.col("n") >= TEMPLATE_PAGES)).join(totals, F.col("host").eqNullSafe(F.col("of")))
     return recurring.filter(F.col("n") >= F.col("pages") * TEMPLATE_SHARE).groupBy(F.col("host").alias("of")).agg(F.collect_list("code").alias("template"))
