@@ -114,9 +114,9 @@ def by_name(text: str) -> list[Span]:
 
 
 def secrets(text: str) -> list[Span]:
-    """All findings in order of place, then kind; a literal that a pattern covers already is not repeated."""
+    """All findings in order of place, then kind; a literal that a pattern covers whole is not repeated."""
     found = by_form(text)
-    new = {s for s in by_name(text) if not any(b.start < s.end and s.start < b.end for b in found)}
+    new = {s for s in by_name(text) if not any(b.start <= s.start and s.end <= b.end for b in found)}
     return sorted([*found, *new], key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 
