@@ -42,6 +42,11 @@ _LITERAL = r""""(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|`[^`\n]*`"""
 _TARGET = re.compile(rf"""(?:({_NAME})|["']({_NAME})["'])\]?[ \t]*$""")
 _TAG = re.compile(rf"<({_NAME})>([^<>\n]+)</\1>")
 _VALUE = re.compile(rf"[ \t]*(?:({_LITERAL})|([^\s,;\"'`(){{}}\[\]<>]+))")
+_TYPE_NAME = r"[&*]*(?:'\w+[ \t]+)?[A-Za-z_][\w.]{0,99}(?:\[[^\n=]{0,99}?\]|<[^\n=]{0,99}?>)*[?!]?"
+# A type after a name and a colon, up to the equals sign that gives the name its value.
+_TYPE = re.compile(rf"[ \t]*({_TYPE_NAME}(?:[ \t]*\|[ \t]*{_TYPE_NAME}){{0,9}})(?:[ \t]+(?==(?![=>]))|(?==(?:{_LITERAL})))")
+# Statements whose colon starts a block.
+_BLOCK = re.compile(r"[ \t]*(?:if|elif|else|for|while|with|try|except|finally|case|default|class)\b")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A name is looked for in this many characters before its operator.
 NAME_REACH = 200
@@ -67,18 +72,30 @@ def assignments(text: str) -> Iterator[tuple[str, str, int, int, bool]]:
     """Each assigned name with its value, where the value stands, and whether it is quoted.
 
     Reads ``name = value``, ``name: value``, ``"name": value``, ``name := value``,
-    ``name => value``, ``object["name"] = value`` and ``<name>value</name>``.
-    Quoted parts joined by ``+`` are values of the same name.
+    ``name => value``, ``name: type = value``, ``object["name"] = value`` and
+    ``<name>value</name>``. Quoted parts joined by ``+`` are values of the same name.
     """
+    line, declared = 0, (-1, "")  # where the line starts; where the value of a name with a type is assigned, and the name
     for m in re.finditer(r":=|=>|[:=](?![=:])", text):
         if text[m.start() - 1 : m.start()] in ("=", "!", "<", ">"):
             continue
         target = _TARGET.search(text[max(0, m.start() - NAME_REACH) : m.start()])
+        if not target:
+            continue
+        name = target[1] or target[2]
+        if m[0] == ":" and (of_type := _TYPE.match(text, m.end())):
+            line = max(line, text.rfind("\n", line, m.start()) + 1)
+            # In "step: password = ..." the word after the colon is a name itself.
+            if not _BLOCK.match(text, line) and sensitivity(of_type[1]) <= sensitivity(name):
+                declared = of_type.end(), name
+                continue
+        if m.start() == declared[0]:
+            name = declared[1]
         value = _VALUE.match(text, m.end())
-        while target and value:
+        while value:
             quoted = value[1] is not None
             start, end = value.span(1) if quoted else value.span(2)
-            yield target[1] or target[2], text[start + quoted : end - quoted], start + quoted, end - quoted, quoted
+            yield name, text[start + quoted : end - quoted], start + quoted, end - quoted, quoted
             more = re.compile(r"[ \t]*\+").match(text, end) if quoted else None
             value = _VALUE.match(text, more.end()) if more else None
     if "</" in text:
@@ -101,9 +118,10 @@ def by_name(text: str) -> list[Span]:
     constants: dict[str, tuple[str, int, int]] = {}
     found = []
     for name, value, start, end, quoted in assignments(text):
-        if not quoted and value in constants:
+        followed = not quoted and value in constants
+        if followed:
             value, start, end = constants[value]
-        elif quoted or name not in constants:
+        if quoted or followed or name not in constants:
             constants[name] = value, start, end
         if len(value) < MIN_LENGTH or any(c.isspace() for c in value) or PLACEHOLDER.fullmatch(value):
             continue
