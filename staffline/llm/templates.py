@@ -2,8 +2,8 @@
 
 A site's template shows up as element subtrees that recur on many of its pages.
 Each page's containers are hashed, Spark counts the hashes per host, and subtrees
-found on a large share of a host's pages are deleted before the text is read.
-Pages with the same text count once, so copies of a page keep theirs.
+found on several of a host's pages are deleted before the text is read. Pages with
+the same text count once, so copies of a page keep theirs.
 Elements that HTML or their class names mark as something other than the article
 are left out as well, which also covers hosts with few pages.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffline.llm.words import mixed
+from staffline.session import stage
 
-# A subtree belongs to the template from this share of a host's pages with different texts, and this many of them.
-TEMPLATE_SHARE = 0.05
+# A subtree belongs to the template from this many of a host's pages with different texts, however many the host has.
 TEMPLATE_PAGES = 5
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
@@ -148,32 +149,38 @@ def main_text(page: str, template: set[int]) -> str:
     return " ".join(html.unescape("".join(out)).split())
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """Per host, the hashes of subtrees on at least ``TEMPLATE_SHARE`` of its pages.
+def page_templates(pages: DataFrame) -> DataFrame:
+    """For each ``host`` and ``page``, the hashes of its subtrees that are on at least ``TEMPLATE_PAGES`` of the host's pages.
 
-    A host has at most ``1 / TEMPLATE_SHARE`` times as many as a page has
-    containers. Copies of an article on one host are content: pages whose texts
-    are equal count as one, whatever surrounds the text, and a container that
-    holds the article never belongs to a template.
+    Only subtrees with some of the page's text are listed, and only pages that
+    have any. Copies of an article on one host are content: pages whose texts are
+    equal count as one, whatever surrounds the text, and a container that holds
+    the article never belongs to a template.
     """
 
-    @F.arrow_udf("content BIGINT, codes ARRAY<BIGINT>")
+    @F.arrow_udf("content BIGINT, containers ARRAY<STRUCT<code: BIGINT, has_text: BOOLEAN>>")
     def hashed(sources: pa.Array) -> pa.Array:
         rows = []
         for source in sources:
             containers, pieces = parse(source.as_py() or "")
             whole = [at for at, article, piece in pieces if article and not piece.isspace()]
-            holds = lambda start, end, article: not article and whole and start <= whole[0] < end
-            content = hash_of(" ".join("".join(piece for _, _, piece in of_article(pieces)).split()))
-            rows.append({"content": content, "codes": list({code for start, end, code, article in containers if not holds(start, end, article)})})
-        return pa.array(rows, pa.struct([("content", pa.int64()), ("codes", pa.list_(pa.int64()))]))
-
-    found = pages.select("host", hashed("html").alias("found")).select("host", "found.*")
-    found = found.select("host", "content", F.explode(F.array_append("codes", F.lit(None).cast("bigint"))).alias("code")).distinct()
-    counted = found.groupBy("host", "code").agg(F.count(F.lit(1)).alias("n"))
-    totals = counted.filter("code IS NULL").select(F.col("host").alias("of"), F.col("n").alias("pages"))
-    recurring = counted.filter(F.col("code").isNotNull() & (F.col("n") >= TEMPLATE_PAGES)).join(totals, F.col("host").eqNullSafe(F.col("of")))
-    return recurring.filter(F.col("n") >= F.col("pages") * TEMPLATE_SHARE).groupBy(F.col("host").alias("of")).agg(F.collect_list("code").alias("template"))
+            pieces = of_article(pieces)
+            places = [at for at, _, piece in pieces if not piece.isspace()]
+            found = set()
+            for start, end, code, article in containers:
+                if article or not whole or not start <= whole[0] < end:
+                    k = bisect_left(places, start)
+                    found.add((code, k < len(places) and places[k] < end))
+            content = hash_of(" ".join("".join(piece for _, _, piece in pieces).split()))
+            rows.append({"content": content, "containers": [{"code": code, "has_text": has_text} for code, has_text in found]})
+        kind = pa.struct([("code", pa.int64()), ("has_text", pa.bool_())])
+        return pa.array(rows, pa.struct([("content", pa.int64()), ("containers", pa.list_(kind))]))
+
+    found = pages.select("host", "page", hashed("html").alias("found")).select("host", "page", "found.content", F.inline("found.containers"))
+    found = stage(found, "page-containers")
+    different = found.select("host", "code", "content").distinct()
+    recurring = different.groupBy("host", "code").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= TEMPLATE_PAGES)
+    return found.filter("has_text").join(recurring, ["host", "code"]).groupBy("host", "page").agg(F.collect_set("code").alias("template"))
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", source: str = "html") -> DataFrame:
@@ -183,13 +190,17 @@ def extract_main_text(pages: DataFrame, url: str = "url", source: str = "html")
     one site. Repeated pages each get their text.
     """
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    hosts = host_templates(pages.select(host.alias("host"), F.col(source).alias("html")))
+    page = F.xxhash64(source)
+    # Staged, so that its size is known: while few pages have a template in their text, the pages need not be shuffled.
+    found = stage(page_templates(pages.select(host.alias("host"), page.alias("page"), F.col(source).alias("html"))), "page-templates")
+    found = found.select(F.struct("host", "page").alias("of"), "template")
 
     @F.arrow_udf("STRING")
     def extracted(sources: pa.Array, templates: pa.Array) -> pa.Array:
         return pa.array([main_text(s.as_py() or "", set(t.as_py() or ())) for s, t in zip(sources, templates)], pa.string())
 
-    rows = pages.select(F.struct("*").alias("row"), host.alias("host")).join(hosts, F.col("host") == F.col("of"), "left")
+    rows = pages.select(F.struct("*").alias("row"), F.struct(host.alias("host"), page.alias("page")).alias("at"))
+    rows = rows.join(found, F.col("at") == F.col("of"), "left")
     rows = rows.select("row", extracted.asNondeterministic()(F.col(f"row.{source}"), "template").alias("text"))
     kept = [F.col(f"row.`{c}`") for c in pages.columns if c not in ("text", "n_chars")]
     return rows.select(*kept, "text", F.length("text").cast("bigint").alias("n_chars"))
