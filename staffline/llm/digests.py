@@ -5,7 +5,9 @@ much the same; the rarer a window's entropy is in the corpus, the more telling t
 window. A window that is the rarest among its neighbours often enough becomes a
 feature. Features go into Bloom filters of ``FILTER_BITS`` bits, a new filter
 starting after every ``FEATURES`` of them, so long texts have longer fingerprints
-and still compare part by part.
+and still compare part by part. Short texts have too few such windows, so all of
+their shorter windows are features. Texts somewhat longer have both kinds, and so
+compare with either side.
 """
 
 from __future__ import annotations
@@ -31,7 +33,9 @@ FILTER_BITS = 2048
 FEATURES = 128
 HASHES = 5
 PART_BYTES = 48_000
+# Texts under SHORT bytes have short windows as features, and those under BOTH bytes have them as well.
 SHORT = 256
+BOTH = 4 * SHORT
 SHORT_WINDOW = 8
 # Texts are fingerprinted together up to about this size.
 BLOCK_BYTES = 1 << 20
@@ -68,17 +72,19 @@ def ranked_windows(data: np.ndarray, rank: np.ndarray) -> np.ndarray:
     return rank[np.concatenate(parts)] if parts else np.zeros(0, np.int64)
 
 
-def features(texts: list[bytes], rank: np.ndarray) -> list[np.ndarray]:
-    """Hashes of each text's distinct chosen windows, in text order.
+def features(texts: list[bytes], rank: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of each text's distinct chosen windows and of its distinct short windows, in text order.
 
     A window is chosen if it ranks lowest, leftmost of equals, in at least
-    ``WINS`` runs of neighbours. In a text of under ``SHORT`` bytes every stretch
-    of ``SHORT_WINDOW`` bytes is chosen, and all of it if it is shorter still.
+    ``WINS`` runs of neighbours; texts of under ``SHORT`` bytes have none. Short
+    windows are all stretches of ``SHORT_WINDOW`` bytes in a text of under ``BOTH``
+    bytes, and all of it if it is shorter still.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts], np.int64)
     ends = np.cumsum(sizes)
     end_of, short = np.repeat(ends, sizes), np.repeat(sizes < SHORT, sizes)
+    starts = np.append(True, end_of[1:] != end_of[:-1]) if len(data) else np.zeros(0, bool)
 
     low = ranked_windows(data, rank) << 32
     low |= np.arange(len(low))
@@ -90,23 +96,24 @@ def features(texts: list[bytes], rank: np.ndarray) -> list[np.ndarray]:
     whole = (runs + NEIGHBOURS + WINDOW - 1 <= end_of[: len(low)]) & ~short[: len(low)] if size == NEIGHBOURS else np.zeros(len(low), bool)
     chosen = np.flatnonzero(np.bincount(low[whole] & 0xFFFFFFFF) >= WINS)
 
-    small = np.flatnonzero(short)
-    small = small[(small + SHORT_WINDOW <= end_of[small]) | (np.append(True, end_of[1:] != end_of[:-1])[small] if len(data) else True)]
-    at = np.concatenate([chosen, small])
-    stops = np.concatenate([chosen + WINDOW, np.minimum(small + SHORT_WINDOW, end_of[small])])
-    order = np.argsort(at, kind="stable")
-    at, stops = at[order], stops[order]
+    small = np.flatnonzero(np.repeat(sizes < BOTH, sizes))
+    small = small[(small + SHORT_WINDOW <= end_of[small]) | starts[small]]
 
     prefix = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUES[data] * powers(_BASE, len(data)), out=prefix[1:])
-    hashes = mixed((prefix[stops] - prefix[at]) * powers(_INVERSE, len(data) + 1)[at])
-    owner = np.searchsorted(ends, at, "right")
-    _, later = repeated(mixed(hashes + owner.astype(np.uint64) * np.uint64(_BASE)))
-    return np.split(hashes[~later], np.searchsorted(owner[~later], np.arange(1, len(texts))))
+    shifts = powers(_INVERSE, len(data) + 1)
+
+    def distinct(at: np.ndarray, size: int) -> list[np.ndarray]:
+        hashes = mixed((prefix[np.minimum(at + size, end_of[at])] - prefix[at]) * shifts[at])
+        owner = np.searchsorted(ends, at, "right")
+        _, later = repeated(mixed(hashes + owner.astype(np.uint64) * np.uint64(_BASE)))
+        return np.split(hashes[~later], np.searchsorted(owner[~later], np.arange(1, len(texts))))
+
+    return list(zip(distinct(chosen, WINDOW), distinct(small, SHORT_WINDOW)))
 
 
 def filters(hashes: np.ndarray) -> np.ndarray:
-    """The chain of Bloom filters for a text's features, one row of bytes each."""
+    """The chain of Bloom filters for features of one kind, one row of bytes each."""
     chain = np.zeros((-(-len(hashes) // FEATURES), FILTER_BITS), bool)
     at = np.arange(len(hashes)) // FEATURES
     for k in range(HASHES):
@@ -114,6 +121,21 @@ def filters(hashes: np.ndarray) -> np.ndarray:
     return np.packbits(chain, axis=1)
 
 
+def chain_of(chosen: np.ndarray, short: np.ndarray) -> np.ndarray:
+    """The filters of a text's chosen windows, then, after an empty filter, those of its short windows if it has any."""
+    if not len(short):
+        return filters(chosen)
+    return np.concatenate([filters(chosen), np.zeros((1, FILTER_BITS // 8), np.uint8), filters(short)])
+
+
+def kinds(chain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The filters of chosen windows and those of short ones."""
+    for k in range(min(2, len(chain))):  # a text with short windows has one filter of chosen ones at most
+        if not chain[k].any():
+            return chain[:k], chain[k + 1 :]
+    return chain, chain[:0]
+
+
 _BITS = np.array([bin(b).count("1") for b in range(256)], np.uint16)
 
 
@@ -122,11 +144,16 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
     Each filter of the shorter chain takes its best match in the other. A match
     counts the common bits beyond those that filters of unrelated texts share,
-    relative to the most possible. Two empty texts are alike; an empty text is
-    like no other.
+    relative to the most possible. Texts compare by their chosen windows if both
+    have some, else by their short ones; without a kind in common, one is several
+    times as long as the other. Two empty texts are alike; an empty text is like
+    no other.
     """
     if not len(a) or not len(b):
         return float(len(a) == len(b))
+    a, b = next(((x, y) for x, y in zip(kinds(a), kinds(b)) if len(x) and len(y)), (a[:0], b[:0]))
+    if not len(a):
+        return 0.0
     a, b = sorted((a, b), key=lambda x: (len(x), x.tobytes()))
     ones_a, ones_b = _BITS[a].sum(1, dtype=np.int64), _BITS[b].sum(1, dtype=np.int64)
     total = 0.0
@@ -166,7 +193,7 @@ def rarity(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 def fingerprints(texts: list[str], rank: np.ndarray) -> list[np.ndarray]:
     """The chain of filters for each text; equal texts have equal chains."""
-    return [filters(found) for found in features([t.encode() for t in texts], rank)] if texts else []
+    return [chain_of(*found) for found in features([t.encode() for t in texts], rank)] if texts else []
 
 
 SCHEMA = "key BIGINT, n_chars BIGINT, edited_sha256 STRING, fingerprint STRING, edited_fingerprint STRING, near_edited DOUBLE, near_next DOUBLE"
