@@ -34,6 +34,7 @@ FEATURES = 128
 HASHES = 5
 PART_BYTES = 48_000
 # Texts under SHORT bytes have short windows as features, and those under BOTH bytes have them as well.
+# So do longer ones in which no window stands out.
 SHORT = 256
 BOTH = 4 * SHORT
 SHORT_WINDOW = 8
@@ -78,7 +79,7 @@ def features(texts: list[bytes], rank: np.ndarray) -> list[tuple[np.ndarray, np.
     A window is chosen if it ranks lowest, leftmost of equals, in at least
     ``WINS`` runs of neighbours; texts of under ``SHORT`` bytes have none. Short
     windows are all stretches of ``SHORT_WINDOW`` bytes in a text of under ``BOTH``
-    bytes, and all of it if it is shorter still.
+    bytes or without chosen windows, and all of it if it is shorter still.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts], np.int64)
@@ -96,7 +97,8 @@ def features(texts: list[bytes], rank: np.ndarray) -> list[tuple[np.ndarray, np.
     whole = (runs + NEIGHBOURS + WINDOW - 1 <= end_of[: len(low)]) & ~short[: len(low)] if size == NEIGHBOURS else np.zeros(len(low), bool)
     chosen = np.flatnonzero(np.bincount(low[whole] & 0xFFFFFFFF) >= WINS)
 
-    small = np.flatnonzero(np.repeat(sizes < BOTH, sizes))
+    plain = np.bincount(np.searchsorted(ends, chosen, "right"), minlength=len(texts)) == 0
+    small = np.flatnonzero(np.repeat(plain | (sizes < BOTH), sizes))
     small = small[(small + SHORT_WINDOW <= end_of[small]) | starts[small]]
 
     prefix = np.zeros(len(data) + 1, np.uint64)
