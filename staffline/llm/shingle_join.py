@@ -244,6 +244,11 @@ def group_alike(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     with equal keys are taken as one document. A null key is linked by its text,
     and has a null component if no other key is in its group.
     """
+    return _grouped(docs, words, percent, key, text).drop("row")
+
+
+def _grouped(docs: DataFrame, words: int, percent: int, key: str, text: str) -> DataFrame:
+    """As ``group_alike``, with the hash ``row`` of each row's key and text."""
     rows = stage(_sets_of(docs, key, text, words, percent), "shingle-fronts")
     nodes = stage(rows.filter("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.min("row").alias("row"), F.max("n").alias("n"), F.max("odd").alias("odd"), F.max("mark").alias("mark")), "shingle-nodes")
     entries = stage(_entries(rows, percent).distinct(), "shingle-entries")
@@ -271,8 +276,8 @@ def group_alike(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     least = groups.groupBy("component").agg(F.min("key").alias("least"))
     groups = groups.join(least, "component").select("node", "least")
     firsts = nodes.select("node", F.col("key").alias("first"))
-    found = rows.select("key", "n", "node").join(firsts, "node", "left").join(groups, "node", "left")
-    return found.select("key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("least", "first")).otherwise(F.col("key")).alias("component"))
+    found = rows.select("key", "row", "n", "node").join(firsts, "node", "left").join(groups, "node", "left")
+    return found.select("key", "row", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("least", "first")).otherwise(F.col("key")).alias("component"))
 
 
 def _marks_allow(percent: int):
@@ -282,12 +287,14 @@ def _marks_allow(percent: int):
     return sizes & (differ * (100 + percent) <= (100 - percent) * (F.col("n") + F.col("m")))
 
 
-def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", **alike) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group, the one with the smallest key, with its own columns.
 
-    Rows with equal keys are one document and stay together; a null key stays if
-    its group has no other.
+    Rows with equal keys are one document and stay together; a row with a null key
+    is known by its text, and stays if its group has no other key.
     """
-    groups = group_alike(docs, key=key, text=text, **alike)
-    kept = groups.filter(F.col("key").eqNullSafe(F.col("component"))).select(F.col("key").alias("__key")).distinct()
-    return docs.join(kept, docs[key].cast("bigint").eqNullSafe(F.col("__key")), "left_semi")
+    groups = _grouped(docs, words, percent, key, text)
+    of_null = F.when(F.col("key").isNull(), F.col("row"))
+    kept = groups.filter(F.col("key").eqNullSafe(F.col("component"))).select(F.col("key").alias("__key"), of_null.alias("__row")).distinct()
+    row = F.when(docs[key].isNull(), F.xxhash64(docs[key], docs[text]))
+    return docs.join(kept, docs[key].cast("bigint").eqNullSafe(F.col("__key")) & row.eqNullSafe(F.col("__row")), "left_semi")
