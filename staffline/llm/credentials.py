@@ -39,7 +39,8 @@ PLACEHOLDER = re.compile(r"[$%{<\[(].*|x+|\*+|\.+|(your|my|change|example|none|n
 
 _NAME = r"[\w$][\w$.\-]*"
 _LITERAL = r""""(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|`[^`\n]*`"""
-_TARGET = re.compile(rf"""(?:({_NAME})|["']({_NAME})["'])\]?[ \t]*$""")
+# The name before an operator, in reversed text.
+_TARGET = re.compile(r"""[ \t]*\]?(?:["']([\w$.\-]*[\w$])["']|([\w$.\-]*[\w$]))""")
 _TAG = re.compile(rf"<({_NAME})>([^<>\n]+)</\1>")
 _VALUE = re.compile(rf"[ \t]*(?:({_LITERAL})|([^\s,;\"'`(){{}}\[\]<>]+))")
 _TYPE_NAME = r"[&*]*(?:'\w+[ \t]+)?[A-Za-z_][\w.]{0,99}(?:\[[^\n=]{0,99}?\]|<[^\n=]{0,99}?>)*[?!]?"
@@ -48,8 +49,6 @@ _TYPE = re.compile(rf"[ \t]*({_TYPE_NAME}(?:[ \t]*\|[ \t]*{_TYPE_NAME}){{0,9}})(
 # Statements whose colon starts a block.
 _BLOCK = re.compile(r"[ \t]*(?:if|elif|else|for|while|with|try|except|finally|case|default|class)\b")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A name is looked for in this many characters before its operator.
-NAME_REACH = 200
 
 
 class Span(NamedTuple):
@@ -75,14 +74,15 @@ def assignments(text: str) -> Iterator[tuple[str, str, int, int, bool]]:
     ``name => value``, ``name: type = value``, ``object["name"] = value`` and
     ``<name>value</name>``. Quoted parts joined by ``+`` are values of the same name.
     """
+    back = text[::-1]
     line, declared = 0, (-1, "")  # where the line starts; where the value of a name with a type is assigned, and the name
     for m in re.finditer(r":=|=>|[:=](?![=:])", text):
         if text[m.start() - 1 : m.start()] in ("=", "!", "<", ">"):
             continue
-        target = _TARGET.search(text[max(0, m.start() - NAME_REACH) : m.start()])
+        target = _TARGET.match(back, len(text) - m.start())
         if not target:
             continue
-        name = target[1] or target[2]
+        name = (target[1] or target[2])[::-1]
         if m[0] == ":" and (of_type := _TYPE.match(text, m.end())):
             line = max(line, text.rfind("\n", line, m.start()) + 1)
             # In "step: password = ..." the word after the colon is a name itself.
