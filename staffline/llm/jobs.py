@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staffline.llm.credentials import scan
 from staffline.llm.digests import compare_with_edits
+from staffline.llm.licenses import license_summary, scan_licenses
 from staffline.llm.mixing import mix, word_count
 from staffline.llm.pieces import encode_pieces
 from staffline.llm.repeats import remove_repeats
@@ -89,3 +90,8 @@ def document_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | N
     """Every document's SentencePiece ids and the text that they decode to, as digests."""
     found = encode_pieces("text", vocabulary("piece_bpe_32k.model", tokenizer_dir), keep_ids=False)
     return documents(spark, source_dir).select("doc_id", found.alias("found")).select("doc_id", "found.n_tokens", "found.ids_sha256", "found.decoded_sha256")
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licence phrases and notices in every document."""
+    return license_summary(scan_licenses(documents(spark, source_dir))).withColumnRenamed("key", "doc_id")

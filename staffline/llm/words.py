@@ -52,6 +52,9 @@ def mixed(h: np.ndarray) -> np.ndarray:
 class Block:
     """Texts ``first`` to ``first + len(block) - 1`` of an Arrow array."""
 
+    # For each byte, whether it separates words; a kind of block with other words has its own.
+    separator = _SEPARATOR
+
     first: int
     data: np.ndarray
     offsets: np.ndarray
@@ -63,7 +66,7 @@ class Block:
     @cached_property
     def inside(self) -> np.ndarray:
         """For each byte, whether it belongs to a word."""
-        return ~_SEPARATOR[self.data]
+        return ~self.separator[self.data]
 
     @cached_property
     def _bounds(self) -> tuple[np.ndarray, np.ndarray]:
@@ -153,8 +156,8 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
-def blocks(texts: pa.Array, fold_case: bool = False, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cuts an Arrow string array into blocks; ``fold_case`` hashes A-Z as a-z."""
+def blocks(texts: pa.Array, fold_case: bool = False, block_bytes: int = BLOCK_BYTES, kind: type[Block] = Block) -> Iterator[Block]:
+    """Cuts an Arrow string array into blocks of a kind; ``fold_case`` hashes A-Z as a-z."""
     if not len(texts):
         return
     data, offsets = utf8(texts)
@@ -162,7 +165,7 @@ def blocks(texts: pa.Array, fold_case: bool = False, block_bytes: int = BLOCK_BY
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1
         last = min(max(last, first + 1), len(texts))
-        yield Block(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], fold_case)
+        yield kind(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], fold_case)
         first = last
 
 
