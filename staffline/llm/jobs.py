@@ -12,6 +12,7 @@ from staffline.llm.digests import compare_with_edits
 from staffline.llm.licenses import license_summary, scan_licenses
 from staffline.llm.mixing import mix, word_count
 from staffline.llm.pieces import encode_pieces
+from staffline.llm.prefix_trie import conversation_turns, prefix_trie
 from staffline.llm.repeats import remove_repeats
 from staffline.llm.repetition import repetition
 from staffline.llm.sharding import shard_documents as shard
@@ -95,3 +96,8 @@ def document_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | N
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The licence phrases and notices in every document."""
     return license_summary(scan_licenses(documents(spark, source_dir))).withColumnRenamed("key", "doc_id")
+
+
+def conversation_prefixes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trie of all conversations' openings, a row for each distinct sequence of first turns."""
+    return prefix_trie(conversation_turns(spark.read.parquet(f"{source_dir}/conversations.parquet")))
