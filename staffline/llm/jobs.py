@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffline.llm.collocations import collocations
 from staffline.llm.credentials import scan
 from staffline.llm.digests import compare_with_edits
 from staffline.llm.licenses import license_summary, scan_licenses
@@ -101,3 +102,8 @@ def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
 def conversation_prefixes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The trie of all conversations' openings, a row for each distinct sequence of first turns."""
     return prefix_trie(conversation_turns(spark.read.parquet(f"{source_dir}/conversations.parquet")))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases."""
+    return collocations(documents(spark, source_dir))
