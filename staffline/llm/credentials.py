@@ -35,7 +35,7 @@ SENSITIVE = {
 SCORE = 5.0
 MIN_LENGTH = 6
 # Ways to write that a value is to be filled in.
-PLACEHOLDER = re.compile(r"[$%{<\[(].*|x+|\*+|\.+|(your|my|change|example|none|null|true|false|todo|dummy|test|redacted)([_-]?\w*)*", re.I)
+PLACEHOLDER = re.compile(r"[$%{<\[(].*|x+|\*+|\.+|(your|my|change|example|none|null|true|false|todo|dummy|test|redacted)[\w-]*", re.I)
 
 _NAME = r"[\w$][\w$.\-]*"
 _LITERAL = r""""(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|`[^`\n]*`"""
@@ -43,9 +43,10 @@ _LITERAL = r""""(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|`[^`\n]*`"""
 _TARGET = re.compile(r"""[ \t]*\]?(?:["']([\w$.\-]*[\w$])["']|([\w$.\-]*[\w$]))""")
 _TAG = re.compile(rf"<({_NAME})>([^<>\n]+)</\1>")
 _VALUE = re.compile(rf"[ \t]*(?:({_LITERAL})|([^\s,;\"'`(){{}}\[\]<>]+))")
-_TYPE_NAME = r"[&*]*(?:'\w+[ \t]+)?[A-Za-z_][\w.]{0,99}(?:\[[^\n=]{0,99}?\]|<[^\n=]{0,99}?>)*[?!]?"
-# A type after a name and a colon, up to the equals sign that gives the name its value.
-_TYPE = re.compile(rf"[ \t]*({_TYPE_NAME}(?:[ \t]*\|[ \t]*{_TYPE_NAME}){{0,9}})(?:[ \t]+(?==(?![=>]))|(?==(?:{_LITERAL})))")
+_TYPE_NAME = re.compile(r"[ \t]*[&*]*(?:'\w+[ \t]+)?[A-Za-z_][\w.]*")
+_EITHER = re.compile(r"[ \t]*\|")
+# Behind a type, what gives the name its value: an equals sign, or a literal at once.
+_GIVES = re.compile(rf"[ \t]+(?==(?![=>]))|(?={_LITERAL})")
 # Statements whose colon starts a block.
 _BLOCK = re.compile(r"[ \t]*(?:if|elif|else|for|while|with|try|except|finally|case|default|class)\b")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -67,6 +68,42 @@ def by_form(text: str) -> list[Span]:
     return found + [Span(*m.span(), "hex") for m in _HEX.finditer(text)]
 
 
+def closing_brackets(text: str) -> dict[int, int]:
+    """Where each bracket, square or angle, is closed on its line with no equals sign in between."""
+    closed, opened = {}, []
+    for m in re.finditer(r"[\[\]<>\n=]", text):
+        sign = m[0]
+        if sign in "[<":
+            opened.append(m.start())
+        elif sign in "\n=":
+            opened.clear()
+        elif sign == "]":
+            while opened:
+                at = opened.pop()
+                if text[at] == "[":
+                    closed[at] = m.start()
+                    break
+        elif opened and text[opened[-1]] == "<":
+            closed[opened.pop()] = m.start()
+    return closed
+
+
+def _declared_type(text: str, start: int, closed: dict[int, int]) -> tuple[str, int] | None:
+    """The type that follows a name and a colon, and where the equals sign or literal behind it stands, if one does."""
+    at = start
+    while name := _TYPE_NAME.match(text, at):
+        at = name.end()
+        while at in closed:
+            at = closed[at] + 1
+        at += text.startswith(("?", "!"), at)
+        either = _EITHER.match(text, at)
+        if not either:
+            gives = _GIVES.match(text, at)
+            return (text[start:at], gives.end()) if gives else None
+        at = either.end()
+    return None
+
+
 def assignments(text: str) -> Iterator[tuple[str, str, int, int, bool]]:
     """Each assigned name with its value, where the value stands, and whether it is quoted.
 
@@ -74,23 +111,24 @@ def assignments(text: str) -> Iterator[tuple[str, str, int, int, bool]]:
     ``name => value``, ``name: type = value``, ``object["name"] = value`` and
     ``<name>value</name>``. Quoted parts joined by ``+`` are values of the same name.
     """
-    back = text[::-1]
+    back, closed = text[::-1], closing_brackets(text)
     line, declared = 0, (-1, "")  # where the line starts; where the value of a name with a type is assigned, and the name
     for m in re.finditer(r":=|=>|[:=](?![=:])", text):
         if text[m.start() - 1 : m.start()] in ("=", "!", "<", ">"):
             continue
         target = _TARGET.match(back, len(text) - m.start())
-        if not target:
+        if m.start() == declared[0]:
+            name = declared[1]
+        elif target:
+            name = (target[1] or target[2])[::-1]
+        else:
             continue
-        name = (target[1] or target[2])[::-1]
-        if m[0] == ":" and (of_type := _TYPE.match(text, m.end())):
+        if m[0] == ":" and (of_type := _declared_type(text, m.end(), closed)):
             line = max(line, text.rfind("\n", line, m.start()) + 1)
             # In "step: password = ..." the word after the colon is a name itself.
-            if not _BLOCK.match(text, line) and sensitivity(of_type[1]) <= sensitivity(name):
-                declared = of_type.end(), name
+            if not _BLOCK.match(text, line) and sensitivity(of_type[0]) <= sensitivity(name):
+                declared = of_type[1], name
                 continue
-        if m.start() == declared[0]:
-            name = declared[1]
         value = _VALUE.match(text, m.end())
         while value:
             quoted = value[1] is not None
