@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staffline.entities import HIRED_EMPLOYEES
 from staffline.functions.datetimes import hire_time
-from staffline.functions.labels import DEFAULT_COLLATION, label_key, shown_label
+from staffline.functions.labels import label_key, shown_label
 
 # Texts that stand for a missing value when stored as data (compared trimmed, ignoring case).
 PLACEHOLDERS = ("", "none", "null", "na", "n/a", "nan")
@@ -68,11 +68,11 @@ def _labels_of(dim: DataFrame, entity: str, label: str) -> DataFrame:
     return dim.select(F.lit(entity).alias("entity"), "id", F.col(label).alias("label"))
 
 
-def duplicate_labels(departments: DataFrame, jobs: DataFrame, collation: str = DEFAULT_COLLATION) -> DataFrame:
+def duplicate_labels(departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """Merged labels held by two or more distinct ids, per dimension."""
     labels = _labels_of(departments, "departments", "department").unionByName(_labels_of(jobs, "jobs", "job"))
     return (
-        labels.groupBy("entity", label_key("label", collation).alias("k"))
+        labels.groupBy("entity", label_key("label").alias("k"))
         .agg(
             shown_label("label").alias("label"),
             F.count_distinct("id").alias("ids"),

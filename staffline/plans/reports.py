@@ -3,7 +3,7 @@
 Every report aggregates the large hires table by ids first (partial
 aggregation runs map-side, so a department holding a tenth of all hires sends
 one row per task), then joins the small per-id counts to the dimensions and
-only then merges labels under the collation. The joins therefore touch a
+only then merges labels. The joins therefore touch a
 number of rows bounded by the distinct ids, never the fact table, and Spark's
 size-checked broadcast applies to them on its own.
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from staffline.entities import HIRED_EMPLOYEES
 from staffline.functions.datetimes import hire_time, in_year_prefix
 from staffline.functions.planning import evaluate_once
-from staffline.functions.labels import DEFAULT_COLLATION, label_key, shown_label
+from staffline.functions.labels import label_key, shown_label
 
 DEFAULT_YEAR = 2021
 # lg(K) of the HLL sketches: about 0.8% relative standard error, exact in
@@ -95,36 +95,36 @@ def hiring_mean_threshold(hires: DataFrame, year: int = DEFAULT_YEAR, key: str =
 
 
 def _count_by_label(
-    hires: DataFrame, dim: DataFrame, key: str, label: str, year: int, collation: str
+    hires: DataFrame, dim: DataFrame, key: str, label: str, year: int
 ) -> DataFrame:
     """(id, label_key, label, hired) for one year: per-id counts joined to the dimension."""
     counts = count_by_foreign_key(hires, year, key)
     pairs = _join_counts(counts, dim, key, label)
-    return pairs.groupBy(F.col(key).alias("id"), label_key(label, collation).alias("label_key")).agg(
+    return pairs.groupBy(F.col(key).alias("id"), label_key(label).alias("label_key")).agg(
         shown_label(label).alias(label), F.sum("n").alias("hired")
     )
 
 
 def count_by_department(
-    hires: DataFrame, departments: DataFrame, year: int = DEFAULT_YEAR, collation: str = DEFAULT_COLLATION
+    hires: DataFrame, departments: DataFrame, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Hire-department pairs per department id and label in ``year``."""
-    return _count_by_label(hires, departments, "department_id", "department", year, collation).select(
+    return _count_by_label(hires, departments, "department_id", "department", year).select(
         "id", "department", "hired"
     )
 
 
 def count_by_job(
-    hires: DataFrame, jobs: DataFrame, year: int = DEFAULT_YEAR, collation: str = DEFAULT_COLLATION
+    hires: DataFrame, jobs: DataFrame, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Hire-job pairs per job id and title in ``year``."""
-    return _count_by_label(hires, jobs, "job_id", "job", year, collation).select("id", "job", "hired")
+    return _count_by_label(hires, jobs, "job_id", "job", year).select("id", "job", "hired")
 
 
 def _above_mean(
-    hires: DataFrame, dim: DataFrame, key: str, label: str, year: int, collation: str
+    hires: DataFrame, dim: DataFrame, key: str, label: str, year: int
 ) -> DataFrame:
-    grouped = _count_by_label(hires, dim, key, label, year, collation)
+    grouped = _count_by_label(hires, dim, key, label, year)
     threshold = hiring_mean_threshold(hires, year, key).select("threshold")
     return (
         grouped.where(F.col("hired") > threshold.scalar())
@@ -134,7 +134,7 @@ def _above_mean(
 
 
 def departments_above_mean(
-    hires: DataFrame, departments: DataFrame, year: int = DEFAULT_YEAR, collation: str = DEFAULT_COLLATION
+    hires: DataFrame, departments: DataFrame, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Departments whose ``year`` hires exceed the rounded mean hires per department id.
 
@@ -142,18 +142,18 @@ def departments_above_mean(
     NULL included; the output covers joined departments only. Sorted by hired
     descending, then id.
     """
-    return _above_mean(hires, departments, "department_id", "department", year, collation)
+    return _above_mean(hires, departments, "department_id", "department", year)
 
 
 def jobs_above_mean(
-    hires: DataFrame, jobs: DataFrame, year: int = DEFAULT_YEAR, collation: str = DEFAULT_COLLATION
+    hires: DataFrame, jobs: DataFrame, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Jobs whose ``year`` hires exceed the rounded mean hires per job id."""
-    return _above_mean(hires, jobs, "job_id", "job", year, collation)
+    return _above_mean(hires, jobs, "job_id", "job", year)
 
 
 def departments_above_mean_by_year(
-    hires: DataFrame, departments: DataFrame, collation: str = DEFAULT_COLLATION
+    hires: DataFrame, departments: DataFrame
 ) -> DataFrame:
     """The above-mean department report for every year with valid hires."""
     counts = (
@@ -164,7 +164,7 @@ def departments_above_mean_by_year(
     thresholds = counts.groupBy("year").agg(F.round(F.avg("n"), 0).cast("bigint").alias("threshold"))
     grouped = (
         counts.join(_dimension(departments, "department_id", "department"), "department_id")
-        .groupBy("year", F.col("department_id").alias("id"), label_key("department", collation).alias("k"))
+        .groupBy("year", F.col("department_id").alias("id"), label_key("department").alias("k"))
         .agg(shown_label("department").alias("department"), F.sum("n").alias("hired"))
     )
     return (
@@ -179,7 +179,7 @@ def _quarter_counts(df: DataFrame) -> list:
 
 
 def hires_by_quarter_all_years(
-    hires: DataFrame, departments: DataFrame, jobs: DataFrame, collation: str = DEFAULT_COLLATION,
+    hires: DataFrame, departments: DataFrame, jobs: DataFrame,
     year: int | None = None,
 ) -> DataFrame:
     """Per year, department label and job label: pair counts in each calendar quarter."""
@@ -189,7 +189,7 @@ def hires_by_quarter_all_years(
         _dimension(jobs, "job_id", "job"), "job_id"
     )
     return pairs.groupBy(
-        "year", label_key("department", collation).alias("dk"), label_key("job", collation).alias("jk")
+        "year", label_key("department").alias("dk"), label_key("job").alias("jk")
     ).agg(
         shown_label("department").alias("department"),
         shown_label("job").alias("job"),
@@ -199,20 +199,19 @@ def hires_by_quarter_all_years(
 
 def hires_by_quarter(
     hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = DEFAULT_YEAR,
-    collation: str = DEFAULT_COLLATION,
 ) -> DataFrame:
     """One year's hires per department and job label, split into the four quarters.
 
     Sorted by department, then job.
     """
     return (
-        hires_by_quarter_all_years(hires, departments, jobs, collation, year=year)
+        hires_by_quarter_all_years(hires, departments, jobs, year=year)
         .drop("year")
         .orderBy("department", "job")
     )
 
 
-def _monthly_by_label(hires: DataFrame, departments: DataFrame, collation: str) -> DataFrame:
+def _monthly_by_label(hires: DataFrame, departments: DataFrame) -> DataFrame:
     by_ids = (
         timed_hires(hires, "department_id")
         .groupBy("year", "month", "department_id")
@@ -220,32 +219,32 @@ def _monthly_by_label(hires: DataFrame, departments: DataFrame, collation: str)
     )
     return (
         by_ids.join(_dimension(departments, "department_id", "department"), "department_id")
-        .groupBy("year", "month", label_key("department", collation).alias("dk"))
+        .groupBy("year", "month", label_key("department").alias("dk"))
         .agg(shown_label("department").alias("department"), F.sum("n").alias("hired"))
     )
 
 
-def hires_by_month(hires: DataFrame, departments: DataFrame, collation: str = DEFAULT_COLLATION) -> DataFrame:
+def hires_by_month(hires: DataFrame, departments: DataFrame) -> DataFrame:
     """Hire-department pairs per year, month and department label; months without hires give no row."""
-    return _monthly_by_label(hires, departments, collation).select("year", "month", "department", "hired")
+    return _monthly_by_label(hires, departments).select("year", "month", "department", "hired")
 
 
 def running_hires_by_department(
-    hires: DataFrame, departments: DataFrame, collation: str = DEFAULT_COLLATION
+    hires: DataFrame, departments: DataFrame
 ) -> DataFrame:
     """Monthly hires per department label with the running total over that label's months."""
-    monthly = _monthly_by_label(hires, departments, collation)
+    monthly = _monthly_by_label(hires, departments)
     w = Window.partitionBy("dk").orderBy("year", "month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return monthly.select(
         "department", "year", "month", "hired", F.sum("hired").over(w).cast("bigint").alias("cumulative")
     )
 
 
-def _hiring_rank(hires: DataFrame, dim: DataFrame, key: str, label: str, collation: str) -> DataFrame:
+def _hiring_rank(hires: DataFrame, dim: DataFrame, key: str, label: str) -> DataFrame:
     by_ids = timed_hires(hires, key).groupBy("year", key).agg(F.count(F.lit(1)).alias("n"))
     yearly = (
         _join_counts(by_ids, dim, key, label)
-        .groupBy("year", label_key(label, collation).alias("k"))
+        .groupBy("year", label_key(label).alias("k"))
         .agg(shown_label(label).alias(label), F.sum("n").alias("hired"))
     )
     w = Window.partitionBy("year").orderBy(F.desc("hired"))
@@ -253,19 +252,19 @@ def _hiring_rank(hires: DataFrame, dim: DataFrame, key: str, label: str, collati
 
 
 def department_hiring_rank(
-    hires: DataFrame, departments: DataFrame, collation: str = DEFAULT_COLLATION
+    hires: DataFrame, departments: DataFrame
 ) -> DataFrame:
     """Department labels ranked by hires within each year; ties share a rank, ranks have no gaps."""
-    return _hiring_rank(hires, departments, "department_id", "department", collation)
+    return _hiring_rank(hires, departments, "department_id", "department")
 
 
-def job_hiring_rank(hires: DataFrame, jobs: DataFrame, collation: str = DEFAULT_COLLATION) -> DataFrame:
+def job_hiring_rank(hires: DataFrame, jobs: DataFrame) -> DataFrame:
     """Job titles ranked by hires within each year; ties share a rank, ranks have no gaps."""
-    return _hiring_rank(hires, jobs, "job_id", "job", collation)
+    return _hiring_rank(hires, jobs, "job_id", "job")
 
 
 def approx_distinct_hires_by_department(
-    hires: DataFrame, departments: DataFrame, collation: str = DEFAULT_COLLATION, lg_k: int = HLL_LG_K
+    hires: DataFrame, departments: DataFrame, lg_k: int = HLL_LG_K
 ) -> DataFrame:
     """Estimated distinct hire ids per year and department label.
 
@@ -281,7 +280,7 @@ def approx_distinct_hires_by_department(
     )
     return (
         sketches.join(_dimension(departments, "department_id", "department"), "department_id")
-        .groupBy("year", label_key("department", collation).alias("dk"))
+        .groupBy("year", label_key("department").alias("dk"))
         .agg(shown_label("department").alias("department"), F.hll_union_agg("sketch", True).alias("sketch"))
         .select("year", "department", F.hll_sketch_estimate("sketch").cast("bigint").alias("distinct_ids"))
     )

@@ -133,15 +133,24 @@ def test_failed_load_keeps_previous_tables(spark, loaded):
     assert sorted(map(tuple, wh.read_entity(HIRED_EMPLOYEES).collect())) == before
 
 
-def test_binary_collation_keeps_case_variants_apart(spark):
-    # Made-up rows: two spellings of one label.
-    deps = spark.createDataFrame([(1, "Sales"), (2, "SALES")], "id BIGINT, department STRING")
-    hires = spark.createDataFrame([(1, "x", "2020-05-01 10:00:00", 1, 1), (2, "y", "2020-05-02 10:00:00", 2, 1)], HIRED_EMPLOYEES.ddl)
-    merged = {r["department"]: r["hired"] for r in reports.count_by_department(hires, deps, year=2020).collect()}
-    apart = {r["department"]: r["hired"] for r in reports.count_by_department(hires, deps, year=2020, collation="UTF8_BINARY").collect()}
-    assert merged == {"SALES": 1, "Sales": 1}
-    assert apart == {"SALES": 1, "Sales": 1}
-    by_label = {r["department"]: r["hired"] for r in reports.hires_by_month(hires, deps).collect()}
-    assert by_label == {"SALES": 2}
-    by_binary = {r["department"]: r["hired"] for r in reports.hires_by_month(hires, deps, collation="UTF8_BINARY").collect()}
-    assert by_binary == {"SALES": 1, "Sales": 1}
+@pytest.mark.parametrize(
+    "labels",
+    [
+        ("Level 2", "Level ²"), ("a b", "a\u00a0b"), ("a b", "a\u2007b"), ("Grade II", "Grade Ⅱ"), ("Straße", "Strasse"), ("co-op", "co\u00adop"),
+        ("Support", "Support "), ("か", "が"), ("ﬁnance", "finance"), ("A1", "A１"),
+    ],
+)
+def test_labels_that_differ_otherwise_stay_apart(spark, labels):
+    assert _labels_by_month(spark, labels) == {label: 1 for label in labels}
+
+
+@pytest.mark.parametrize("labels", [("Ingeniería", "INGENIERIA"), ("Sales", "SALES"), ("é", "e\u0301", "É", "E"), ("ΟΔΟΣ", "οδός"), ("Ёлка", "елка"), ("Ṩ", "s")])
+def test_labels_merge_across_case_and_accents(spark, labels):
+    assert _labels_by_month(spark, labels) == {min(labels): len(labels)}
+
+
+def _labels_by_month(spark, labels):
+    """Hires of one month by label, for made-up departments with one hire each."""
+    deps = spark.createDataFrame(list(enumerate(labels)), "id BIGINT, department STRING")
+    hires = spark.createDataFrame([(k, "x", "2020-05-01 10:00:00", k, 1) for k in range(len(labels))], HIRED_EMPLOYEES.ddl)
+    return {r["department"]: r["hired"] for r in reports.hires_by_month(hires, deps).collect()}
