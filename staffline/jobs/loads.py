@@ -16,7 +16,7 @@ from staffline.operators import landing
 from staffline.operators import requests as request_ops
 from staffline.plans import ingest, loads
 from staffline.plans.common import RECEIPTS, RECEIPTS_DDL, REJECTS, REJECTS_DDL
-from staffline.session import fresh_folder, stage
+from staffline.session import fresh_folder
 from staffline.sources.tables import Warehouse, read_entity, read_source
 
 
@@ -197,9 +197,10 @@ def upsert_hired_employees(spark: SparkSession, source_dir: str, warehouse_root:
 def rebuild_hired_employees(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Rebuilds the hires table: historical CSV load, then every accepted hire request appended."""
     wh = _warehouse(spark, warehouse_root)
-    loads.load_historical(spark, _lines(spark, source_dir), wh, [HIRED_EMPLOYEES])
-    # A rebuild re-appends every request, including those an earlier run already receipted.
-    ingest.ingest_batches(spark, _batches(spark, source_dir), wh, [HIRED_EMPLOYEES], skip_ingested=False)
+    with wh.changes():
+        loads.load_historical(spark, _lines(spark, source_dir), wh, [HIRED_EMPLOYEES])
+        # A rebuild re-appends every request, including those an earlier run already receipted.
+        ingest.ingest_batches(spark, _batches(spark, source_dir), wh, [HIRED_EMPLOYEES], skip_ingested=False)
     return wh.read_entity(HIRED_EMPLOYEES)
 
 
@@ -209,8 +210,7 @@ def dedup_hired_employees(spark: SparkSession, source_dir: str, warehouse_root:
 
     wh = _warehouse(spark, warehouse_root)
     wh.replace(HIRED_EMPLOYEES.name, read_entity(spark, source_dir, HIRED_EMPLOYEES), "initial")
-    distinct = stage(dedup_rows(wh.read_entity(HIRED_EMPLOYEES)), "dedup")
-    wh.replace(HIRED_EMPLOYEES.name, distinct, "dedup")
+    wh.replace(HIRED_EMPLOYEES.name, dedup_rows(wh.read_entity(HIRED_EMPLOYEES)), "dedup")
     return wh.read_entity(HIRED_EMPLOYEES)
 
 

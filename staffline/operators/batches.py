@@ -28,10 +28,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from staffline.entities import ENTITIES, Entity
 from staffline.functions.planning import evaluate_once
 from staffline.functions.json_values import as_array, as_object, json_string, json_text, json_type, parse_json_text, repeated_keys_allowed
+from staffline.session import stage
 
 MAX_RECORDS = 1000
 
@@ -40,13 +42,46 @@ _ALL_COLUMNS: list[tuple[str, str]] = list(
 )
 
 
-def unique_batches(batches: DataFrame) -> DataFrame:
-    """One row per batch_id; redelivered copies are identical rows.
+# Up to so many requests, of 16 bytes each, are listed to every task to drop repeats; Spark decides how to join longer lists.
+LISTED = 8_000_000
 
-    Copies are combined map-side before the shuffle, so a request redelivered a
-    huge number of times sends one copy per task.
+
+def with_place(batches: DataFrame) -> DataFrame:
+    """Adds ``place``, by which a row of Parquet files is known from all others."""
+    return batches.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
+def unique_batches(batches: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
+    """One row per batch_id that is not in ``exclude``; redelivered copies are identical rows.
+
+    Payloads stay where they were read: the ids alone tell which rows are repeats, by
+    their places, and only a list of those is joined, or of the rows to keep if that is
+    shorter. Rows that do not come from Parquet files have no place; their copies are
+    combined before the shuffle, so one redelivered very often sends one copy per task.
     """
-    return batches.dropDuplicates(["batch_id"])
+    if "place" not in batches.columns:
+        try:
+            batches = with_place(batches)
+        except AnalysisException:
+            unique = batches.dropDuplicates(["batch_id"])
+            return unique if exclude is None else unique.join(exclude, "batch_id", "left_anti")
+    ids = batches.groupBy("batch_id").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("copies"))
+    if exclude is None:
+        settled = stage(ids.where("copies > 1").select("batch_id", F.col("place").alias("kept")), "repeated-requests")
+    else:
+        ids = stage(ids.join(exclude.select("batch_id", F.lit(True).alias("done")).distinct(), "batch_id", "left"), "requests")
+        new, old = ids.select(F.count_if(F.col("done").isNull()), F.count_if(F.col("done") | (F.col("copies") > 1))).first()
+        if new < old:
+            wanted = stage(ids.where("done IS NULL").select("place"), "new-requests")
+            return batches.join(_listed(wanted, new), "place", "left_semi").drop("place")
+        settled = stage(ids.where("done OR copies > 1").select("batch_id", F.when(F.col("done").isNull(), F.col("place")).alias("kept")), "known-requests")
+    settled = _listed(settled, settled.count()).select(F.col("batch_id").alias("settled"), "kept", F.lit(True).alias("known"))
+    joined = batches.join(settled, F.col("batch_id").eqNullSafe(F.col("settled")), "left")
+    return joined.where(F.col("known").isNull() | (F.col("kept") == F.col("place"))).select(*(c for c in batches.columns if c != "place"))
+
+
+def _listed(rows: DataFrame, n: int) -> DataFrame:
+    return F.broadcast(rows) if n <= LISTED else rows
 
 
 def gate_batches(batches: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
@@ -211,10 +246,7 @@ def classify_batches(batches: DataFrame, max_records: int = MAX_RECORDS, exclude
     Every batch keeps at least one row so :func:`receipts` can count it.
     Batch ids listed in ``exclude`` (a ``batch_id`` column) are left out.
     """
-    unique = unique_batches(batches)
-    if exclude is not None:
-        unique = unique.join(exclude, "batch_id", "left_anti")
-    gated = gate_batches(unique, max_records)
+    gated = gate_batches(unique_batches(batches, exclude), max_records)
     return classify_elements(explode_elements(gated, only_accepted=True, keep_empty=True))
 
 

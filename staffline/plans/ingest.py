@@ -3,10 +3,9 @@
 The batches are deduplicated on ``batch_id``, gated on size, exploded and
 classified once; the classified frame is persisted and feeds every output:
 accepted rows per entity, rejected elements with their reason, and one receipt
-per batch. Every output lands as one load whose id is derived from the set of
-batch ids, so rerunning the same batches rewrites the same loads instead of
-duplicating rows, while a payload resent under a new batch id is added again,
-as the service always did.
+per batch. All outputs are published in one step, so a request with a receipt is
+done and one without has left no trace. A payload resent under a new batch id is
+added again, as the service always did.
 """
 
 from __future__ import annotations
@@ -43,11 +42,19 @@ class IngestResult:
 def write_ingest_outputs(
     classified: DataFrame, warehouse: Warehouse, load_id: str, entities: list[Entity], max_records: int
 ) -> None:
-    """Appends accepted rows, rejects and receipts of a classified frame as load ``load_id``."""
-    for ent in entities:
-        warehouse.append(ent.name, accepted_records(classified, ent, extra=LINEAGE), load_id)
-    warehouse.append(REJECTS, rejected_records(classified), load_id)
-    warehouse.append(RECEIPTS, receipts(classified, max_records), load_id)
+    """Appends accepted rows, rejects and receipts of a classified frame as load ``load_id``, all at once."""
+    with warehouse.changes() as changes:
+        for ent in entities:
+            changes.append(ent.name, accepted_records(classified, ent, extra=LINEAGE), load_id)
+        changes.append(REJECTS, rejected_records(classified), load_id)
+        changes.append(RECEIPTS, receipts(classified, max_records), load_id)
+
+
+def receipted(warehouse: Warehouse, without: str | None = None) -> DataFrame | None:
+    """Ids of the requests that have a receipt from any load but the one named in ``without``; None if there are no loads."""
+    if not set(warehouse.loads(RECEIPTS)) - {without}:
+        return None
+    return warehouse.read(RECEIPTS, StructType.fromDDL(RECEIPTS_DDL), without).select("batch_id")
 
 
 def ingest_batches(
@@ -63,17 +70,16 @@ def ingest_batches(
 
     With ``skip_ingested`` the warehouse's receipts act as a ledger: batch ids
     that already have a receipt are left out, so ingesting a superset of
-    earlier requests adds only the new ones. The anti-join runs after
-    deduplication, whose output is already partitioned by batch_id, so only
-    the ledger's ids move.
+    earlier requests adds only the new ones. Rows, rejects and receipts are
+    published together: a run that dies has done nothing, and the next one may
+    take its requests along with others.
     """
     entities = entities or list(ENTITIES.values())
     scoped = batches.where(F.col("entity").isin([e.name for e in entities]))
-    done = warehouse.read(RECEIPTS, StructType.fromDDL(RECEIPTS_DDL)).select("batch_id") if skip_ingested else None
-    load_id = load_id or content_token(scoped, ["batch_id"], "json")
-    classified = classify_batches(scoped, max_records, exclude=done)
-    # Stored, not recomputed: the ledger that it was checked against is about to change.
+    classified = classify_batches(scoped, max_records, exclude=receipted(warehouse) if skip_ingested else None)
+    # Stored, as every output reads it.
     classified = stage(classified, "ingest")
+    load_id = load_id or content_token(classified, ["batch_id", "pos"], "json")
     write_ingest_outputs(classified, warehouse, load_id, entities, max_records)
     return IngestResult(load_id, classified)
 
@@ -103,13 +109,11 @@ def upsert_table(
 ) -> DataFrame:
     """Merges accepted request records into the managed ``ent`` table by id, in place.
 
-    The merged rows are staged as Parquet under the session's checkpoint
-    folder before the table is replaced, since a table cannot be overwritten
-    while it is being read.
+    The table stays readable meanwhile, and as it was if the merge fails.
     """
     scoped = batches.where(F.col("entity") == ent.name)
     classified = classify_batches(scoped, max_records)
     updates = accepted_records(classified, ent, extra=("batch_id", "pos", "received_at"))
-    merged = stage(upsert_by_id(warehouse.read_entity(ent), updates, ent), "upsert")
+    merged = upsert_by_id(warehouse.read_entity(ent), updates, ent)
     warehouse.replace(ent.name, merged, content_token(scoped, ["batch_id"], "upsert"))
     return warehouse.read_entity(ent)

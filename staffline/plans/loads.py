@@ -1,10 +1,9 @@
 """Historical load: headerless CSV landing lines into typed entity tables.
 
-One pass classifies every line of every entity; the classified frame is
-persisted and fully materialised before any table is replaced, so a broken or
-missing input fails the job while the previous tables are still intact. Each
-entity table is then replaced with its accepted rows, and the entity's rejected
-lines, with file, line number and reason, replace those of its load before.
+One pass classifies every line of every entity; the classified frame is persisted
+and feeds all outputs. Each entity table is replaced with its accepted rows, and the
+entity's rejected lines, with file, line number and reason, replace those of its load
+before. Readers see all of that at once, or the previous tables if the job fails.
 """
 
 from __future__ import annotations
@@ -44,11 +43,12 @@ def load_historical(
         lines_seen = sum(r["lines"] for r in stats)
         token = f"csv-{lines_seen}-{int(sum(r['h'] or 0 for r in stats)) % (1 << 48):012x}"
         present = {r[0] for r in summary}
-        for ent in entities:
-            if ent.name in present:
-                warehouse.replace(ent.name, accepted_rows(classified, ent, keep_position=False), token)
-                rejects = rejected_lines(classified).where(F.col("entity") == ent.name)
-                warehouse.replace_load(REJECTS, rejects, f"csv-{ent.name}")
+        with warehouse.changes() as changes:
+            for ent in entities:
+                if ent.name in present:
+                    changes.replace(ent.name, accepted_rows(classified, ent, keep_position=False), token)
+                    rejects = rejected_lines(classified).where(F.col("entity") == ent.name)
+                    changes.append(REJECTS, rejects, f"csv-{ent.name}")
     finally:
         classified.unpersist()
     return spark.createDataFrame(summary, SUMMARY_DDL)

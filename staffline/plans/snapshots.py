@@ -69,6 +69,14 @@ def restore_to_warehouse(
     return warehouse.read_entity(ent)
 
 
+def restore_all(spark: SparkSession, snapshot_root: str, warehouse: Warehouse, load_id: str = "restore") -> None:
+    """Replaces all three managed tables with their snapshots in one step; all are checked before any is written."""
+    found = {ent.name: read_snapshot(spark, snapshot_root, ent) for ent in ENTITIES.values()}
+    with warehouse.changes() as changes:
+        for name, rows in found.items():
+            changes.replace(name, rows, load_id)
+
+
 def restore_to_jdbc(
     spark: SparkSession, snapshot_root: str, url: str, table: str, ent: Entity, options: dict[str, str] | None = None
 ) -> None:

@@ -1,21 +1,25 @@
 """The given source tables and the managed tables the jobs write.
 
 Source tables are single Parquet datasets named ``<dir>/<table>.parquet``.
-Managed tables live under a warehouse folder as ``<warehouse>/<table>/`` and
-are partitioned by ``load_id``: every append lands in its own ``load_id``
-folder, written with dynamic partition overwrite, so retrying a load replaces
-that load instead of adding it twice. Readers pass the schema explicitly, so an
-empty table still has its columns, and drop ``load_id``.
+Managed tables live under a warehouse folder as ``<warehouse>/<table>/``. Every load
+is written to a folder of its own, and readers see the loads that the latest commit
+record names (see :mod:`staffline.sources.commits`). Writing therefore never touches
+what is being read: a job that fails anywhere leaves all tables as they were, and a
+table can be replaced by rows computed from itself.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staffline.entities import Entity
-from staffline.session import hadoop_path_exists, stage
+from staffline.sources.commits import CommitLog, State
 
 API_BATCHES_DDL = "batch_id BIGINT, entity STRING, sent_at TIMESTAMP, received_at TIMESTAMP, payload STRING"
 LANDING_LINES_DDL = "entity STRING, file_name STRING, line_no BIGINT, line STRING"
@@ -32,66 +36,96 @@ def read_entity(spark: SparkSession, source_dir: str, ent: Entity) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType) for f in ent.schema.fields])
 
 
-class Warehouse:
-    """Managed Parquet tables under one root folder, each partitioned by ``load_id``."""
+class Changes:
+    """Loads that are written but not yet seen, and what is to become of earlier ones."""
+
+    def __init__(self, root: str):
+        self.root = root
+        self._steps: list[tuple[str, str, str, bool]] = []
+
+    def append(self, table: str, df: DataFrame, load_id: str) -> None:
+        """Adds ``df`` as load ``load_id``, in place of what an earlier load of that id holds."""
+        self._write(table, df, load_id, whole=False)
+
+    def replace(self, table: str, df: DataFrame, load_id: str) -> None:
+        """Makes ``df`` the whole table."""
+        self._write(table, df, load_id, whole=True)
+
+    def _write(self, table: str, df: DataFrame, load_id: str, whole: bool) -> None:
+        folder = f"{table}/{load_id}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(f"{self.root}/{folder}")
+        self._steps.append((table, load_id, folder, whole))
 
-    LOAD_COLUMN = "load_id"
+    def applied(self, state: State) -> State:
+        state = {table: dict(loads) for table, loads in state.items()}
+        for table, load_id, folder, whole in self._steps:
+            loads = {} if whole else state.get(table, {})
+            loads.pop(load_id, None)
+            state[table] = {**loads, load_id: folder}
+        return state
+
+
+class Warehouse:
+    """Managed Parquet tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.log = CommitLog(spark, self.root)
+        self._open: Changes | None = None
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    @contextmanager
+    def changes(self) -> Iterator[Changes]:
+        """Collects writes to any tables and publishes them together at the end; none is seen if the block fails.
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        """All loads of a table; an absent table reads as empty with ``schema``."""
-        full = StructType(schema.fields + [StructType.fromDDL(f"{self.LOAD_COLUMN} STRING").fields[0]])
-        path = self.path(table)
-        if not hadoop_path_exists(self.spark, path):
+        A block within another one belongs to it, so jobs can be joined to one step. Reads
+        see what was published before the block.
+        """
+        if self._open:
+            yield self._open
+            return
+        self._open = Changes(self.root)
+        try:
+            yield self._open
+            self.log.publish(self._open.applied)
+        finally:
+            self._open = None
+
+    def loads(self, table: str) -> list[str]:
+        """Ids of the loads that make up a table."""
+        return list(self.log.read().get(table, {}))
+
+    def read(self, table: str, schema: StructType, without: str | None = None) -> DataFrame:
+        """All loads of a table but the one named in ``without``; an absent table reads as empty with ``schema``."""
+        folders = [f"{self.root}/{folder}" for load_id, folder in self.log.read().get(table, {}).items() if load_id != without]
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(full).parquet(path).drop(self.LOAD_COLUMN)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def append(self, table: str, df: DataFrame, load_id: str) -> None:
         """Adds ``df`` as load ``load_id``; writing the same load again replaces it."""
-        (
-            df.withColumn(self.LOAD_COLUMN, F.lit(load_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.LOAD_COLUMN)
-            .parquet(self.path(table))
-        )
-
-    def replace_load(self, table: str, df: DataFrame, load_id: str) -> None:
-        """Makes ``df`` all that load ``load_id`` holds, also if it is empty; other loads stay."""
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/{self.LOAD_COLUMN}={load_id}")
+        with self.changes() as changes:
+            changes.append(table, df, load_id)
 
     def replace(self, table: str, df: DataFrame, load_id: str) -> None:
-        """Makes ``df`` the whole table, dropping every earlier load.
-
-        The static overwrite mode is set on the writer, so a session configured
-        for dynamic partition overwrite cannot keep old loads alive. The rows
-        are staged first: if they cannot be read, the table keeps its old ones.
-        """
-        (
-            stage(df, f"replace-{table}").withColumn(self.LOAD_COLUMN, F.lit(load_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(self.LOAD_COLUMN)
-            .parquet(self.path(table))
-        )
+        """Makes ``df`` the whole table, dropping every earlier load."""
+        with self.changes() as changes:
+            changes.replace(table, df, load_id)
 
     def compact(self, table: str, schema: StructType, load_id: str, files: int | None = None) -> None:
         """Rewrites every load of ``table`` as the single load ``load_id``.
 
-        Frequent small appends leave many small files; compaction stages the
-        rows under the checkpoint folder first, because a table cannot be
-        overwritten while it is read. Lineage columns written beside the
+        Frequent small appends leave many small files. Lineage columns written beside the
         entity's columns are kept only if ``schema`` names them.
         """
         rows = self.read(table, schema)
         self.replace(table, rows.coalesce(files) if files else rows, load_id)
 
+    def unused_folders(self) -> list[str]:
+        """Folders of loads that no reader sees any more, or that a job is writing now; their removal is the operator's."""
+        seen = {folder for loads in self.log.read().values() for folder in loads.values()}
+        return [f"{self.root}/{folder}" for folder in self.log.written() if folder not in seen]
+
     def read_entity(self, ent: Entity) -> DataFrame:
         """The entity's declared columns only."""
         return self.read(ent.name, ent.schema)

@@ -6,6 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from staffline.operators.batches import unique_batches
 from staffline.jobs import loads as load_jobs
 from staffline.jobs import reports as report_jobs
 from staffline.operators import requests
@@ -70,3 +71,23 @@ def test_lag_percentiles_are_observed_values_near_exact_ranks(spark, data_root):
             target = q * len(values)
             ranks = [i + 1 for i, v in enumerate(values) if v == est]
             assert min(abs(rk - target) for rk in ranks) <= tolerance + 1
+
+
+def test_repeated_requests_are_dropped_without_moving_payloads(spark, small):
+    requests = spark.read.parquet(f"{small}/api_batches.parquet")
+    done = requests.select("batch_id").limit(3)
+    for found in (unique_batches(requests), unique_batches(requests, done), unique_batches(requests, requests.select("batch_id").where("batch_id % 5 > 0"))):
+        plan = found._jdf.queryExecution().executedPlan()
+        exchanges = [line for line in plan.toString().splitlines() if "Exchange" in line]
+        assert exchanges and all("BroadcastExchange" in line for line in exchanges)
+        assert "payload" in found.columns and found.columns == requests.columns
+
+
+def test_repeated_requests_are_dropped(spark, small):
+    requests = spark.read.parquet(f"{small}/api_batches.parquet")
+    ids = {r.batch_id for r in requests.select("batch_id").collect()}
+    for done in (None, set(list(ids)[:3]), set(list(ids)[3:])):
+        exclude = None if done is None else spark.createDataFrame([(k,) for k in [*done, *done]], "batch_id BIGINT")
+        for source in (requests, spark.createDataFrame(requests.collect(), requests.schema)):
+            found = [r.batch_id for r in unique_batches(source, exclude).collect()]
+            assert sorted(found) == sorted(ids - (done or set()))

@@ -57,16 +57,14 @@ def test_export_positions_are_gapless_and_ordered(spark, tmp_path):
 
 
 def test_compaction_keeps_rows_and_leaves_one_load(spark, tmp_path, small):
-    import os
-
     wh = Warehouse(spark, str(tmp_path))
     hires = spark.read.parquet(f"{small}/hired_employees.parquet")
     for i in range(3):
         wh.append("hired_employees", hires, f"load-{i}")
     wh.compact("hired_employees", HIRED_EMPLOYEES.schema, "compacted", files=2)
     assert snapshots.same_rows(wh.read_entity(HIRED_EMPLOYEES), hires.unionAll(hires).unionAll(hires))
-    loads = [d for d in os.listdir(tmp_path / "hired_employees") if d.startswith("load_id=")]
-    assert loads == ["load_id=compacted"]
+    assert wh.loads("hired_employees") == ["compacted"]
+    assert len(wh.unused_folders()) == 3
 
 
 def test_year_layout_reads_one_year_by_pruning(spark, tmp_path, small):
