@@ -1,13 +1,17 @@
-"""Command line: run one job over a folder of source tables.
+"""Command line: run one job over a folder of tables.
 
-    python -m staffline hires_by_quarter /data/hiring
-    python -m staffline load_historical /data/hiring --output /reports/load_summary
-    python -m staffline load_historical_files /landing --warehouse /warehouse
+    python -m staffline hires_by_quarter /data/hiring --year 2020
+    python -m staffline load_csv_files /landing --warehouse /warehouse
+    python -m staffline hires_by_quarter /warehouse
+    python -m staffline backup_entities /warehouse --snapshots /backup
+    python -m staffline restore_entities /backup --warehouse /warehouse
     python -m staffline --list
 
-Loads and ingests write their tables to the ``--warehouse`` folder, or to a new
-folder under the checkpoint folder if none is given. Without ``--output`` the result is printed; with it, the result is written
-there as Parquet (replacing what the folder held).
+The folder holds ``<table>.parquet`` tables, or is a warehouse that a load or ingest has
+written. Jobs that write tables, snapshots or exports do so where ``--warehouse``,
+``--snapshots`` and ``--exports`` say, or in a new folder under the checkpoint folder.
+Without ``--output`` the result is printed; with it, the result is written there as
+Parquet (replacing what the folder held).
 """
 
 from __future__ import annotations
@@ -17,13 +21,16 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from staffline.jobs import loads, reports, storage
+from staffline.jobs import loads, migration, reports, storage
+
+# Options that only some jobs take, with the parameters that they set.
+OPTIONS = {"warehouse": "warehouse_root", "snapshots": "snapshot_root", "exports": "export_root", "year": "year"}
 
 
 def available_jobs() -> dict:
     """Every job function taking ``(spark, source_dir)``, by name."""
     found = {}
-    for module in (reports, loads, storage):
+    for module in (reports, loads, storage, migration):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
@@ -37,8 +44,11 @@ def main(argv: list[str] | None = None) -> None:
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="staffline", description="Run a staffline job.")
     parser.add_argument("job", nargs="?", choices=sorted(jobs))
-    parser.add_argument("source_dir", nargs="?", help="folder holding <table>.parquet source tables, or <entity>/*.csv for load_historical_files")
-    parser.add_argument("--warehouse", help="folder of the tables that a load or ingest writes")
+    parser.add_argument("source_dir", nargs="?", help="folder holding <table>.parquet tables, a warehouse, snapshots to restore, or <entity>/ folders of CSV files")
+    parser.add_argument("--warehouse", help="folder of the tables that the job writes")
+    parser.add_argument("--snapshots", help="folder of the Avro snapshots that the job writes")
+    parser.add_argument("--exports", help="folder of the reports that the job exports")
+    parser.add_argument("--year", type=int, help="year of a report")
     parser.add_argument("--output", help="write the result here as Parquet instead of printing it")
     parser.add_argument("--rows", type=int, default=50, help="rows to print when no output is given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -48,11 +58,10 @@ def main(argv: list[str] | None = None) -> None:
         return
     if not args.source_dir:
         parser.error("source_dir is required")
-    options = {}
-    if args.warehouse:
-        if "warehouse_root" not in inspect.signature(jobs[args.job]).parameters:
-            parser.error(f"{args.job} writes no tables")
-        options["warehouse_root"] = args.warehouse
+    options = {parameter: getattr(args, name) for name, parameter in OPTIONS.items() if getattr(args, name) is not None}
+    unknown = set(options) - set(inspect.signature(jobs[args.job]).parameters)
+    if unknown:
+        parser.error(f"{args.job} takes no --{' or --'.join(name for name, parameter in OPTIONS.items() if parameter in unknown)}")
     spark = SparkSession.builder.appName(f"staffline-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.source_dir, **options)
     if args.output:

@@ -38,12 +38,18 @@ def in_year_prefix(text: Column | str, year: int) -> Column:
     return c.startswith(f"{year:04d}-")
 
 
-def with_hire_time(df, column: str = "datetime", out: str = "ts"):
-    """Adds the parsed time and its year, month and quarter."""
-    ts = hire_time(column)
-    return (
-        df.withColumn(out, ts)
-        .withColumn("year", F.year(out))
-        .withColumn("month", F.month(out))
-        .withColumn("quarter", F.quarter(out))
-    )
+# Other year-first forms: the date with dashes, slashes, points or nothing between its
+# parts, then perhaps a time to the minute or second, with a fraction and a zone.
+_YEAR_FIRST = r"^(\d{4})([-/.]?)(\d{2})\2(\d{2})(?:(?:T| +)(\d{2}):(\d{2})(:\d{2}(?:\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?\z"
+
+
+def repaired_time(text: Column | str) -> Column:
+    """A time in another year-first form, rewritten to the standard one; NULL for any other text.
+
+    Outer spaces are dropped and absent parts are 00; a fraction and a zone stay as written.
+    """
+    c = F.trim(F.col(text) if isinstance(text, str) else text)
+    part = lambda group, absent: F.coalesce(F.nullif(F.regexp_extract(c, _YEAR_FIRST, group), F.lit("")), F.lit(absent))
+    date = F.concat_ws("-", part(1, ""), part(3, ""), part(4, ""))
+    standard = F.concat(date, F.lit("T"), part(5, "00"), F.lit(":"), part(6, "00"), part(7, ":00"), part(8, ""))
+    return F.when(hire_time(standard).isNotNull(), standard)

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staffline.entities import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, Entity
+from staffline.entities import DEPARTMENTS, ENTITIES, HIRED_EMPLOYEES, JOBS, Entity
 from staffline.operators import batches as batch_ops
 from staffline.operators import landing
 from staffline.operators import requests as request_ops
 from staffline.plans import ingest, loads
-from staffline.plans.common import RECEIPTS, RECEIPTS_DDL, REJECTS, REJECTS_DDL
+from staffline.plans.common import RECEIPTS, RECEIPTS_DDL, REJECTS, REJECTS_DDL, rows_of_all
 from staffline.session import fresh_folder
+from staffline.sources.landing_files import read_landing_files
 from staffline.sources.tables import Warehouse, read_entity, read_source
 
 
@@ -264,8 +265,11 @@ def reject_count(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.reject_count(landing.classify_lines(_lines(spark, source_dir)))
 
 
-def load_historical_files(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    """Loads CSV landing files laid out as ``<source_dir>/<entity>/*.csv``; returns the per-entity summary."""
-    from staffline.sources.landing_files import read_landing_files
+def load_csv_files(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Loads all files of ``<source_dir>/<entity>/`` into the entity tables, and returns the rows of all three.
 
-    return loads.load_historical(spark, read_landing_files(spark, source_dir), _warehouse(spark, warehouse_root))
+    A missing folder raises before any table is touched; an empty one empties its table.
+    """
+    wh = _warehouse(spark, warehouse_root)
+    loads.load_historical(spark, read_landing_files(spark, source_dir), wh, list(ENTITIES.values()))
+    return rows_of_all({name: wh.read_entity(ent) for name, ent in ENTITIES.items()})

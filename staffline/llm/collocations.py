@@ -29,13 +29,13 @@ from staffline.session import stage
 # Longest phrase.
 DEPTH = 4
 # Suffixes of one group, at most, as long as no pair of words has more.
-GROUP_SUFFIXES = 2_000_000
+GROUP_SUFFIXES = 1_000_000
 # First words are dealt to groups by so many hashed cells, so the plan does not grow with the vocabulary.
 CELLS = 1 << 16
 # Bits of the map of frequent words for each of them, and all bits at most, as a power of two.
 BITS_PER_WORD, MOST_BITS = 32, 27
 # A task hands on its counts when it holds so many words, and its suffixes when it holds so many.
-WORDS_HELD, SUFFIXES_HELD = 1_000_000, 2_000_000
+WORDS_HELD, SUFFIXES_HELD = 400_000, 1_000_000
 NO_LANGUAGE = "und"
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D.,;:!?]+")
@@ -235,10 +235,8 @@ def count_phrases(docs: DataFrame, least: int = 30, text: str = "text", lang: st
     counts = stage(texts.mapInArrow(_counted, "lang STRING, word STRING, n BIGINT").groupBy("lang", "word").agg(F.sum("n").alias("n")), "phrase-words")
     words = stage(counts.filter(F.col("n") >= least).withColumn("id", word_id("lang", "word")), "phrase-frequent")
     first, spread, groups = _groups(words)
-    context = docs.sparkSession.sparkContext
     suffixes = texts.mapInArrow(_suffixes(_frequent_bits(words, words.count()), first, spread), f"part INT, {', '.join(f'{w} BIGINT' for w in _PATH)}, n BIGINT")
-    parts = max(groups, context.defaultParallelism)
-    phrases = suffixes.repartition(parts, "part").sortWithinPartitions(*_PATH).select(*_PATH, "n").mapInArrow(_read_off(least), f"{', '.join(f'{w} BIGINT' for w in _PATH)}, n BIGINT")
+    phrases = suffixes.repartitionById(groups, "part").sortWithinPartitions(*_PATH).select(*_PATH, "n").mapInArrow(_read_off(least), f"{', '.join(f'{w} BIGINT' for w in _PATH)}, n BIGINT")
     return words, stage(phrases, "phrase-counts"), counts.groupBy("lang").agg(F.sum("n").alias("total"))
 
 

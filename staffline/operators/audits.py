@@ -7,7 +7,7 @@ million times collapses map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffline.entities import HIRED_EMPLOYEES
@@ -93,6 +93,11 @@ def dimension_id_conflicts(departments: DataFrame, jobs: DataFrame) -> DataFrame
     )
 
 
+def is_placeholder(value: Column | str, placeholders=PLACEHOLDERS) -> Column:
+    """Whether a text stands for a missing value: trimmed and ignoring case, it is one of ``placeholders``."""
+    return F.lower(F.trim(value)).isin(list(placeholders))
+
+
 def placeholder_values(hires: DataFrame, placeholders=PLACEHOLDERS) -> DataFrame:
     """One row per hire and field (name, datetime) holding a missing-value placeholder as data."""
     fields = F.array(
@@ -100,4 +105,4 @@ def placeholder_values(hires: DataFrame, placeholders=PLACEHOLDERS) -> DataFrame
         F.struct(F.lit("datetime").alias("field"), F.col("datetime").alias("value")),
     )
     exploded = hires.select("id", F.inline(fields))
-    return exploded.where(F.lower(F.trim("value")).isin(list(placeholders)))
+    return exploded.where(is_placeholder("value", placeholders))

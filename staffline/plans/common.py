@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,16 @@ REJECTS_DDL = (
 RECEIPTS_DDL = "batch_id BIGINT, entity STRING, status INT, added BIGINT, rejected BIGINT, message STRING"
 
 
+def rows_of_all(tables: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all entity tables in one frame; ``name`` is a hire's name, a department or a job."""
+    frames = []
+    for entity, rows in tables.items():
+        label = [c for c in ("department", "job", "name") if c in rows.columns][0]
+        others = [F.col(c) if c in rows.columns else F.lit(None).cast(kind).alias(c) for c, kind in (("datetime", "string"), ("department_id", "bigint"), ("job_id", "bigint"))]
+        frames.append(rows.select(F.lit(entity).alias("entity"), "id", F.col(label).alias("name"), *others))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def content_token(df: DataFrame, cols: list[str], prefix: str) -> str:
     """A load id that depends only on the set of key values in ``df``.
 

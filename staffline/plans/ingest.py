@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -84,6 +84,22 @@ def ingest_batches(
     return IngestResult(load_id, classified)
 
 
+def daily_totals(receipts: DataFrame, requests: DataFrame, rows_before: DataFrame) -> DataFrame:
+    """What each day's requests came to, by entity and UTC day of arrival.
+
+    ``requests`` tells when each ``batch_id`` was ``received_at``; ``rows_before`` how
+    many ``rows`` an ``entity``'s table held before any of them. ``table_rows`` is what it
+    holds once the day's requests are in.
+    """
+    utc = F.to_date(F.to_utc_timestamp("received_at", F.current_timezone()))
+    days = requests.groupBy("batch_id").agg(F.min(utc).alias("day"))
+    daily = receipts.join(days, "batch_id").groupBy("entity", "day").agg(
+        F.count(F.lit(1)).alias("batches"), F.count_if(F.col("status") == 400).alias("refused"), F.sum("added").alias("added"), F.sum("rejected").alias("rejected")
+    )
+    so_far = F.sum("added").over(Window.partitionBy("entity").orderBy("day"))
+    return daily.join(rows_before, "entity").select(*daily.columns, (F.col("rows") + so_far).alias("table_rows"))
+
+
 def latest_per_id(updates: DataFrame, ent: Entity = HIRED_EMPLOYEES) -> DataFrame:
     """For each id, the accepted record received last (then higher batch_id, then higher pos).
 
@@ -95,6 +111,12 @@ def latest_per_id(updates: DataFrame, ent: Entity = HIRED_EMPLOYEES) -> DataFram
     return updates.groupBy("id").agg(F.max_by(F.struct(*cols), order).alias("r")).select("r.*")
 
 
+def latest_updates(batches: DataFrame, ent: Entity = HIRED_EMPLOYEES, max_records: int = MAX_RECORDS) -> DataFrame:
+    """The latest accepted record of every id that the requests name, stored so that it can be read again."""
+    classified = classify_batches(batches.where(F.col("entity") == ent.name), max_records)
+    return stage(latest_per_id(accepted_records(classified, ent, extra=("batch_id", "pos", "received_at")), ent), "latest-updates")
+
+
 def upsert_by_id(base: DataFrame, updates: DataFrame, ent: Entity = HIRED_EMPLOYEES) -> DataFrame:
     """``base`` with every id that has an update replaced by its latest update."""
     # Read twice below, so the payloads behind it are parsed once only.

@@ -21,6 +21,15 @@ from staffline.sources.tables import Warehouse
 SUMMARY_DDL = "entity STRING, lines BIGINT, loaded BIGINT, rejected BIGINT"
 
 
+def rejects_load(ent: Entity) -> str:
+    """The load that holds an entity's rejected lines."""
+    return f"csv-{ent.name}"
+
+
+def is_csv_load(load_id: str) -> bool:
+    return load_id in {rejects_load(ent) for ent in ENTITIES.values()}
+
+
 def load_historical(
     spark: SparkSession,
     lines: DataFrame,
@@ -28,7 +37,12 @@ def load_historical(
     entities: list[Entity] | None = None,
     tokens=MISSING_TOKENS,
 ) -> DataFrame:
-    """Loads the landing lines of ``entities`` (all by default) and returns the per-entity summary."""
+    """Loads the landing lines of ``entities`` and returns the per-entity summary.
+
+    By default every entity that has lines is loaded; one that is named and has none
+    gets an empty table.
+    """
+    named = entities is not None
     entities = entities or list(ENTITIES.values())
     names = [e.name for e in entities]
     scoped = lines.where(F.col("entity").isin(names))
@@ -45,10 +59,10 @@ def load_historical(
         present = {r[0] for r in summary}
         with warehouse.changes() as changes:
             for ent in entities:
-                if ent.name in present:
+                if named or ent.name in present:
                     changes.replace(ent.name, accepted_rows(classified, ent, keep_position=False), token)
                     rejects = rejected_lines(classified).where(F.col("entity") == ent.name)
-                    changes.append(REJECTS, rejects, f"csv-{ent.name}")
+                    changes.append(REJECTS, rejects, rejects_load(ent))
     finally:
         classified.unpersist()
     return spark.createDataFrame(summary, SUMMARY_DDL)

@@ -211,6 +211,31 @@ def hires_by_quarter(
     )
 
 
+def quarterly_bridge(
+    hires: DataFrame, latest: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """How the quarterly report changes when the ``latest`` record of each id is merged into the hires table.
+
+    Per label pair and quarter: the hires ``before`` and ``after``, those ``added`` under
+    ids that the table did not have, and what is left as ``corrected``, which may be
+    negative. Rows in which nothing changed are left out. ``latest`` is read twice.
+    """
+    replaced = latest.select("id", F.lit(0).alias("stays"))
+    old = hires.join(replaced, "id", "left").select("department_id", "job_id", "datetime", F.lit(1).alias("before"), F.coalesce("stays", F.lit(1)).alias("after"), F.lit(0).alias("added"))
+    known = hires.join(latest.select("id"), "id", "left_semi").select("id", F.lit(0).alias("is_new")).distinct()
+    new = latest.join(known, "id", "left").select("department_id", "job_id", "datetime", F.lit(0).alias("before"), F.lit(1).alias("after"), F.coalesce("is_new", F.lit(1)).alias("added"))
+    figures = ("before", "after", "added")
+    sums = [F.sum(c).alias(c) for c in figures]
+    by_ids = timed_hires(old.unionByName(new), "department_id", "job_id", *figures, year=year).groupBy("department_id", "job_id", "quarter").agg(*sums)
+    pairs = by_ids.join(_dimension(departments, "department_id", "department"), "department_id").join(_dimension(jobs, "job_id", "job"), "job_id")
+    merged = pairs.groupBy(label_key("department").alias("dk"), label_key("job").alias("jk"), "quarter").agg(
+        shown_label("department").alias("department"), shown_label("job").alias("job"), *sums
+    )
+    corrected = F.col("after") - F.col("before") - F.col("added")
+    changed = merged.withColumn("corrected", corrected).where("added != 0 OR corrected != 0")
+    return changed.select("department", "job", "quarter", "before", "added", "corrected", "after")
+
+
 def _monthly_by_label(hires: DataFrame, departments: DataFrame) -> DataFrame:
     by_ids = (
         timed_hires(hires, "department_id")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staffline.entities import ENTITIES, Entity
+from staffline.plans.history import differing_copies
 from staffline.sources import avro, jdbc
 from staffline.sources.tables import Warehouse
 
@@ -77,6 +78,12 @@ def restore_all(spark: SparkSession, snapshot_root: str, warehouse: Warehouse, l
             changes.replace(name, rows, load_id)
 
 
+def restore_preview(spark: SparkSession, snapshot_root: str, warehouse: Warehouse, ent: Entity) -> DataFrame:
+    """Rows that a restore would remove or bring back: their copies in the snapshot and in the live table, where those differ."""
+    live = warehouse.read_entity(ent)
+    return differing_copies(read_snapshot(spark, snapshot_root, ent), live, ent, ("snapshot_copies", "live_copies"))
+
+
 def restore_to_jdbc(
     spark: SparkSession, snapshot_root: str, url: str, table: str, ent: Entity, options: dict[str, str] | None = None
 ) -> None:

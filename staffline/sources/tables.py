@@ -11,7 +11,7 @@ table can be replaced by rows computed from itself.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,10 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def read_entity(spark: SparkSession, source_dir: str, ent: Entity) -> DataFrame:
-    """A given entity table with its declared columns and types."""
+    """An entity table with its declared columns and types, from given tables or from a warehouse that jobs have written."""
+    warehouse = Warehouse(spark, source_dir)
+    if warehouse.log.read():
+        return warehouse.read_entity(ent)
     df = read_source(spark, source_dir, ent.name)
     return df.select([F.col(f.name).cast(f.dataType) for f in ent.schema.fields])
 
@@ -41,27 +44,31 @@ class Changes:
 
     def __init__(self, root: str):
         self.root = root
-        self._steps: list[tuple[str, str, str, bool]] = []
+        self._steps: list[tuple[str, Callable[[dict[str, str]], dict[str, str]]]] = []
 
     def append(self, table: str, df: DataFrame, load_id: str) -> None:
         """Adds ``df`` as load ``load_id``, in place of what an earlier load of that id holds."""
-        self._write(table, df, load_id, whole=False)
+        folder = self._written(table, df, load_id)
+        self._steps.append((table, lambda loads: {k: f for k, f in loads.items() if k != load_id} | {load_id: folder}))
 
     def replace(self, table: str, df: DataFrame, load_id: str) -> None:
         """Makes ``df`` the whole table."""
-        self._write(table, df, load_id, whole=True)
+        folder = self._written(table, df, load_id)
+        self._steps.append((table, lambda loads: {load_id: folder}))
 
-    def _write(self, table: str, df: DataFrame, load_id: str, whole: bool) -> None:
+    def keep(self, table: str, wanted: Callable[[str], bool]) -> None:
+        """Leaves out all earlier loads but those whose ids are ``wanted``."""
+        self._steps.append((table, lambda loads: {k: f for k, f in loads.items() if wanted(k)}))
+
+    def _written(self, table: str, df: DataFrame, load_id: str) -> str:
         folder = f"{table}/{load_id}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(f"{self.root}/{folder}")
-        self._steps.append((table, load_id, folder, whole))
+        return folder
 
     def applied(self, state: State) -> State:
-        state = {table: dict(loads) for table, loads in state.items()}
-        for table, load_id, folder, whole in self._steps:
-            loads = {} if whole else state.get(table, {})
-            loads.pop(load_id, None)
-            state[table] = {**loads, load_id: folder}
+        state = dict(state)
+        for table, step in self._steps:
+            state[table] = step(state.get(table, {}))
         return state
 
 

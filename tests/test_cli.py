@@ -3,7 +3,7 @@
 import pytest
 
 from staffline.__main__ import available_jobs, main
-from staffline.entities import DEPARTMENTS
+from staffline.entities import DEPARTMENTS, ENTITIES
 from staffline.sources.tables import Warehouse
 
 
@@ -21,13 +21,27 @@ def test_writes_a_result(spark, small, tmp_path):
 
 
 def test_loads_files_into_a_warehouse(spark, tmp_path):
-    (tmp_path / "landing" / "departments").mkdir(parents=True)
+    for name in ENTITIES:
+        (tmp_path / "landing" / name).mkdir(parents=True)
     (tmp_path / "landing" / "departments" / "a.csv").write_text("1,Sales\nx,Legal\n")
     root = str(tmp_path / "warehouse")
-    main(["load_historical_files", str(tmp_path / "landing"), "--warehouse", root])
+    main(["load_csv_files", str(tmp_path / "landing"), "--warehouse", root])
     assert [tuple(r) for r in Warehouse(spark, root).read_entity(DEPARTMENTS).collect()] == [(1, "Sales")]
 
 
 def test_reports_take_no_warehouse(small):
     with pytest.raises(SystemExit):
         main(["hires_by_quarter", small, "--warehouse", "unused"])
+
+
+def test_backup_restore_and_report_of_a_warehouse(spark, small, tmp_path, capsys):
+    root, saved, restored = (str(tmp_path / name) for name in ("warehouse", "snapshots", "restored"))
+    main(["load_historical", small, "--warehouse", root])
+    main(["backup_entities", root, "--snapshots", saved])
+    main(["restore_entities", saved, "--warehouse", restored])
+    for source in (root, restored):
+        main(["hires_by_quarter", source, "--year", "2020", "--output", f"{source}-report"])
+    first, second = (sorted(map(tuple, spark.read.parquet(f"{s}-report").collect())) for s in (root, restored))
+    assert first == second and first
+    with pytest.raises(SystemExit):
+        main(["backup_entities", root, "--year", "2020"])
