@@ -39,6 +39,9 @@ FREQUENT = 64
 # Cells in which tokens are counted, and the parts in which the counts are added up. Every task holds a byte per cell.
 CELLS = 1 << 20
 PARTS = 64
+# A token counts as frequent without being looked up if its cell has more than 2 ** HOT_BITS
+# occurrences, and 2 ** HOT_FACTOR times as many as the median cell.
+HOT_BITS, HOT_FACTOR = 16, 6
 # 64-bit numbers of parities that go with every index entry.
 MARKS = 4
 
@@ -126,9 +129,9 @@ def mark(tokens: np.ndarray) -> np.ndarray:
     return np.packbits((counts & 1).astype(bool), bitorder="little").view(np.int64)
 
 
-def _sets_of(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+def _sets_of(docs: DataFrame, key: str, text: str, words: int, percent: int, commonness: np.ndarray) -> DataFrame:
     """For each row its set's size, hash (``node``), parities, and first tokens; the latter once per batch and set."""
-    bits = docs.sparkSession.sparkContext.broadcast(commonness(docs, text, words))
+    bits = docs.sparkSession.sparkContext.broadcast(commonness)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,27 +155,71 @@ def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(F.col(key).cast("bigint").alias("key"), F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
 
 
-def _entries(rows: DataFrame, percent: int) -> DataFrame:
-    """Index entries that at least two nodes have: ``entry``, ``node``, its size ``n`` and ``mark``, and the entry's ``hub``."""
-    fronts = rows.filter("front IS NOT NULL").select("node", "n", "mark", "front")
+def _entries(rows: DataFrame, percent: int, hot: int) -> DataFrame:
+    """Index entries that at least two nodes have: ``entry``, ``node``, and the entry's ``hub``.
+
+    Tokens with ``hot`` or more in their upper 6 bits are taken as frequent.
+    """
+    fronts = rows.filter("front IS NOT NULL").select("node", "n", "front")
     # Among so many tokens two alike sets have one in common.
     short = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    singles = fronts.select("node", "n", "mark", F.posexplode(F.slice("front", F.lit(1), short.cast("int"))).alias("at", "entry"))
-    singles = stage(singles.join(_shared(singles), "entry"), "shingle-singles")
-    frequent = stage(singles.filter(F.col("count") > FREQUENT).select("node").distinct(), "shingle-extended")
+    start = F.slice("front", F.lit(1), short.cast("int"))
+    common = lambda token: F.shiftrightunsigned(token, 58) >= hot
+    singles = _shared(fronts.select("node", F.posexplode(F.filter(start, lambda t: ~common(t))).alias("at", "entry")))
+    singles = stage(singles, "shingle-singles")
+    frequent = singles.filter("frequent").select("node").unionByName(fronts.filter(F.exists(start, common)).select("node"))
+    frequent = stage(frequent.distinct(), "shingle-extended")
     extended = fronts.join(frequent, "node", "left_semi").filter(F.size("front") > 1)
     neighbours = F.transform(F.sequence(F.lit(1), F.size("front") - 1), lambda k: F.xxhash64(F.get("front", k - 1), F.get("front", k)))
-    pairs = extended.select("node", "n", "mark", F.posexplode(neighbours).alias("at", "entry"))
-    columns = ["entry", "node", "n", "mark", "hub"]
-    rare = singles.filter(F.col("count") <= FREQUENT).select(columns)
-    return rare.unionByName(pairs.join(_shared(pairs), "entry").select(columns))
+    pairs = _shared(extended.select("node", F.posexplode(neighbours).alias("at", "entry")))
+    return singles.filter("NOT frequent").unionByName(pairs).drop("frequent")
 
 
 def _shared(entries: DataFrame) -> DataFrame:
-    """The entries of at least two nodes, how often each occurs, and its hub: the node that has it nearest to the front."""
-    hub = F.min(F.struct("at", "node"))["node"]
-    found = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("count"), hub.alias("hub"), F.min("node").alias("first"), F.max("node").alias("last"))
-    return found.filter("first < last").drop("first", "last")
+    """The entries of at least two nodes, whether more than ``FREQUENT`` have them, and their hubs: the node that has it nearest to the front."""
+    in_order = entries.repartition("entry").sortWithinPartitions("entry", "at", "node").select("entry", "node")
+    return in_order.mapInArrow(_with_hubs(FREQUENT), "entry BIGINT, node BIGINT, hub BIGINT, frequent BOOLEAN")
+
+
+def _with_hubs(limit: int):
+    """Makes a function that reads entries in order; those of more than ``limit`` nodes are frequent.
+
+    Of an entry that may go on in the next batch, ``limit`` nodes are held at most.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((2, 0), np.int64)
+        hub = None  # of the held entry, once it has proved frequent and its first nodes are written
+        for batch in batches:
+            rows = np.concatenate([held, np.stack([batch.column("entry").to_numpy(), batch.column("node").to_numpy()])], axis=1)
+            # Copies of a set in several batches stand next to each other.
+            rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))] if rows.shape[1] else rows
+            if not rows.shape[1]:
+                continue
+            last = int(np.searchsorted(rows[0], rows[0, -1]))
+            starts = np.flatnonzero(np.append(True, rows[0, 1:] != rows[0, :-1]))
+            hubs = rows[1, starts]
+            if hub is not None:
+                hubs[0] = hub
+            sizes = np.diff(np.append(starts, rows.shape[1]))
+            frequent = sizes > limit
+            frequent[0] |= hub is not None
+            done = last
+            if frequent[-1]:  # written as it comes, up to the last node, by which the next batch is told to go on
+                done = rows.shape[1] - 1
+            hub = hubs[-1] if frequent[-1] else None
+            kept = np.repeat((sizes > 1) | frequent, sizes)[:done]
+            yield _hubbed(rows[:, :done][:, kept], np.repeat(hubs, sizes)[:done][kept], np.repeat(frequent, sizes)[:done][kept])
+            held = rows[:, done:]
+        n = held.shape[1]
+        if n > 1 or hub is not None:
+            yield _hubbed(held, np.full(n, held[1, 0] if hub is None else hub), np.full(n, hub is not None))
+
+    return read
+
+
+def _hubbed(rows: np.ndarray, hubs: np.ndarray, frequent: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(rows[0]), pa.array(rows[1]), pa.array(hubs), pa.array(frequent)], ["entry", "node", "hub", "frequent"])
 
 
 class _Verifier:
@@ -249,9 +296,12 @@ def group_alike(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
 
 def _grouped(docs: DataFrame, words: int, percent: int, key: str, text: str) -> DataFrame:
     """As ``group_alike``, with the hash ``row`` of each row's key and text."""
-    rows = stage(_sets_of(docs, key, text, words, percent), "shingle-fronts")
+    bits = commonness(docs, text, words)
+    hot = max(HOT_BITS, int(np.median(bits)) + HOT_FACTOR) + 1
+    rows = stage(_sets_of(docs, key, text, words, percent, bits), "shingle-fronts")
     nodes = stage(rows.filter("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.min("row").alias("row"), F.max("n").alias("n"), F.max("odd").alias("odd"), F.max("mark").alias("mark")), "shingle-nodes")
-    entries = stage(_entries(rows, percent).distinct(), "shingle-entries")
+    entries = _entries(rows, percent, hot).join(nodes.select("node", "n", "mark"), "node")
+    entries = stage(entries, "shingle-entries")
     verify = _Verifier(_identified(docs, key, text), nodes, words, percent)
 
     sized = nodes.select(F.col("node").alias("a"), F.col("n").alias("m"), F.col("mark").alias("other"))
