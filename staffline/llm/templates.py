@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from staffline.session import stage
 # A subtree belongs to the template from this many of a host's pages with different texts, however many the host has.
 TEMPLATE_PAGES = 5
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/<>"']*+)((?:[^"'<>]|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S)
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that never hold the article's text.
@@ -38,31 +39,49 @@ _BLOCK = {
 _MARKED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|"
     r"sidebar|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|comments?|disqus|respond|replies|footer|masthead|toolbar|widget)(?:$|[\s_-])", re.I)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+# A page of which this share or less is left without them has such words on the article's own containers.
+LEFT_OVER = 0.05
 _ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form"}
 # Containers whose recurrence tells a template; inside the article, paragraphs and headings are not among them.
 _CONTAINERS = {"div", "section", "aside", "nav", "header", "footer", "ul", "ol", "dl", "table", "form", "figure", "details"}
 
 
 class Element:
-    __slots__ = ("tag", "start", "aside", "article")
+    """An open element; ``marks`` counts the elements around it, itself included, that a class or id marks as beside the article."""
 
-    def __init__(self, tag: str, start: int, aside: bool, article: bool):
-        self.tag, self.start, self.aside, self.article = tag, start, aside, article
+    __slots__ = ("tag", "start", "aside", "article", "marks")
 
+    def __init__(self, tag: str, start: int, aside: bool, article: bool, marks: int):
+        self.tag, self.start, self.aside, self.article, self.marks = tag, start, aside, article, marks
 
-def _beside(tag: str, attributes: str, in_article: bool) -> bool:
+
+def _beside(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element is never part of the article, and whether its class or id speaks against it."""
     if tag in _ASIDE or tag == "header" and not in_article:
-        return True
+        return True, False
+    marked = False
     if tag in ("html", "body", "article", "main") or not attributes.strip():
-        return False
+        return False, False
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
-        if name in ("class", "id") and _MARKED.search(value) or name == "role" and value.lower() in _ROLES:
-            return True
-        if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return True
-    return False
+        if name == "hidden" or name == "aria-hidden" and value.lower() == "true" or name == "role" and value.lower() in _ROLES:
+            return True, False
+        marked |= name in ("class", "id") and bool(_MARKED.search(value))
+    return False, marked
+
+
+def _unmarked(pieces: list[tuple[int, bool, str, int]]) -> list[tuple[int, bool, str]]:
+    """The pieces with the fewest marks that make up more than ``LEFT_OVER`` of the text."""
+    sizes = Counter()
+    for _, _, piece, marks in pieces:
+        sizes[marks] += len(piece.strip())
+    so_far, most = 0, 0
+    for marks in sorted(sizes):
+        so_far, most = so_far + sizes[marks], marks
+        if so_far > LEFT_OVER * sizes.total():
+            break
+    return [piece[:3] for piece in pieces if piece[3] <= most]
 
 
 def parse(page: str) -> tuple[list[tuple[int, int, int, bool]], list[tuple[int, int, str]]]:
@@ -74,7 +93,7 @@ def parse(page: str) -> tuple[list[tuple[int, int, int, bool]], list[tuple[int,
     elements end with their parent, and a paragraph ends where the next block
     begins.
     """
-    stack = [Element("", 0, False, False)]
+    stack = [Element("", 0, False, False, 0)]
     containers, pieces, at = [], [], 0
 
     def close(k: int, end: int) -> None:
@@ -85,7 +104,7 @@ def parse(page: str) -> tuple[list[tuple[int, int, int, bool]], list[tuple[int,
 
     def text(end: int) -> None:
         if end > at and not stack[-1].aside:
-            pieces.append((at, stack[-1].article, page[at:end]))
+            pieces.append((at, stack[-1].article, page[at:end], stack[-1].marks))
 
     m = _TOKEN.search(page)
     while m:
@@ -93,7 +112,7 @@ def parse(page: str) -> tuple[list[tuple[int, int, int, bool]], list[tuple[int,
         at, tag = m.end(), (m[2] or "").lower()
         top = stack[-1]
         if tag in _BLOCK and not top.aside:
-            pieces.append((m.start(), top.article, " "))
+            pieces.append((m.start(), top.article, " ", top.marks))
         if m[1]:
             k = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
             if k:
@@ -108,14 +127,15 @@ def parse(page: str) -> tuple[list[tuple[int, int, int, bool]], list[tuple[int,
                         break
             top = stack[-1]
             article = top.article or tag in ("article", "main")
-            stack.append(Element(tag, m.start(), top.aside or _beside(tag, m[3], top.article), article))
+            aside, marked = (True, False) if top.aside else _beside(tag, m[3], top.article)
+            stack.append(Element(tag, m.start(), aside, article, top.marks + marked))
             if tag in _RAW:
                 end = re.compile(f"</{tag}", re.I).search(page, at)
                 at = end.start() if end else len(page)
         m = _TOKEN.search(page, at)
     text(len(page))
     close(1, len(page))
-    return containers, pieces
+    return containers, _unmarked(pieces)
 
 
 def hash_of(source: str) -> int:
