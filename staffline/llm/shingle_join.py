@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffline.llm.components import components
+from staffline.llm.memory import small_batches
 from staffline.llm.words import blocks
 from staffline.session import stage
 
@@ -296,6 +297,12 @@ def group_alike(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
 
 def _grouped(docs: DataFrame, words: int, percent: int, key: str, text: str) -> DataFrame:
     """As ``group_alike``, with the hash ``row`` of each row's key and text."""
+    # Whole sets go to Python workers in pairs.
+    with small_batches(docs.sparkSession):
+        return _linked_groups(docs, words, percent, key, text)
+
+
+def _linked_groups(docs: DataFrame, words: int, percent: int, key: str, text: str) -> DataFrame:
     bits = commonness(docs, text, words)
     hot = max(HOT_BITS, int(np.median(bits)) + HOT_FACTOR) + 1
     rows = stage(_sets_of(docs, key, text, words, percent, bits), "shingle-fronts")
