@@ -11,14 +11,14 @@ REMEMBERED = 650_000
 
 
 class Remembered(dict):
-    """A function's answers by question; starts afresh when it holds ``REMEMBERED`` of them."""
+    """A function's answers by question; starts afresh when it holds ``most`` of them."""
 
-    def __init__(self, answer: Callable):
+    def __init__(self, answer: Callable, most: int = REMEMBERED):
         super().__init__()
-        self.answer = answer
+        self.answer, self.most = answer, most
 
     def __missing__(self, question):
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.most:
             self.clear()
         found = self[question] = self.answer(question)
         return found

@@ -30,6 +30,9 @@ from staffline.llm.memory import Remembered
 
 SPACE = "▁"
 
+# Rows whose ids are handed on together.
+ROWS_AT_ONCE = 1000
+
 
 class PieceEncoder:
     def __init__(self, model: bytes):
@@ -52,9 +55,9 @@ class PieceEncoder:
         self.automaton.make_automaton()
         starts = lambda piece: (piece[:k] for k in range(len(piece) - 1, 0, -1))
         self.shorter = {piece: next((x for x in starts(piece) if x in reachable), None) for piece in reachable}
-        self.fits = Remembered(self.compatible)
-        self.known_parts = Remembered(lambda part: np.array(self.encode_part(part), "<u4").tobytes())
-        self.known_words = Remembered(self.encode_word)
+        self.fits = Remembered(self.compatible, most=200_000)
+        self.known_parts = Remembered(lambda part: np.array(self.encode_part(part), "<u4").tobytes(), most=100_000)
+        self.known_words = Remembered(self.encode_word, most=400_000)
 
     def merged(self, text: str) -> list[str]:
         """The pieces left when the best-scored neighbours are merged until none can be."""
@@ -148,7 +151,7 @@ def encode_pieces(text: Column | str, model_file: str, keep_ids: bool = True) ->
     @F.arrow_udf(schema)
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = encoder(model)
-        for texts in batches:
+        for texts in (batch.slice(first, ROWS_AT_ONCE) for batch in batches for first in range(0, max(len(batch), 1), ROWS_AT_ONCE)):
             ids, counts, id_digests, text_digests = [], [], [], []
             for k in range(len(texts)):
                 found = pieces.encode(texts[k].as_py() or "")
