@@ -18,6 +18,7 @@ of many documents forward together, one id at a time.
 from __future__ import annotations
 
 import hashlib
+import re
 import struct
 from collections.abc import Iterator
 from pathlib import Path
@@ -37,6 +38,9 @@ MAX_BITS = 20
 STEP = 128
 # Ids decoded together; bounds a worker's memory.
 DECODED_AT_ONCE = 1 << 20
+# Words of letters that have one code point each in both cases, and marks behind them.
+_MARKS = "!#$%&*,.:;?"
+_PLAIN = re.compile(f"([A-Za-zÀ-ÖØ-öø-þ]+)([{_MARKS}]*)")
 
 
 class WordTokenizer:
@@ -47,22 +51,34 @@ class WordTokenizer:
         self.library.no_truncation()
         self.library.no_padding()
         self.words = Remembered(self.encode_word)
-        self.plain = self._lower_case_is_plain()
-
-    def _lower_case_is_plain(self) -> bool:
-        """Whether a lower-case ASCII word reaches the merge step unchanged and alone."""
-        word = "abcdefghijklmnopqrstuvwxyz"
-        normal = self.library.normalizer.normalize_str(word) if self.library.normalizer else word
-        parts = self.library.pre_tokenizer.pre_tokenize_str(word) if self.library.pre_tokenizer else [(word, None)]
-        return normal == word and [part for part, _ in parts] == [word]
+        self.merges = self.library.model
+        self.letters = self._plain_letters()
+
+    def _plain_letters(self) -> dict[int, str]:
+        """What the merge step is given for each letter of ``_PLAIN``; empty if it depends on what is beside it."""
+        normalizer, splitter = self.library.normalizer, self.library.pre_tokenizer
+
+        def parts(text: str) -> list[str]:
+            text = normalizer.normalize_str(text) if normalizer else text
+            return [part for part, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+        letters = [c for c in map(chr, range(256)) if c.isalpha() and _PLAIN.fullmatch(c)]
+        alone = [parts(c) for c in letters]
+        together = ["".join(part for found in alone for part in found)]
+        if any(len(found) != 1 for found in alone) or parts("".join(letters)) != together:
+            return {}
+        if any(parts("a" + mark) != parts("a") + parts(mark) for mark in _MARKS):
+            return {}
+        return {ord(c): found for c, (found,) in zip(letters, alone)}
 
     def encode_word(self, word: bytes) -> bytes:
-        if self.plain and word.isalpha() and word.islower():  # bytes: true for a-z only
-            ids = [token.id for token in self.library.model.tokenize(word.decode())]
-        elif self.plain and word[-1:] in (b",", b".") and word[:-1].isalpha() and word[:-1].islower():
-            return self.words[word[:-1]] + self.words[word[-1:]]
+        text = word.decode()
+        if self.letters and (plain := _PLAIN.fullmatch(text)):
+            if plain[2]:
+                return self.words[plain[1].encode()] + self.words[plain[2].encode()]
+            ids = [token.id for token in self.merges.tokenize(text.translate(self.letters))]
         else:
-            ids = self.library.encode(word.decode(), add_special_tokens=False).ids
+            ids = self.library.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: bytes) -> bytes:
@@ -211,7 +227,7 @@ def write_store(tokens: DataFrame, folder: str, key: str, ids: str) -> None:
     starts = range_starts(tokens, key)
     blocks = tokens.select(F.col(key).alias("key"), packed.asNondeterministic()(ids).alias("block")).select("key", "block.*")
     blocks = blocks.withColumn("part", range_of(F.col("key"), starts))
-    blocks.repartitionByRange(len(starts) + 1, "part").sortWithinPartitions("part", "key").write.parquet(f"{folder}/blocks")
+    blocks.repartitionById(len(starts) + 1, F.col("part") + 1).sortWithinPartitions("part", "key").write.parquet(f"{folder}/blocks")
 
 
 def read_store(spark: SparkSession, folder: str) -> DataFrame:
