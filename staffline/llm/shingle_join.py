@@ -13,7 +13,8 @@ Sets that share an entry are compared with the entry's hub: the set with the few
 rarer tokens, which among edited copies is the one with the fewest edits of its own,
 and so the one that most of the others are like. Those that are alike join its group; only sets of one entry that are still in different groups
 are then compared with each other, so thousands of near copies cost thousands of
-comparisons and no link between groups is missed. A comparison first looks at the
+comparisons and no link between groups is missed. Two sets can have many neighbouring
+pairs in common, as when their texts hold one passage; they meet only at the first pair of each such run. A comparison first looks at the
 parities of the sets, a few bytes that tell how much two sets differ at least: at
 ``MARKS`` numbers of them while entries are joined, so that pairs too far apart are
 never made, then at all of them. It takes the whole sets of the few pairs that are left. Documents with equal sets are one node from the start.
@@ -159,6 +160,7 @@ def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
 def _entries(rows: DataFrame, percent: int, hot: int) -> DataFrame:
     """Index entries that at least two nodes have: ``entry``, ``node``, and the entry's ``hub``.
 
+    ``before`` is the token in front of a pair of neighbours, and 0 if there is none or the entry is a single token.
     Tokens with ``hot`` or more in their upper 6 bits are taken as frequent.
     """
     fronts = rows.filter("front IS NOT NULL").select("node", "n", "front")
@@ -166,20 +168,21 @@ def _entries(rows: DataFrame, percent: int, hot: int) -> DataFrame:
     short = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     start = F.slice("front", F.lit(1), short.cast("int"))
     common = lambda token: F.shiftrightunsigned(token, 58) >= hot
-    singles = _shared(fronts.select("node", F.posexplode(F.filter(start, lambda t: ~common(t))).alias("at", "entry")))
+    singles = _shared(fronts.select("node", F.posexplode(F.filter(start, lambda t: ~common(t))).alias("at", "entry")).withColumn("before", F.lit(0).cast("bigint")))
     singles = stage(singles, "shingle-singles")
     frequent = singles.filter("frequent").select("node").unionByName(fronts.filter(F.exists(start, common)).select("node"))
     frequent = stage(frequent.distinct(), "shingle-extended")
     extended = fronts.join(frequent, "node", "left_semi").filter(F.size("front") > 1)
-    neighbours = F.transform(F.sequence(F.lit(1), F.size("front") - 1), lambda k: F.xxhash64(F.get("front", k - 1), F.get("front", k)))
-    pairs = _shared(extended.select("node", F.posexplode(neighbours).alias("at", "entry")))
+    pair = lambda k: F.struct(F.xxhash64(F.get("front", k - 1), F.get("front", k)).alias("entry"), F.coalesce(F.get("front", k - 2), F.lit(0)).alias("before"))
+    neighbours = F.transform(F.sequence(F.lit(1), F.size("front") - 1), pair)
+    pairs = _shared(extended.select("node", F.posexplode(neighbours).alias("at", "pair")).select("node", "at", "pair.*"))
     return singles.filter("NOT frequent").unionByName(pairs).drop("frequent")
 
 
 def _shared(entries: DataFrame) -> DataFrame:
     """The entries of at least two nodes, whether more than ``FREQUENT`` have them, and their hubs: the node that has it nearest to the front."""
-    in_order = entries.repartition("entry").sortWithinPartitions("entry", "at", "node").select("entry", "node")
-    return in_order.mapInArrow(_with_hubs(FREQUENT), "entry BIGINT, node BIGINT, hub BIGINT, frequent BOOLEAN")
+    in_order = entries.repartition("entry").sortWithinPartitions("entry", "at", "node").select("entry", "node", "before")
+    return in_order.mapInArrow(_with_hubs(FREQUENT), "entry BIGINT, node BIGINT, before BIGINT, hub BIGINT, frequent BOOLEAN")
 
 
 def _with_hubs(limit: int):
@@ -189,10 +192,10 @@ def _with_hubs(limit: int):
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((2, 0), np.int64)
+        held = np.zeros((3, 0), np.int64)
         hub = None  # of the held entry, once it has proved frequent and its first nodes are written
         for batch in batches:
-            rows = np.concatenate([held, np.stack([batch.column("entry").to_numpy(), batch.column("node").to_numpy()])], axis=1)
+            rows = np.concatenate([held, np.stack([batch.column(name).to_numpy() for name in ("entry", "node", "before")])], axis=1)
             # Copies of a set in several batches stand next to each other.
             rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))] if rows.shape[1] else rows
             if not rows.shape[1]:
@@ -220,7 +223,7 @@ def _with_hubs(limit: int):
 
 
 def _hubbed(rows: np.ndarray, hubs: np.ndarray, frequent: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(rows[0]), pa.array(rows[1]), pa.array(hubs), pa.array(frequent)], ["entry", "node", "hub", "frequent"])
+    return pa.RecordBatch.from_arrays([*map(pa.array, rows), pa.array(hubs), pa.array(frequent)], ["entry", "node", "before", "hub", "frequent"])
 
 
 class _Verifier:
@@ -321,9 +324,11 @@ def _linked_groups(docs: DataFrame, words: int, percent: int, key: str, text: st
     apart = stage(apart, "shingle-apart")
     split = apart.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     of_hub = apart.filter("node = hub").select("entry", F.col("component").alias("hub_component"))
-    others = apart.join(of_hub, "entry").filter("component != hub_component").select("entry", F.col("node").alias("a"), F.col("n").alias("m"), F.col("mark").alias("other"), F.col("component").alias("own"), "hub_component")
+    others = apart.join(of_hub, "entry").filter("component != hub_component").select("entry", F.col("node").alias("a"), F.col("n").alias("m"), F.col("mark").alias("other"), F.col("component").alias("own"), "hub_component", F.col("before").alias("other_before"))
     members = apart.join(split.select("entry"), "entry", "left_semi").filter("node != hub")
     cross = others.join(members, "entry").filter("own != component AND (component = hub_component OR a < node)")
+    # Where the tokens in front are equal too, the two met at the pair before this one.
+    cross = cross.filter("before = 0 OR before != other_before")
     cross = cross.filter(_marks_allow(percent)).select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
     linked = linked.unionByName(verify.alike(cross))
 

@@ -19,10 +19,11 @@ def test_entries_are_told_apart_across_batches(limit):
         for entry, _, node in dict.fromkeys(rows):
             nodes[entry].append(node)
         for entry, found in nodes.items():
-            expected |= {(entry, node, found[0], len(found) > limit) for node in found if len(found) > 1}
+            expected |= {(entry, node, entry ^ node, found[0], len(found) > limit) for node in found if len(found) > 1}
         cuts = sorted(rng.choices(range(len(rows) + 1), k=rng.randint(0, 30)))
         parts = [rows[a:b] for a, b in zip([0, *cuts], [*cuts, len(rows)])]
-        batches = [pa.RecordBatch.from_arrays([pa.array([r[k] for r in part], pa.int64()) for k in (0, 2)], ["entry", "node"]) for part in parts]
+        columns = [[[entry for entry, _, _ in part], [node for _, _, node in part], [entry ^ node for entry, _, node in part]] for part in parts]
+        batches = [pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in part], ["entry", "node", "before"]) for part in columns]
         got = [tuple(r.values()) for b in shingle_join._with_hubs(limit)(iter(batches)) for r in b.to_pylist()]
         assert len(got) == len(set(got)) and set(got) == expected
 
