@@ -230,7 +230,7 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
         copied_to = F.when(F.col("key").isNull(), F.lit(above[None])).otherwise(copied_to)
     places = F.array_compact(F.array(F.struct(F.lit(0).alias("copy"), F.col("part").alias("part")), F.when(copied_to.isNotNull(), F.struct(F.lit(1).alias("copy"), copied_to.alias("part")))))
     dealt = rows.select("key", "text", F.explode(places).alias("place")).select("key", "text", "place.*")
-    dealt = dealt.repartition(len(parts), "part").sortWithinPartitions("part", "copy", F.desc_nulls_last("key"), "text")
+    dealt = dealt.repartitionById(len(starts) + 1, F.col("part") + 1).sortWithinPartitions("part", "copy", F.desc_nulls_last("key"), "text")
     return dealt.select("key", "text", "part", "copy").mapInArrow(_compared(rank), SCHEMA)
 
 
