@@ -15,6 +15,9 @@ so the suffixes are split by their prefixes:
    node that is deep enough, split by the words to the left, is a repeat; its
    windows are marked in every document but the one with the smallest key.
 
+The tree compares words by one byte of their hashes, which keeps suffixes short. Seven
+more bytes for each window, of a hash of all its words, split the nodes that unlike words share.
+
 Within a batch, equal suffixes are settled at once, so a passage found in a third
 of all documents sends one row per batch.
 """
@@ -30,12 +33,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffline.llm.words import Block, blocks, covered, mixed
-from staffline.session import stage
+from staffline.session import fresh_folder, stage
 
 WINDOW = 13
 PREFIX = 5
 OFFSETS = WINDOW - PREFIX + 1  # places that an anchor can have in its window
 AROUND = OFFSETS - 1 + WINDOW  # words kept for a suffix: those before it, then its own
+CELLS = AROUND + 7 * OFFSETS  # bytes kept for a suffix: one for each word, seven for each window
 # Suffixes of one prefix that a task takes together; from there on the prefix is extended.
 HEAVY = 10_000
 # Prefixes compared in one task, and suffixes sorted in one task.
@@ -161,32 +165,46 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Words that none of the suffix's windows holds are left out.
             place, last, first = around - at[:, None], np.log2(offsets).astype(np.int64), np.log2(offsets & -offsets).astype(np.int64)
             inside &= (place >= -last[:, None]) & (place < WINDOW - first[:, None])
-            codes = (block.word_hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-            words = np.where(inside, codes[np.clip(around, 0, len(codes) - 1)], np.uint32(0))
+            codes = (block.word_hashes >> np.uint64(56)).astype(np.uint8)
+            words = np.where(inside, codes[np.clip(around, 0, len(codes) - 1)], np.uint8(0))
+            words = np.concatenate([words, _window_hashes(block, at, offsets)], axis=1)
 
             key = keys[block.first + owner]
-            same = mixed((words * mixed(np.arange(1, AROUND + 1, dtype=np.uint64))).sum(axis=1, dtype=np.uint64))
+            same = mixed((words * mixed(np.arange(1, CELLS + 1, dtype=np.uint64))).sum(axis=1, dtype=np.uint64))
             order = np.lexsort((key, same))
             fresh = np.flatnonzero(_first_of_each(order, same))
             least = np.empty(len(order), np.int64)
             least[order] = np.repeat(key[order[fresh]], np.diff(np.append(fresh, len(order))))
-            # Equal hashes of all words around two suffixes are taken as equal words.
+            # Equal 64-bit hashes of all that is kept of two suffixes are taken as equal words.
             settled = key > least
             data = [None if done else row.tobytes() for done, row in zip(settled, words)]
             arrays = [pa.array(key), pa.array(rows[block.first + owner]), pa.array(at - block.word_offsets[owner], pa.int32()), pa.array(offsets, pa.int32()), pa.array(hashes.view(np.int64)), pa.array(data, pa.binary())]
             yield pa.RecordBatch.from_arrays(arrays, ["key", "row", "place", "offsets", "prefix", "words"])
 
 
+def _window_hashes(block: Block, at: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Seven bytes of the hash of each window that a suffix stands for; zeros for other windows."""
+    first, hashes = block.ngrams(WINDOW)
+    of = np.zeros(len(block.starts), "<u8")
+    of[first] = hashes
+    k = np.arange(OFFSETS)
+    found = np.where(offsets[:, None] >> k & 1, of[np.maximum(at[:, None] - k, 0)], np.uint64(0))
+    return found.view(np.uint8).reshape(len(at), OFFSETS, 8)[:, :, 1:].reshape(len(at), -1)
+
+
 def repeated_windows(words: np.ndarray, keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Which windows of each suffix an earlier document has; bit k is the window that starts k words before the suffix.
 
-    ``words`` has a row per suffix: the words before it and its own. Rows sorted
-    by their own words are the leaves of the suffix tree in order, and runs of
-    rows with at least d common words are its nodes of depth d.
+    ``words`` has a row per suffix: the words before it, its own, and the hashes of
+    its windows. Rows sorted by their own words are the leaves of the suffix tree in
+    order, and runs of rows with at least d common words are its nodes of depth d.
     """
-    before, own = words[:, : OFFSETS - 1], words[:, OFFSETS - 1 :]
-    order = np.lexsort(own.T[::-1])
-    before, own, keys, offsets = before[order], own[order], keys[order], offsets[order]
+    order = np.lexsort(words[:, OFFSETS - 1 : AROUND].T[::-1])
+    words, keys, offsets = words[order], keys[order], offsets[order]
+    before, own = words[:, : OFFSETS - 1], words[:, OFFSETS - 1 : AROUND]
+    hashes = np.zeros((len(words), OFFSETS, 8), np.uint8)
+    hashes[:, :, 1:] = words[:, AROUND:].reshape(len(words), OFFSETS, 7)
+    hashes = hashes.view("<u8")[:, :, 0]
     common = np.concatenate([[0], np.logical_and.accumulate(own[1:] == own[:-1], axis=1).sum(axis=1)])
     found = np.zeros(len(keys), np.int32)
     left = np.zeros(len(keys), np.uint64)
@@ -198,6 +216,7 @@ def repeated_windows(words: np.ndarray, keys: np.ndarray, offsets: np.ndarray) -
             continue
         node = np.cumsum(common < WINDOW - k)[held]
         passage = mixed(left[held] + node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        passage = mixed(passage + hashes[held, k])
         rank = np.lexsort((keys[held], passage))
         starts = np.flatnonzero(_first_of_each(rank, passage))
         least = np.repeat(keys[held][rank[starts]], np.diff(np.append(starts, len(rank))))
@@ -208,7 +227,7 @@ def repeated_windows(words: np.ndarray, keys: np.ndarray, offsets: np.ndarray) -
 
 
 def _marked(group: pa.Table) -> pa.Table:
-    words = np.frombuffer(b"".join(x.as_py() for x in group["words"]), np.uint32).reshape(-1, AROUND)
+    words = np.frombuffer(b"".join(x.as_py() for x in group["words"]), np.uint8).reshape(-1, CELLS)
     found = repeated_windows(words, group["key"].to_numpy(), group["offsets"].to_numpy())
     group = group.select(["key", "row", "place"]).append_column("offsets", pa.array(found, pa.int32()))
     return group.filter(pa.array(found != 0))
@@ -226,7 +245,9 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     rows = docs.filter("text IS NOT NULL")
     shared = _shared_prefixes(rows, n_bytes // (20 * PREFIXES_PER_GROUP) + 1)
     joined = rows.join(shared, "row").select("key", "row", "text", "prefixes")
-    suffixes = stage(joined.mapInArrow(_suffixes, f"{_SUFFIX}, prefix BIGINT, words BINARY"), "repeat-suffixes")
+    folder = fresh_folder(docs.sparkSession, "repeat-suffixes")
+    joined.mapInArrow(_suffixes, f"{_SUFFIX}, prefix BIGINT, words BINARY").write.option("compression", "zstd").parquet(folder)
+    suffixes = docs.sparkSession.read.parquet(folder)
 
     open_ones = suffixes.filter("words IS NOT NULL")
     counts = open_ones.groupBy("prefix").agg(F.count(F.lit(1)).alias("n"))
@@ -235,7 +256,7 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     light = open_ones.join(heavy, "prefix", "left_anti")
     windows = F.filter(F.sequence(F.lit(0), F.lit(OFFSETS - 1)), lambda k: F.getbit("offsets", k) == 1)
     longer = open_ones.join(heavy, "prefix").withColumn("k", F.explode(windows))
-    window = F.substring("words", 4 * (OFFSETS - 1 - F.col("k")) + 1, F.lit(4 * WINDOW))
+    window = F.substring("words", OFFSETS - F.col("k"), F.lit(WINDOW))
     longer = longer.withColumn("prefix", F.xxhash64(window)).withColumn("offsets", F.expr("shiftleft(1, k)")).drop("k")
     columns = ["key", "row", "place", "offsets", "words", F.pmod(F.xxhash64("prefix"), F.lit(groups)).alias("group")]
     grouped = light.select(columns).unionByName(longer.select(columns)).groupBy("group")
