@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.entities import ENTITIES, HIRED_EMPLOYEES
@@ -12,6 +12,10 @@ from staffline.functions.planning import evaluate_once
 from staffline.operators.audits import is_placeholder
 from staffline.operators.batches import MAX_RECORDS, classify_elements, explode_elements, gate_batches, unique_batches
 from staffline.operators.landing import classify_lines
+from staffline.session import stage
+
+# More pieces make fewer people meet whose names differ by more than one edit, and cost a row each for every person, twice.
+PIECES = 4
 
 
 def records_never_loaded(tables: dict[str, DataFrame], lines: DataFrame, batches: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
@@ -37,22 +41,35 @@ def records_never_loaded(tables: dict[str, DataFrame], lines: DataFrame, batches
 def people_entered_twice(hires: DataFrame) -> DataFrame:
     """Pairs of hire ids with the same date and names that are equal or one character apart, with the least ``edits``.
 
-    Names compare ignoring case, accents and surplus spaces. Two names one edit apart
-    become equal when at most one character is taken from each, so names are joined by
-    all texts that they can be shortened to, and every pair is then checked.
+    Names compare ignoring case, accents and surplus spaces. One edit changes one piece of
+    a name only, so people meet by what their names are without one of their ``PIECES``,
+    and every pair that meets is then checked.
     """
     name = F.regexp_replace(F.trim(label_key("name")), " +", " ")
     named = hires.where(F.col("id").isNotNull() & F.col("name").isNotNull() & ~is_placeholder("name"))
     people = evaluate_once(named, ["id"], [F.to_date(hire_time("datetime")).alias("day"), name.alias("name")]).where(F.col("day").isNotNull()).distinct()
-    shorter = F.transform(F.sequence(F.lit(1), F.length("name")), lambda k: F.concat(F.substring("name", F.lit(1), k - 1), F.substring("name", k + 1, F.length("name"))))
-    forms = F.array_distinct(F.transform(F.concat(F.array("name"), F.when(F.length("name") > 0, shorter).otherwise(F.array())), lambda form: F.xxhash64(form)))
-    a = people.select("day", F.explode(forms).alias("form"), F.col("id").alias("id_a"), F.col("name").alias("name_a"))
+    # Most people meet nobody, and are left out before the join.
+    met = _without_pieces(people).withColumn("people", F.count(F.lit(1)).over(Window.partitionBy("form"))).where("people > 1").drop("people")
+    a = stage(met, "similar-names").withColumnsRenamed({"id": "id_a", "name": "name_a"})
     b = a.withColumnsRenamed({"id_a": "id_b", "name_a": "name_b"})
-    pairs = a.join(b, ["day", "form"]).where("id_a < id_b")
+    pairs = a.join(b, ["form", "day"]).where("id_a < id_b")
     edits = F.levenshtein("name_a", "name_b", 1)
     return pairs.withColumn("edits", edits).where(F.col("edits") >= 0).groupBy("id_a", "id_b").agg(F.min("edits").cast("int").alias("edits"))
 
 
+def _without_pieces(people: DataFrame) -> DataFrame:
+    """For each of ``people``, hashes ``form`` of the day and of all but one piece of the name.
+
+    The name is cut as one of its own length, and as one with a character ``more``, of which
+    it may be the rest: then the piece left out is a character shorter.
+    """
+    cuts = F.array(*(F.struct(F.lit(more).alias("more"), F.lit(k).alias("k")) for more in (0, 1) for k in range(PIECES)))
+    cut = people.select("*", F.inline(cuts)).withColumn("n", F.length("name") + F.col("more"))
+    start, end = ((F.col("n") * k / PIECES).cast("int") for k in (F.col("k"), F.col("k") + 1))
+    form = F.xxhash64("day", "n", "k", F.left("name", start), F.right("name", F.col("n") - end))
+    return cut.where((start < end) | (F.col("n") == 0)).select(*people.columns, form.alias("form"))
+
+
 def repair_hire_dates(hires: DataFrame) -> DataFrame:
     """All hires, with date-times of other year-first forms rewritten to the standard one, and whether they were ``repaired``."""
     columns = HIRED_EMPLOYEES.column_names

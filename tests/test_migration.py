@@ -1,6 +1,7 @@
 """Migration, history, consolidation and check jobs against plain-Python statements of what they return."""
 
 import datetime as dt
+import itertools
 import re
 import unicodedata
 from collections import Counter, defaultdict
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from staffline.entities import DEPARTMENTS, ENTITIES, HIRED_EMPLOYEES, JOBS
 from staffline.jobs import migration as jobs
-from staffline.plans import ingest, migration, snapshots
+from staffline.plans import checks, ingest, migration, snapshots
 from staffline.plans.checks import people_entered_twice, repair_hire_dates
 from staffline.plans.common import RECEIPTS, RECEIPTS_DDL, rows_of_all
 from staffline.sources.tables import Warehouse, read_entity
@@ -193,6 +194,19 @@ def test_people_entered_twice(spark, folder):
     assert collected(people_entered_twice(hires)) == Counter((*pair, n) for pair, n in expected.items()) and expected
 
 
+def test_names_one_edit_apart_meet_wherever_the_edit_is(spark):
+    names = ["".join(letters) for n in range(1, 7) for letters in itertools.product("xy", repeat=n)] + ["\u0301"]  # an accent alone is a name of no letters
+    hires = spark.createDataFrame([(k, name, "2021-02-03T04:05:06Z", 1, 1) for k, name in enumerate(names)], HIRED_EMPLOYEES.ddl)
+    expected = Counter((a, b, 1) for (a, x), (b, y) in itertools.combinations(enumerate(fold(name) for name in names), 2) if abs(len(x) - len(y)) < 2 and edits(x, y) == 1)
+    assert collected(people_entered_twice(hires)) == expected
+
+
+def test_long_names_are_compared_by_as_few_rows_as_short_ones(spark):
+    people = spark.createDataFrame([(1, "x" * 3000), (2, "Jose Lim")], "id BIGINT, name STRING").withColumn("day", F.to_date(F.lit("2021-02-03")))
+    rows = checks._without_pieces(people).groupBy("id").count().collect()
+    assert {r["id"]: r["count"] for r in rows} == {1: 2 * checks.PIECES, 2: 2 * checks.PIECES}
+
+
 def test_repaired_dates(spark, folder):
     form = re.compile(r"(\d{4})([-/.]?)(\d\d)\2(\d\d)((T| +)(\d\d):(\d\d)(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?)?", re.A)
 
