@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from staffline.entities import DEPARTMENTS, ENTITIES, HIRED_EMPLOYEES, JOBS
 from staffline.jobs import migration as jobs
-from staffline.plans import checks, ingest, migration, snapshots
+from staffline.plans import checks, ingest, migration, reports, snapshots
 from staffline.plans.checks import people_entered_twice, repair_hire_dates
 from staffline.plans.common import RECEIPTS, RECEIPTS_DDL, rows_of_all
 from staffline.sources.tables import Warehouse, read_entity
@@ -207,6 +207,16 @@ def test_long_names_are_compared_by_as_few_rows_as_short_ones(spark):
     assert {r["id"]: r["count"] for r in rows} == {1: 2 * checks.PIECES, 2: 2 * checks.PIECES}
 
 
+def test_repeated_dimension_rows_multiply_counts_but_not_the_work(spark):
+    hires = spark.createDataFrame([(k, "Jo", "2021-02-03T04:05:06Z", 1, 1) for k in range(3)], HIRED_EMPLOYEES.ddl)
+    departments = spark.createDataFrame([(1, label) for label in ("Sales", "SALES", "Support")] * 2000, DEPARTMENTS.ddl)
+    titles = spark.createDataFrame([(1, "Clerk")] * 3000, JOBS.ddl)
+    counts = hires.groupBy("department_id", "job_id").count()
+    assert reports._with_both_labels(counts, departments, titles).count() == 2
+    expected = Counter({("SALES", "Clerk", 3 * 4000 * 3000, 0, 0, 0): 1, ("Support", "Clerk", 3 * 2000 * 3000, 0, 0, 0): 1})
+    assert collected(reports.hires_by_quarter(hires, departments, titles)) == expected
+
+
 def test_repaired_dates(spark, folder):
     form = re.compile(r"(\d{4})([-/.]?)(\d\d)\2(\d\d)((T| +)(\d\d):(\d\d)(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?)?", re.A)
 
