@@ -11,13 +11,12 @@ grow with the text, never with the square of a group.
 
 Sets that share an entry are compared with the entry's hub: the set with the fewest
 rarer tokens, which among edited copies is the one with the fewest edits of its own,
-and so the one that most of the others are like. Those that are alike join its group; only sets of one entry that are still in different groups
-are then compared with each other, so thousands of near copies cost thousands of
-comparisons and no link between groups is missed. Two sets can have many neighbouring
-pairs in common, as when their texts hold one passage; they meet only at the first pair of each such run. A comparison first looks at the
-parities of the sets, a few bytes that tell how much two sets differ at least: at
-``MARKS`` numbers of them while entries are joined, so that pairs too far apart are
-never made, then at all of them. It takes the whole sets of the few pairs that are left. Documents with equal sets are one node from the start.
+and so the one that most of the others are like. Those that are alike join its group. Sets of one entry that are still in different groups
+may yet be alike. They all meet once at the group of the entry's hub, however many entries
+they have in common, so no link between groups is missed. A comparison first looks at the
+parities of the sets, a few bytes that tell how much two sets differ at least; sets that
+meet at a group are joined only if their parities allow it. It takes the whole sets of the
+few pairs that are left. Documents with equal sets are one node from the start.
 """
 
 from __future__ import annotations
@@ -44,7 +43,7 @@ PARTS = 64
 # A token counts as frequent without being looked up if its cell has more than 2 ** HOT_BITS
 # occurrences, and 2 ** HOT_FACTOR times as many as the median cell.
 HOT_BITS, HOT_FACTOR = 16, 6
-# 64-bit numbers of parities that go with every index entry.
+# 64-bit numbers of parities by which a hub is first compared with the sets of its entries.
 MARKS = 4
 
 
@@ -110,9 +109,10 @@ def parities(tokens: np.ndarray) -> bytes:
     """For each of a power of two of cells, whether an odd number of tokens fall into it.
 
     Two sets differ in at least as many tokens as their parities differ in cells.
-    The number of cells, 64 or more, follows the size of the set.
+    There are 64 cells or more, and more than tokens in the set, so that few of the
+    tokens that differ share a cell and hide each other.
     """
-    cells = 1 << max(6, (len(tokens) // 2).bit_length())
+    cells = 1 << max(6, len(tokens).bit_length())
     counts = np.bincount((tokens & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
     return np.packbits((counts & 1).astype(bool), bitorder="little").tobytes()
 
@@ -160,7 +160,6 @@ def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
 def _entries(rows: DataFrame, percent: int, hot: int) -> DataFrame:
     """Index entries that at least two nodes have: ``entry``, ``node``, and the entry's ``hub``.
 
-    ``before`` is the token in front of a pair of neighbours, and 0 if there is none or the entry is a single token.
     Tokens with ``hot`` or more in their upper 6 bits are taken as frequent.
     """
     fronts = rows.filter("front IS NOT NULL").select("node", "n", "front")
@@ -168,34 +167,36 @@ def _entries(rows: DataFrame, percent: int, hot: int) -> DataFrame:
     short = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     start = F.slice("front", F.lit(1), short.cast("int"))
     common = lambda token: F.shiftrightunsigned(token, 58) >= hot
-    singles = _shared(fronts.select("node", F.posexplode(F.filter(start, lambda t: ~common(t))).alias("at", "entry")).withColumn("before", F.lit(0).cast("bigint")))
+    singles = _shared(fronts.select("node", F.posexplode(F.filter(start, lambda t: ~common(t))).alias("at", "entry")))
     singles = stage(singles, "shingle-singles")
     frequent = singles.filter("frequent").select("node").unionByName(fronts.filter(F.exists(start, common)).select("node"))
     frequent = stage(frequent.distinct(), "shingle-extended")
     extended = fronts.join(frequent, "node", "left_semi").filter(F.size("front") > 1)
-    pair = lambda k: F.struct(F.xxhash64(F.get("front", k - 1), F.get("front", k)).alias("entry"), F.coalesce(F.get("front", k - 2), F.lit(0)).alias("before"))
-    neighbours = F.transform(F.sequence(F.lit(1), F.size("front") - 1), pair)
-    pairs = _shared(extended.select("node", F.posexplode(neighbours).alias("at", "pair")).select("node", "at", "pair.*"))
+    neighbours = F.transform(F.sequence(F.lit(1), F.size("front") - 1), lambda k: F.xxhash64(F.get("front", k - 1), F.get("front", k)))
+    pairs = _shared(extended.select("node", F.posexplode(neighbours).alias("at", "entry")))
     return singles.filter("NOT frequent").unionByName(pairs).drop("frequent")
 
 
 def _shared(entries: DataFrame) -> DataFrame:
     """The entries of at least two nodes, whether more than ``FREQUENT`` have them, and their hubs: the node that has it nearest to the front."""
-    in_order = entries.repartition("entry").sortWithinPartitions("entry", "at", "node").select("entry", "node", "before")
-    return in_order.mapInArrow(_with_hubs(FREQUENT), "entry BIGINT, node BIGINT, before BIGINT, hub BIGINT, frequent BOOLEAN")
+    in_order = entries.repartition("entry").sortWithinPartitions("entry", "at", "node").select("entry", "node")
+    return in_order.mapInArrow(_with_hubs(FREQUENT), "entry BIGINT, node BIGINT, hub BIGINT, frequent BOOLEAN")
 
 
 def _with_hubs(limit: int):
     """Makes a function that reads entries in order; those of more than ``limit`` nodes are frequent.
 
     Of an entry that may go on in the next batch, ``limit`` nodes are held at most.
+    Columns of whole numbers after ``entry`` and ``node`` stay with their rows.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((3, 0), np.int64)
+        held = names = None
         hub = None  # of the held entry, once it has proved frequent and its first nodes are written
         for batch in batches:
-            rows = np.concatenate([held, np.stack([batch.column(name).to_numpy() for name in ("entry", "node", "before")])], axis=1)
+            names = batch.schema.names
+            rows = np.stack([column.to_numpy() for column in batch.columns])
+            rows = rows if held is None else np.concatenate([held, rows], axis=1)
             # Copies of a set in several batches stand next to each other.
             rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))] if rows.shape[1] else rows
             if not rows.shape[1]:
@@ -213,17 +214,17 @@ def _with_hubs(limit: int):
                 done = rows.shape[1] - 1
             hub = hubs[-1] if frequent[-1] else None
             kept = np.repeat((sizes > 1) | frequent, sizes)[:done]
-            yield _hubbed(rows[:, :done][:, kept], np.repeat(hubs, sizes)[:done][kept], np.repeat(frequent, sizes)[:done][kept])
+            yield _hubbed(names, rows[:, :done][:, kept], np.repeat(hubs, sizes)[:done][kept], np.repeat(frequent, sizes)[:done][kept])
             held = rows[:, done:]
-        n = held.shape[1]
+        n = 0 if held is None else held.shape[1]
         if n > 1 or hub is not None:
-            yield _hubbed(held, np.full(n, held[1, 0] if hub is None else hub), np.full(n, hub is not None))
+            yield _hubbed(names, held, np.full(n, held[1, 0] if hub is None else hub), np.full(n, hub is not None))
 
     return read
 
 
-def _hubbed(rows: np.ndarray, hubs: np.ndarray, frequent: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([*map(pa.array, rows), pa.array(hubs), pa.array(frequent)], ["entry", "node", "before", "hub", "frequent"])
+def _hubbed(names: list[str], rows: np.ndarray, hubs: np.ndarray, frequent: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*map(pa.array, rows), pa.array(hubs), pa.array(frequent)], [*names, "hub", "frequent"])
 
 
 class _Verifier:
@@ -310,26 +311,16 @@ def _linked_groups(docs: DataFrame, words: int, percent: int, key: str, text: st
     hot = max(HOT_BITS, int(np.median(bits)) + HOT_FACTOR) + 1
     rows = stage(_sets_of(docs, key, text, words, percent, bits), "shingle-fronts")
     nodes = stage(rows.filter("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.min("row").alias("row"), F.max("n").alias("n"), F.max("odd").alias("odd"), F.max("mark").alias("mark")), "shingle-nodes")
-    entries = _entries(rows, percent, hot).join(nodes.select("node", "n", "mark"), "node")
-    entries = stage(entries, "shingle-entries")
+    entries = stage(_entries(rows, percent, hot), "shingle-entries")
     verify = _Verifier(_identified(docs, key, text), nodes, words, percent)
 
-    sized = nodes.select(F.col("node").alias("a"), F.col("n").alias("m"), F.col("mark").alias("other"))
-    stars = entries.filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b"), "n", "mark").distinct()
-    stars = stars.join(sized, "a").filter(_marks_allow(percent)).select("a", "b")
+    hubs = nodes.select(F.col("node").alias("a"), F.col("n").alias("m"), F.col("mark").alias("other"))
+    stars = entries.filter("node != hub").select(F.col("hub").alias("a"), "node").distinct().join(nodes.select("node", "n", "mark"), "node")
+    stars = stars.join(hubs, "a").filter(_marks_allow(percent)).select("a", F.col("node").alias("b"))
     linked = stage(verify.alike(stars), "shingle-links")
     groups = stage(components(linked), "shingle-groups")
 
-    apart = entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = stage(apart, "shingle-apart")
-    split = apart.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    of_hub = apart.filter("node = hub").select("entry", F.col("component").alias("hub_component"))
-    others = apart.join(of_hub, "entry").filter("component != hub_component").select("entry", F.col("node").alias("a"), F.col("n").alias("m"), F.col("mark").alias("other"), F.col("component").alias("own"), "hub_component", F.col("before").alias("other_before"))
-    members = apart.join(split.select("entry"), "entry", "left_semi").filter("node != hub")
-    cross = others.join(members, "entry").filter("own != component AND (component = hub_component OR a < node)")
-    # Where the tokens in front are equal too, the two met at the pair before this one.
-    cross = cross.filter("before = 0 OR before != other_before")
-    cross = cross.filter(_marks_allow(percent)).select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+    cross = _between_groups(entries, groups, nodes, percent)
     linked = linked.unionByName(verify.alike(cross))
 
     same_key = nodes.groupBy("key").agg(F.min("node").alias("a"), F.collect_set("node").alias("all")).filter(F.col("key").isNotNull() & (F.size("all") > 1))
@@ -342,9 +333,52 @@ def _linked_groups(docs: DataFrame, words: int, percent: int, key: str, text: st
     return found.select("key", "row", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("least", "first")).otherwise(F.col("key")).alias("component"))
 
 
+def _between_groups(entries: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups that share an entry and whose parities allow them to be alike.
+
+    Nodes meet at the group of an entry's hub (``at``), once for all entries with hubs in that group.
+    """
+    grouped = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
+    met = entries.select("node", "hub").distinct().join(grouped("node"), "node", "left").join(grouped("hub"), "hub", "left")
+    met = met.select("node", F.coalesce("node_group", "node").alias("own"), F.coalesce("hub_group", "hub").alias("at")).distinct()
+    met = stage(met, "shingle-meetings")
+    strangers = met.filter("own != at")
+    met = met.join(strangers.select("at").distinct(), "at", "left_semi")
+    sized = nodes.join(met.select("node").distinct(), "node", "left_semi").select("node", "n", _folded(percent)("odd").alias("folds"))
+    sized = sized.select("node", "n", F.posexplode("folds").alias("fold", "odd")).withColumn("cells", F.size("odd"))
+    sized = stage(sized, "shingle-parities")
+    left = strangers.join(sized, "node").select("at", "cells", F.col("node").alias("a"), F.col("own").alias("a_own"), F.col("n").alias("m"), F.col("fold").alias("a_fold"), F.col("odd").alias("other"))
+    pairs = left.join(met.join(sized, "node"), ["at", "cells"])
+    # The parities of one set at least are taken as they are, and two strangers in one order only.
+    pairs = pairs.filter("own != a_own AND (own = at OR a < node) AND (fold = 0 OR a_fold = 0)")
+    differ = F.aggregate(F.zip_with("odd", "other", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return pairs.filter(_can_be_alike(differ, percent)).select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+
+
+def _folded(percent: int):
+    """Makes a function that gives parities as 64-bit numbers, then over half the cells, as far down as alike sets can have them."""
+    times = (-(-100 // percent) - 1).bit_length()
+
+    @F.arrow_udf("ARRAY<ARRAY<BIGINT>>")
+    def folded(odd: pa.Array) -> pa.Array:
+        out = []
+        for one in odd:
+            folds = [np.frombuffer(one.as_py(), np.int64)]
+            while len(folds) <= times and len(folds[-1]) > 1:
+                folds.append(np.bitwise_xor(*np.split(folds[-1], 2)))
+            out.append(folds)
+        return pa.array(out, pa.list_(pa.list_(pa.int64())))
+
+    return folded
+
+
 def _marks_allow(percent: int):
     """Whether sets of ``n`` and ``m`` tokens with the parities ``mark`` and ``other`` can be alike at all."""
-    differ = sum(F.bit_count(F.get("mark", F.lit(k)).bitwiseXOR(F.get("other", F.lit(k)))) for k in range(MARKS))
+    return _can_be_alike(sum(F.bit_count(F.get("mark", F.lit(k)).bitwiseXOR(F.get("other", F.lit(k)))) for k in range(MARKS)), percent)
+
+
+def _can_be_alike(differ, percent: int):
+    """Whether sets of ``n`` and ``m`` tokens that differ in ``differ`` or more can be alike."""
     sizes = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
     return sizes & (differ * (100 + percent) <= (100 - percent) * (F.col("n") + F.col("m")))
 

@@ -39,3 +39,27 @@ def test_an_opening_that_thousands_of_unlike_texts_share(spark, monkeypatch, hot
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING").repartition(8)
     found = {r.key: r.component for r in shingle_join.group_alike(docs).collect()}
     assert found == {k: k if k < 3000 else (k - 3000) * 100 for k in range(len(texts))}
+
+
+def test_much_edited_copies_are_not_compared_with_a_whole_group(spark, monkeypatch):
+    rng = random.Random(8)
+
+    def edited(edits):
+        words = [f"w{k}" for k in range(400)]
+        for k in rng.sample(range(5, 395, 10), edits):
+            words[k] = f"x{rng.randrange(10**9)}"
+        return " ".join(words)
+
+    texts = [edited(3) for _ in range(300)] + [edited(11) for _ in range(30)]
+    compared, alike = [], shingle_join._Verifier.alike
+
+    def counted(self, pairs):
+        compared.append(pairs.count())
+        return alike(self, pairs)
+
+    monkeypatch.setattr(shingle_join._Verifier, "alike", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING").repartition(4)
+    found = {r.key: r.component for r in shingle_join.group_alike(docs).collect()}
+    assert found == {k: 0 if k < 300 else k for k in range(330)}
+    of_hubs, between_groups = compared
+    assert between_groups < len(texts)
