rows_with_nulls: count missing fields once per line

Symptom: rows_with_nulls spent most of its time on CPU, although it only splits and filters hire lines.
Evidence: the filter on the number of missing fields was pushed below the split, so its plan split each line 60 times; over 1.0 million lines its tasks took 85 s of JVM CPU (2824 s per input GB, GC 87).
Fix: the count is computed once per line before the filter, as the line classification already does; the plan splits a line once. Rows and columns stay the same, also for absent, blank and repeated lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1492 -> 118 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 129 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7485 -> 253 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 280 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1419 -> 125 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 123 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -155,11 +155,16 @@ def _null_count(cols: list[str]) -> Column:
     return reduce(lambda a, b: a + b, [F.col(f"raw_{c}").isNull().cast("int") for c in cols])
 
 
+def _hire_lines_with_null_count(lines: DataFrame, tokens) -> DataFrame:
+    """Non-blank hire lines with ``nulls``: how many declared fields are missing, counted once also where it is filtered on."""
+    nulls = _null_count(ENTITIES["hired_employees"].column_names).alias("nulls")
+    return evaluate_once(split_lines(_hire_lines(lines), tokens), ["file_name", "line_no", "line"], [nulls])
+
+
 def rows_with_nulls(lines: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     """Hire lines with a missing value in any declared field, and how many are missing."""
-    cols = ENTITIES["hired_employees"].column_names
-    split = split_lines(_hire_lines(lines), tokens).withColumn("nulls", _null_count(cols))
-    return split.where(F.col("nulls") > 0).select("file_name", "line_no", "nulls", "line")
+    counted = _hire_lines_with_null_count(lines, tokens)
+    return counted.where(F.col("nulls") > 0).select("file_name", "line_no", "nulls", "line")
 
 
 def drop_null_rows(lines: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:

@@ -36,6 +36,33 @@ def test_rows_with_nulls_and_drop_null_rows_partition_lines(spark, folder):
     assert with_nulls.intersect(without).count() == 0
 
 
+# Made-up hire lines: complete, short, empty, with missing tokens, quoted, too long, blank and absent.
+HIRE_LINES = [
+    ("1,Ann,2021-01-01T00:00:00Z,2,3", 0), ("2,Bo,2021-01-01T00:00:00Z,,3", 1), ("3,NA,null,4", 3), (",,,,", 5), ("x", 4),
+    ('4,"Doe, ""Jo""",2021-01-01T00:00:00Z,2,3', 0), ('5,"",2021-01-01T00:00:00Z,"NaN",3', 2), ("6,a,b,2,3,", 0), ("7, ,na,2,3,NA", 0),
+    ("", None), (" \t", None), (None, None),
+]
+
+
+def _hire_lines(spark):
+    """Each made-up line twice, once without a position, and an empty one of another entity and of none."""
+    found = [("hired_employees", f, n, line) for i, (line, _) in enumerate(HIRE_LINES) for f, n in (("h.csv", i), (None, None))]
+    other = [("jobs", "j.csv", 1, ",,,,"), (None, "n.csv", 1, ",,,,")]
+    return spark.createDataFrame(found + other, "entity STRING, file_name STRING, line_no BIGINT, line STRING")
+
+
+def _splits_of_a_line(df) -> int:
+    return df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all")
+
+
+def test_rows_with_nulls_counts_each_line_once(spark):
+    found = landing.rows_with_nulls(_hire_lines(spark))
+    assert found.dtypes == [("file_name", "string"), ("line_no", "bigint"), ("nulls", "int"), ("line", "string")]
+    want = [(f, n, nulls, line) for i, (line, nulls) in enumerate(HIRE_LINES) if nulls for f, n in (("h.csv", i), (None, None))]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(want, key=repr)
+    assert _splits_of_a_line(found) == 1
+
+
 def test_golden_lines(spark):
     # Made-up CSV lines for the jobs entity, one per rule.
     lines = [
