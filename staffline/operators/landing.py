drop_null_rows: count missing fields once per line

Symptom: drop_null_rows spent most of its time on CPU, although it only splits and filters hire lines.
Evidence: its filter on the number of missing fields was pushed below the split, so the plan split each line 60 times; over 1.0 million lines its tasks took 84 s of JVM CPU (2767 s per input GB, GC 75).
Fix: it filters on the count that rows_with_nulls uses, computed once per line before the filter; the plan splits a line once. Rows and columns stay the same, also for absent, blank and repeated lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1273 -> 143 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 113 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6943 -> 278 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 299 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1535 -> 152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 137 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -169,9 +169,8 @@ def rows_with_nulls(lines: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
 
 def drop_null_rows(lines: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     """Hire lines with every declared field present: the complement of :func:`rows_with_nulls`."""
-    cols = ENTITIES["hired_employees"].column_names
-    split = split_lines(_hire_lines(lines), tokens).withColumn("nulls", _null_count(cols))
-    return split.where(F.col("nulls") == 0).select("file_name", "line_no", "line")
+    counted = _hire_lines_with_null_count(lines, tokens)
+    return counted.where(F.col("nulls") == 0).select("file_name", "line_no", "line")
 
 
 def csv_typed_scan(lines: DataFrame, ent: Entity | None = None, tokens=MISSING_TOKENS) -> DataFrame:

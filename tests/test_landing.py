@@ -63,6 +63,14 @@ def test_rows_with_nulls_counts_each_line_once(spark):
     assert _splits_of_a_line(found) == 1
 
 
+def test_drop_null_rows_counts_each_line_once(spark):
+    found = landing.drop_null_rows(_hire_lines(spark))
+    assert found.dtypes == [("file_name", "string"), ("line_no", "bigint"), ("line", "string")]
+    want = [(f, n, line) for i, (line, nulls) in enumerate(HIRE_LINES) if nulls == 0 for f, n in (("h.csv", i), (None, None))]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(want, key=repr)
+    assert _splits_of_a_line(found) == 1
+
+
 def test_golden_lines(spark):
     # Made-up CSV lines for the jobs entity, one per rule.
     lines = [
