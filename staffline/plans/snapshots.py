restore_all_entities: compare restored and original tables in one pass

Symptom: restore_all_entities read both tables twice, and shuffled them twice, to tell whether a restored table equals its original.
Evidence: the comparison took the difference in each direction. Over 2.4 million rows, 36.6 million rows were read and 470 MB shuffled in all, with two stages of 8 s each doing the same work; 869 s of JVM CPU per input GB.
Fix: both tables are put together once and each distinct row's copies are counted, plus for one side and minus for the other. Nulls, repeated rows, empty tables and any column names compare as before.
Effect: at 1 GB of input CPU 1001 -> 684 s, shuffle 4.77 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 9.12 -> 7.88 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3897 -> 3240 s, shuffle 28.66 -> 14.33 GB, spill 0.00 -> 0.00 GB, read 54.73 -> 47.26 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 852 -> 739 s, shuffle 4.73 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 9.10 -> 7.86 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -10,6 +10,7 @@ snapshot's rows. A missing snapshot raises before anything is written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffline.entities import ENTITIES, Entity
 from staffline.plans.history import differing_copies
@@ -92,10 +93,12 @@ def restore_to_jdbc(
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when both frames have the same columns, types and row multiset."""
+    """True when both frames have the same columns, types and row multiset; each is read once."""
     if [(f.name, f.dataType) for f in a.schema.fields] != [(f.name, f.dataType) for f in b.schema.fields]:
         return False
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    columns = [f"c{i}" for i in range(len(a.columns))]
+    sides = a.toDF(*columns).withColumn("copies", F.lit(1)).unionAll(b.toDF(*columns).withColumn("copies", F.lit(-1)))
+    return sides.groupBy(*columns).agg(F.sum("copies").alias("surplus")).where(F.col("surplus") != 0).isEmpty()
 
 
 def entities_by_name(names: list[str] | None = None) -> list[Entity]:

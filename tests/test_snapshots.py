@@ -25,6 +25,39 @@ def test_round_trip_keeps_schema_and_rows(spark, tmp_path):
     assert snapshots.same_rows(back, df)
 
 
+@pytest.mark.parametrize("other, same", [
+    (EDGE_ROWS[::-1], True),
+    (EDGE_ROWS[1:], False),
+    ([*EDGE_ROWS, EDGE_ROWS[3]], False),
+    ([*EDGE_ROWS[:2], EDGE_ROWS[3], *EDGE_ROWS[3:]], False),  # as many rows, but other numbers of copies
+    ([*EDGE_ROWS[:3], (2, "", "NA", 5, 6), EDGE_ROWS[4]], False),  # empty text is not NULL
+    ([], False),
+])
+def test_same_rows_compares_copies_both_ways(spark, other, same):
+    a, b = (spark.createDataFrame(rows, HIRED_EMPLOYEES.ddl) for rows in (EDGE_ROWS, other))
+    assert snapshots.same_rows(a, b) is snapshots.same_rows(b, a) is same
+
+
+def test_same_rows_of_empty_tables_and_of_other_columns(spark):
+    a, b, c = (spark.createDataFrame([], ddl) for ddl in (DEPARTMENTS.ddl, DEPARTMENTS.ddl, "id BIGINT, job STRING"))
+    assert snapshots.same_rows(a, b) and not snapshots.same_rows(a, c)
+    copies = spark.createDataFrame([(1, 2, 3)], "copies INT, `a.b` INT, c0 INT")
+    assert snapshots.same_rows(copies, copies) and not snapshots.same_rows(copies, copies.unionAll(copies))
+
+
+def test_same_rows_reads_each_table_once(spark):
+    reads = [spark.sparkContext.accumulator(0) for _ in range(2)]
+
+    def counted(read):
+        def seen(row):
+            read.add(1)
+            return row
+        return spark.createDataFrame(spark.sparkContext.parallelize(EDGE_ROWS, 2).map(seen), HIRED_EMPLOYEES.ddl)
+
+    assert snapshots.same_rows(*map(counted, reads))
+    assert [read.value for read in reads] == [len(EDGE_ROWS)] * 2
+
+
 def test_second_backup_replaces_first_and_empty_table_keeps_columns(spark, tmp_path):
     root = str(tmp_path)
     df = spark.createDataFrame(EDGE_ROWS, HIRED_EMPLOYEES.ddl)
