drop_null_rows: split lines without quotes at their commas

Symptom: splitting and unquoting fields was still most of the CPU time of drop_null_rows, and of every other reader of CSV lines.
Evidence: each line and each field was matched against the patterns for quoted fields, also where there is no quote; drop_null_rows took 191 s of JVM CPU per input GB (6 s over 1.0 million lines), rows_with_nulls 299 s (9 s).
Fix: only lines and fields with quotes are matched against these patterns, and a field is looked up once among the missing-value texts. Fields stay the same for quoted, broken, empty and absent lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1273 -> 143 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 113 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6943 -> 278 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 299 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1535 -> 152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 137 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -27,15 +27,16 @@ _QUOTED = r'^"(?:[^"]++|"")*+"\z'
 
 
 def split_fields(line: Column | str) -> Column:
-    """The raw (still quoted) fields of a CSV line, as an array of strings."""
+    """The raw (still quoted) fields of a CSV line, as an array of strings; only quotes need the pattern."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_FIELD), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_FIELD), 1)
+    return F.when(c.contains('"'), quoted).otherwise(F.split(c, ","))
 
 
 def unquote(field: Column) -> Column:
     """Removes enclosing double quotes and turns ``""`` back into ``"``."""
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.rlike(_QUOTED), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(field.startswith('"') & field.rlike(_QUOTED), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def field_at(fields: Column, index: int) -> Column:
@@ -45,7 +46,7 @@ def field_at(fields: Column, index: int) -> Column:
 
 def null_if_missing(field: Column, tokens=MISSING_TOKENS) -> Column:
     """NULL for an empty field or an exact missing-value token, otherwise the text unchanged."""
-    return F.when((field == "") | field.isin(list(tokens)), F.lit(None).cast("string")).otherwise(field)
+    return F.when(field.isin(["", *tokens]), F.lit(None).cast("string")).otherwise(field)
 
 
 def integer_from_text(field: Column) -> Column:

@@ -1,9 +1,10 @@
 """CSV landing-line classification checked against a plain-Python statement of the rules."""
 
 import pytest
-from brute import DECLARED, classify_line, is_blank, rows
+from brute import DECLARED, classify_line, is_blank, rows, split_csv
 from pyspark.sql import functions as F
 
+from staffline.functions.csv_fields import field_at, split_fields
 from staffline.operators import landing
 
 
@@ -71,6 +72,16 @@ def test_drop_null_rows_counts_each_line_once(spark):
     assert _splits_of_a_line(found) == 1
 
 
+def test_only_lines_with_quotes_are_matched_against_the_field_pattern(spark):
+    # Made-up lines: without quotes, quoted, and with quotes out of place.
+    lines = ["", ",", ",a", "a,,", "a\nb,\tc ", "Zoë,x", '"a,b",c', '"a"",",b', '"', '""', 'a"b,"c"', '"a"b,c', 'a,"']
+    df = spark.createDataFrame([(line,) for line in [*lines, None]], "line STRING").select("line", split_fields("line").alias("fields"))
+    got = {r["line"]: r["texts"] for r in df.select("line", F.array(*[field_at(F.col("fields"), i) for i in range(4)]).alias("texts")).collect()}
+    assert got == {line: (split_csv(line) + [None] * 4)[:4] for line in lines} | {None: [None] * 4}
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert 'CASE WHEN Contains(line' in plan and "ELSE split(line" in plan
+
+
 def test_golden_lines(spark):
     # Made-up CSV lines for the jobs entity, one per rule.
     lines = [
